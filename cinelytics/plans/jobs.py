@@ -1,0 +1,64 @@
+"""One runnable job per report or change: `job(spark, root)` reads the tables under `root`.
+
+Each job applies its report's standard parameters. Call the operator functions directly
+for other parameter values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinelytics.operators import viewing
+from cinelytics.sources.tables import Tables
+
+
+def _t(spark: SparkSession, root: str) -> Tables:
+    return Tables.load(spark, root)
+
+
+def play_facts(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.play_facts(_t(spark, root))
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.profile_history(_t(spark, root))
+
+
+def consumption_by_city_category(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.consumption_by_city_category(_t(spark, root))
+
+
+def plays_by_year_device(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.plays_by_year_device(_t(spark, root))
+
+
+def consumption_report(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.consumption_report(_t(spark, root))
+
+
+def consumption_totals(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.consumption_totals(_t(spark, root))
+
+
+def completion_counts(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.completion_counts(_t(spark, root))
+
+
+def plays_cube(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.plays_cube(_t(spark, root))
+
+
+def plays_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.plays_grouping_sets(_t(spark, root))
+
+
+def pivot_plays_by_device(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.pivot_plays_by_device(_t(spark, root))
+
+
+def top_content_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.top_content_by_city(_t(spark, root))
+
+
+def top_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.top_profiles(_t(spark, root))

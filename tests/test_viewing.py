@@ -1,0 +1,37 @@
+import pytest
+from conftest import assert_same, duck
+
+from cinelytics.operators import viewing
+from cinelytics.sources.tables import Tables
+
+CASES = [
+    ("play_facts", viewing.PLAY_FACTS_SQL),
+    ("profile_history", viewing.PROFILE_HISTORY_SQL),
+    ("consumption_by_city_category", viewing.CONSUMPTION_BY_CITY_CATEGORY_SQL),
+    ("plays_by_year_device", viewing.PLAYS_BY_YEAR_DEVICE_SQL),
+    ("consumption_report", viewing.CONSUMPTION_REPORT_SQL),
+    ("consumption_totals", viewing.CONSUMPTION_TOTALS_SQL),
+    ("completion_counts", viewing.COMPLETION_COUNTS_SQL),
+    ("plays_cube", viewing.PLAYS_CUBE_SQL),
+    ("plays_grouping_sets", viewing.PLAYS_GROUPING_SETS_SQL),
+    ("pivot_plays_by_device", viewing.PIVOT_PLAYS_BY_DEVICE_SQL),
+    ("top_content_by_city", viewing.TOP_CONTENT_BY_CITY_SQL),
+    ("top_profiles", viewing.TOP_PROFILES_SQL),
+]
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, request, root_name, name, sql):
+    root = request.getfixturevalue(root_name)
+    df = getattr(viewing, name)(Tables.load(spark, root))
+    assert_same(df, duck(root), sql)
+
+
+def test_history_newest_first_within_profile(spark, small):
+    rows = viewing.profile_history(Tables.load(spark, small)).collect()
+    last = {}
+    for r in rows:
+        if r.profile_id in last:
+            assert r.started_at <= last[r.profile_id]
+        last[r.profile_id] = r.started_at
