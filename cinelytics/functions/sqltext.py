@@ -44,3 +44,25 @@ RATINGS_ONCE = "(SELECT DISTINCT * FROM ratings)"
 PAYMENTS_ONCE = "(SELECT DISTINCT * FROM payments)"
 FAVORITES_ONCE = "(SELECT DISTINCT * FROM favorites)"
 AS_OF = "TIMESTAMP '2026-07-01 00:00:00'"
+
+
+def months_between(later: str, earlier: str) -> str:
+    """Fractional months from `earlier` to `later`: whole months, plus the rest over 31-day months.
+
+    Whole when both fall on the same day of month or both on a month's last day.
+    """
+    a, b = later, earlier
+    whole = f"((year({a}) - year({b})) * 12 + month({a}) - month({b}))"
+    secs = (
+        f"((day({a}) - day({b})) * 86400 + (hour({a}) * 3600 + minute({a}) * 60 + second({a}))"
+        f" - (hour({b}) * 3600 + minute({b}) * 60 + second({b})))"
+    )
+    return (
+        f"(CASE WHEN day({a}) = day({b}) OR (day({a}) = day(last_day({a})) AND day({b}) = day(last_day({b})))"
+        f" THEN CAST({whole} AS DOUBLE) ELSE {whole} + {secs} / 2678400.0 END)"
+    )
+
+
+def whole_days(since: str, until: str) -> str:
+    """Whole 24-hour periods from `since` to `until`, truncated toward zero."""
+    return f"CAST(date_diff('microsecond', {since}, {until}) // 86400000000 AS INT)"

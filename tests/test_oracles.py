@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same, duck
 
-from cinelytics.operators import catalog, viewing
+from cinelytics.operators import accounts, catalog, revenue, viewing
 from cinelytics.sources.tables import Tables
 
 CASES = [
@@ -31,11 +31,38 @@ CASES = [
     (catalog.title_rollup_fanout, catalog.TITLE_ROLLUP_FANOUT_SQL),
     (catalog.rating_histogram, catalog.RATING_HISTOGRAM_SQL),
     (catalog.rating_eligible_pairs, catalog.RATING_ELIGIBLE_PAIRS_SQL),
+    (accounts.public_users, accounts.PUBLIC_USERS_SQL),
+    (accounts.overdue_users, accounts.OVERDUE_USERS_SQL),
+    (accounts.inactive_users, accounts.INACTIVE_USERS_SQL),
+    (accounts.arrears_report, accounts.ARREARS_REPORT_SQL),
+    (accounts.arrears_totals, accounts.ARREARS_TOTALS_SQL),
+    (accounts.lookup_users, accounts.LOOKUP_USERS_SQL),
+    (accounts.active_accounts, accounts.ACTIVE_ACCOUNTS_SQL),
+    (accounts.loyal_accounts, accounts.LOYAL_ACCOUNTS_SQL),
+    (accounts.active_referrals, accounts.ACTIVE_REFERRALS_SQL),
+    (accounts.users_paid_on, accounts.USERS_PAID_ON_SQL),
+    (accounts.next_charge, accounts.NEXT_CHARGE_SQL),
+    (accounts.users_by_city_plan, accounts.USERS_BY_CITY_PLAN_SQL),
+    (accounts.pivot_users_by_plan, accounts.PIVOT_USERS_BY_PLAN_SQL),
+    (accounts.unpivot_users_by_plan, accounts.UNPIVOT_USERS_BY_PLAN_SQL),
+    (accounts.account_activity, accounts.ACCOUNT_ACTIVITY_SQL),
+    (accounts.preview, accounts.PREVIEW_SQL),
+    (accounts.table_row_counts, accounts.TABLE_ROW_COUNTS_SQL),
+    (lambda t: accounts.profile_table(t.plays), accounts.PROFILE_TABLE_SQL),
+    (revenue.revenue_by_plan, revenue.REVENUE_BY_PLAN_SQL),
+    (revenue.financial_report, revenue.FINANCIAL_REPORT_SQL),
+    (revenue.plan_revenue_totals, revenue.PLAN_REVENUE_TOTALS_SQL),
+    (revenue.city_collection_efficiency, revenue.CITY_COLLECTION_EFFICIENCY_SQL),
+    (revenue.daily_revenue_by_plan, revenue.DAILY_REVENUE_BY_PLAN_SQL),
+    (revenue.revenue_rollup, revenue.REVENUE_ROLLUP_SQL),
+    (revenue.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
+    (lambda t: revenue.summary_revenue_rollup(revenue.monthly_revenue(t)), revenue.SUMMARY_REVENUE_ROLLUP_SQL),
+    (revenue.unpivot_monthly_revenue, revenue.UNPIVOT_MONTHLY_REVENUE_SQL),
 ]
 
 
 @pytest.mark.parametrize("root_name", ["small", "odd"])
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[1][:0] + c[0].__name__ + str(i) for i, c in enumerate(CASES)])
 def test_matches_sql(spark, request, root_name, fn, sql):
     root = request.getfixturevalue(root_name)
     assert_same(fn(Tables.load(spark, root)), duck(root), sql)
