@@ -1,4 +1,5 @@
 import os
+import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -16,6 +17,8 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="cinelytics-tests")
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
