@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, revenue, viewing
+from cinelytics.operators import accounts, catalog, quality, revenue, viewing
 from cinelytics.sources.tables import Tables
 
 
@@ -206,3 +206,23 @@ def unpivot_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
     return accounts.profile_table(_t(spark, root).plays)
+
+
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_required(_t(spark, root))
+
+
+def check_widths(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_widths(_t(spark, root))
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rules(_t(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_t(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_references(_t(spark, root))

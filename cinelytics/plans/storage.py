@@ -7,8 +7,9 @@ job returns what it stored, read back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelytics.operators import catalog, revenue
+from cinelytics.operators import catalog, quality, revenue
 from cinelytics.session import new_run_dir
 from cinelytics.sources import store
 from cinelytics.sources.tables import Tables, read_table
@@ -79,3 +80,18 @@ FROM content
 UNION ALL
 SELECT 'monthly_revenue', count(*), TIMESTAMP '2026-07-01 00:00:00' FROM ({revenue.MONTHLY_REVENUE_SQL})
 """
+
+
+def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run every check, store the violation rows, and split each table into clean and quarantined rows.
+
+    Each table is written once, partitioned by a `quarantined` flag, with the failed checks of
+    quarantined rows in `reasons`. No violation fails the job.
+    """
+    t = Tables.load(spark, root)
+    base = new_run_dir(spark, "audit")
+    quality.violations(t).write.mode("overwrite").parquet(f"{base}/violations")
+    for table in quality.AUDITED_TABLES:
+        checked = quality.quarantine_reasons(t, table).withColumn("quarantined", F.size("reasons") > 0)
+        checked.write.mode("overwrite").partitionBy("quarantined").parquet(f"{base}/checked/{table}")
+    return quality.audit_summary(spark.read.parquet(f"{base}/violations"))

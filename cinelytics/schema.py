@@ -2,35 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Column names and types of each raw table, in stored order.
-TABLE_DDL: dict[str, str] = {
-    "plans": "plan_id bigint, plan_name string, monthly_price decimal(8,2), max_screens int, "
-    "video_quality string, max_profiles int",
-    "categories": "category_id bigint, category_name string, description string",
-    "genres": "genre_id bigint, genre_name string",
-    "content": "content_id bigint, title string, release_year int, duration_min int, synopsis string, "
-    "age_rating string, added_at timestamp_ntz, is_original boolean, popularity int, "
-    "category_id bigint, owner_id bigint",
-    "content_genres": "content_id bigint, genre_id bigint",
-    "users": "user_id bigint, user_name string, email string, phone string, birth_date date, city string, "
-    "registered_at timestamp_ntz, status string, last_paid_at timestamp_ntz, plan_id bigint, "
-    "referrer_id bigint, is_moderator boolean",
-    "profiles": "profile_id bigint, user_id bigint, profile_name string, avatar string, profile_type string, "
-    "created_at timestamp_ntz",
-    "plays": "play_id bigint, profile_id bigint, content_id bigint, episode_id bigint, started_at timestamp_ntz, "
-    "ended_at timestamp_ntz, device string, progress_pct decimal(5,2), ingested_at timestamp_ntz",
-    "ratings": "rating_id bigint, profile_id bigint, content_id bigint, stars int, review string, "
-    "rated_at timestamp_ntz",
-    "favorites": "profile_id bigint, content_id bigint, added_at timestamp_ntz",
-    "payments": "payment_id bigint, user_id bigint, paid_at timestamp_ntz, amount decimal(8,2), method string, "
-    "status string, period_month int, period_year int",
-    "account_requests": "seq bigint, kind string, requested_at timestamp_ntz, user_id bigint, email string, "
-    "user_name string, phone string, birth_date date, city string, plan_id bigint, referrer_id bigint",
+TABLE_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    "plans": (("plan_id", "bigint"), ("plan_name", "string"), ("monthly_price", "decimal(8,2)"),
+              ("max_screens", "int"), ("video_quality", "string"), ("max_profiles", "int")),
+    "categories": (("category_id", "bigint"), ("category_name", "string"), ("description", "string")),
+    "genres": (("genre_id", "bigint"), ("genre_name", "string")),
+    "content": (("content_id", "bigint"), ("title", "string"), ("release_year", "int"), ("duration_min", "int"),
+                ("synopsis", "string"), ("age_rating", "string"), ("added_at", "timestamp_ntz"),
+                ("is_original", "boolean"), ("popularity", "int"), ("category_id", "bigint"), ("owner_id", "bigint")),
+    "content_genres": (("content_id", "bigint"), ("genre_id", "bigint")),
+    "users": (("user_id", "bigint"), ("user_name", "string"), ("email", "string"), ("phone", "string"),
+              ("birth_date", "date"), ("city", "string"), ("registered_at", "timestamp_ntz"), ("status", "string"),
+              ("last_paid_at", "timestamp_ntz"), ("plan_id", "bigint"), ("referrer_id", "bigint"),
+              ("is_moderator", "boolean")),
+    "profiles": (("profile_id", "bigint"), ("user_id", "bigint"), ("profile_name", "string"), ("avatar", "string"),
+                 ("profile_type", "string"), ("created_at", "timestamp_ntz")),
+    "plays": (("play_id", "bigint"), ("profile_id", "bigint"), ("content_id", "bigint"), ("episode_id", "bigint"),
+              ("started_at", "timestamp_ntz"), ("ended_at", "timestamp_ntz"), ("device", "string"),
+              ("progress_pct", "decimal(5,2)"), ("ingested_at", "timestamp_ntz")),
+    "ratings": (("rating_id", "bigint"), ("profile_id", "bigint"), ("content_id", "bigint"), ("stars", "int"),
+                ("review", "string"), ("rated_at", "timestamp_ntz")),
+    "favorites": (("profile_id", "bigint"), ("content_id", "bigint"), ("added_at", "timestamp_ntz")),
+    "payments": (("payment_id", "bigint"), ("user_id", "bigint"), ("paid_at", "timestamp_ntz"),
+                 ("amount", "decimal(8,2)"), ("method", "string"), ("status", "string"), ("period_month", "int"),
+                 ("period_year", "int")),
+    "account_requests": (("seq", "bigint"), ("kind", "string"), ("requested_at", "timestamp_ntz"),
+                         ("user_id", "bigint"), ("email", "string"), ("user_name", "string"), ("phone", "string"),
+                         ("birth_date", "date"), ("city", "string"), ("plan_id", "bigint"),
+                         ("referrer_id", "bigint")),
+}
+
+_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(8,2)": DecimalType(8, 2),
+    "decimal(5,2)": DecimalType(5, 2),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
 # Column whose value names one delivered row; rows equal in it are copies of one row.
 ROW_KEY: dict[str, str | None] = {
@@ -51,7 +77,12 @@ ROW_KEY: dict[str, str | None] = {
 
 def schema_of(name: str) -> StructType:
     """The declared StructType of a raw table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    return StructType([StructField(c, _TYPES[t], True) for c, t in TABLE_COLUMNS[name]])
+
+
+def column_types(name: str) -> dict[str, str]:
+    """Column name to type name (e.g. 'bigint', 'timestamp_ntz') of a raw table."""
+    return dict(TABLE_COLUMNS[name])
 
 
 # Value domains of the model, exactly as stored.

@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same, duck
 
-from cinelytics.operators import accounts, catalog, revenue, viewing
+from cinelytics.operators import accounts, catalog, quality, revenue, viewing
 from cinelytics.sources.tables import Tables
 
 CASES = [
@@ -58,6 +58,12 @@ CASES = [
     (revenue.monthly_revenue, revenue.MONTHLY_REVENUE_SQL),
     (lambda t: revenue.summary_revenue_rollup(revenue.monthly_revenue(t)), revenue.SUMMARY_REVENUE_ROLLUP_SQL),
     (revenue.unpivot_monthly_revenue, revenue.UNPIVOT_MONTHLY_REVENUE_SQL),
+    (quality.check_required, quality.CHECK_REQUIRED_SQL),
+    (quality.check_widths, quality.CHECK_WIDTHS_SQL),
+    (quality.check_rules, quality.CHECK_RULES_SQL),
+    (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    (quality.check_references, quality.CHECK_REFERENCES_SQL),
+    (lambda t: quality.audit_summary(quality.violations(t)), quality.DATA_QUALITY_AUDIT_SQL),
 ]
 
 

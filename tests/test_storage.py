@@ -71,3 +71,15 @@ def test_summaries(spark, small):
     fresh = {r.summary_name: r for r in storage.summary_freshness(spark, small).collect()}
     assert fresh["content_popularity"].rows == con.execute("SELECT count(*) FROM content").fetchall()[0][0]
     assert str(fresh["monthly_revenue"].computed_at) == "2026-07-01 00:00:00"
+
+
+def test_audit_splits_every_row(spark, odd):
+    from cinelytics.operators import quality
+
+    assert_same(storage.data_quality_audit(spark, odd), duck(odd), quality.DATA_QUALITY_AUDIT_SQL)
+    t = Tables.load(spark, odd)
+    for table in ("users", "plays"):
+        checked = quality.quarantine_reasons(t, table)
+        assert checked.count() == t.table(table).count()
+        bad = checked.where(F.size("reasons") > 0).count()
+        assert 0 < bad < checked.count()
