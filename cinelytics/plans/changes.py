@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import lifecycle
+from cinelytics.operators import gates, lifecycle
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import Tables
 
@@ -83,3 +83,29 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{base}/users")
     top = t.users.agg(F.max("user_id").alias("_m"))
     return stored.join(F.broadcast(top), how="left").where(F.col("user_id") > F.col("_m")).drop("_m")
+
+
+def _gate(spark: SparkSession, job: str, judged: DataFrame, key: str, keep: list[str]) -> DataFrame:
+    """Store accepted and rejected rows apart (one write, split by the flag) and return the outcomes."""
+    base = new_run_dir(spark, job)
+    judged.write.mode("overwrite").partitionBy("accepted").parquet(f"{base}/rows")
+    stored = spark.read.parquet(f"{base}/rows")
+    return stored.select(key, F.col("accepted").cast("boolean").alias("accepted"), "error_code", *keep)
+
+
+def gate_plays(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    judged = gates.gate_plays(t.once("plays"), t.profiles, t.users)
+    return _gate(spark, "gate_plays", judged, "play_id", [])
+
+
+def gate_profiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    judged = gates.gate_profiles(t.profiles, t.users, t.plans)
+    return _gate(spark, "gate_profiles", judged, "profile_id", [])
+
+
+def gate_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    judged = gates.gate_ratings(t.once("ratings"), t.plays, t.content)
+    return _gate(spark, "gate_ratings", judged, "rating_id", ["best_progress"])

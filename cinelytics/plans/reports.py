@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, quality, revenue, viewing
+from cinelytics.operators import accounts, catalog, quality, recommend, revenue, viewing
 from cinelytics.sources.tables import Tables
 
 
@@ -226,3 +226,15 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_references(_t(spark, root))
+
+
+def favorite_genre(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.favorite_genre(_t(spark, root))
+
+
+def unseen_titles(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.unseen_titles(_t(spark, root))
+
+
+def recommend_content(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_content(_t(spark, root))

@@ -4,7 +4,7 @@ import pytest
 from conftest import assert_same, duck
 from pyspark.sql import functions as F
 
-from cinelytics.operators import lifecycle
+from cinelytics.operators import gates, lifecycle, recommend
 from cinelytics.plans import changes
 from cinelytics.sources.tables import Tables
 
@@ -19,6 +19,9 @@ CASES = [
     ("assign_ids", lifecycle.ASSIGN_IDS_SQL),
     ("append_rows", lifecycle.APPEND_ROWS_SQL),
     ("renew_subscriptions", lifecycle.RENEW_SUBSCRIPTIONS_SQL),
+    ("gate_plays", gates.GATE_PLAYS_SQL),
+    ("gate_profiles", gates.GATE_PROFILES_SQL),
+    ("gate_ratings", gates.GATE_RATINGS_SQL),
 ]
 
 
@@ -58,3 +61,21 @@ def test_renewal_totals(spark, small):
     totals = change.extra["totals"].first()
     assert totals.processed == totals.succeeded + totals.failed
     assert change.tables["payments"].count() == t.payments.count() + totals.succeeded
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+@pytest.mark.parametrize("name", ["favorite_genre", "unseen_titles", "recommend_content"])
+def test_recommender_matches_sql(spark, request, root_name, name):
+    root = request.getfixturevalue(root_name)
+    df = getattr(recommend, name)(Tables.load(spark, root))
+    assert_same(df, duck(root), getattr(recommend, name.upper() + "_SQL"))
+
+
+def test_profile_gate_respects_quota(spark, odd):
+    t = Tables.load(spark, odd)
+    judged = gates.gate_profiles(t.profiles, t.users, t.plans)
+    per_user = judged.where("accepted").groupBy("user_id").count().join(
+        t.users.select("user_id", "plan_id").join(t.plans, "plan_id"), "user_id"
+    )
+    assert per_user.where("count > max_profiles").count() == 0
+    assert judged.count() == t.profiles.count()
