@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, quality, recommend, revenue, viewing
+from cinelytics.operators import accounts, catalog, graph, models, quality, recommend, revenue, sketches, viewing
 from cinelytics.sources.tables import Tables
 
 
@@ -238,3 +238,27 @@ def unseen_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_content(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_content(_t(spark, root))
+
+
+def approx_viewers_by_title(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_viewers_by_title(_t(spark, root))
+
+
+def approx_progress_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_progress_quantiles(_t(spark, root))
+
+
+def approx_top_titles_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_titles_by_month(_t(spark, root))
+
+
+def referral_networks(spark: SparkSession, root: str) -> DataFrame:
+    return graph.referral_networks(_t(spark, root).users)
+
+
+def rating_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.rating_model(_t(spark, root))
+
+
+def churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_model(_t(spark, root))
