@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, graph, models, quality, recommend, revenue, sketches, viewing
+from cinelytics.operators import accounts, catalog, generate, graph, models, quality, recommend, revenue, sketches, viewing
 from cinelytics.sources.tables import Tables
 
 
@@ -262,3 +262,15 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_model(_t(spark, root))
+
+
+def generate_payments(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_payments(_t(spark, root))
+
+
+def generate_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_ratings(_t(spark, root))
+
+
+def generate_plays(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_plays(_t(spark, root))

@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same, duck
 
-from cinelytics.operators import accounts, catalog, quality, revenue, viewing
+from cinelytics.operators import accounts, catalog, generate, quality, revenue, viewing
 from cinelytics.sources.tables import Tables
 
 CASES = [
@@ -64,6 +64,8 @@ CASES = [
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
     (quality.check_references, quality.CHECK_REFERENCES_SQL),
     (lambda t: quality.audit_summary(quality.violations(t)), quality.DATA_QUALITY_AUDIT_SQL),
+    (generate.generate_payments, generate.GENERATE_PAYMENTS_SQL),
+    (generate.generate_ratings, generate.GENERATE_RATINGS_SQL),
 ]
 
 
@@ -72,3 +74,16 @@ CASES = [
 def test_matches_sql(spark, request, root_name, fn, sql):
     root = request.getfixturevalue(root_name)
     assert_same(fn(Tables.load(spark, root)), duck(root), sql)
+
+
+def test_generated_plays_follow_rules(spark, small):
+    from pyspark.sql import functions as F
+
+    t = Tables.load(spark, small)
+    plays = generate.generate_plays(t).cache()
+    assert plays.count() == 5 * t.profiles.count()
+    assert plays.select("play_id").distinct().count() == plays.count()
+    assert plays.join(t.profiles, "profile_id", "left_anti").count() == 0
+    assert plays.join(t.content, "content_id", "left_anti").count() == 0
+    assert plays.where(F.col("progress_pct") == 100).count() == plays.where(F.col("play_id") % 5 == 0).count()
+    assert plays.where(F.col("ended_at") < F.col("started_at")).count() == 0
