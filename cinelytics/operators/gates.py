@@ -82,11 +82,18 @@ def best_progress(plays: DataFrame) -> DataFrame:
     return plays.groupBy("profile_id", "content_id").agg(F.max("progress_pct").alias("best_progress"))
 
 
-def gate_ratings(batch: DataFrame, plays: DataFrame, content: DataFrame, min_pct: int = RATING_GATE_PCT) -> DataFrame:
-    """Ratings admitted only when the profile's best single play of the title reached `min_pct`."""
+def gate_ratings(
+    batch: DataFrame, plays: DataFrame, content: DataFrame, min_pct: int = RATING_GATE_PCT, best: DataFrame | None = None
+) -> DataFrame:
+    """Ratings admitted only when the profile's best single play of the title reached `min_pct`.
+
+    `best` may carry precomputed best progress per pair (as `best_progress` returns), for
+    example when ratings arrive as a stream against stored plays.
+    """
     titles = content.select("content_id", F.lit(True).alias("_title_ok"))
-    pairs = batch.select("profile_id", "content_id").distinct()
-    best = best_progress(plays.join(pairs, ["profile_id", "content_id"], "left_semi"))
+    if best is None:
+        pairs = batch.select("profile_id", "content_id").distinct()
+        best = best_progress(plays.join(pairs, ["profile_id", "content_id"], "left_semi"))
     df = batch.join(titles, "content_id", "left").join(best, ["profile_id", "content_id"], "left")
     code = first_error(
         [
