@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import gates, lifecycle
+from cinelytics.operators import gates, lifecycle, queue
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import Tables
 
@@ -109,3 +109,7 @@ def gate_ratings(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     judged = gates.gate_ratings(t.once("ratings"), t.plays, t.content)
     return _gate(spark, "gate_ratings", judged, "rating_id", ["best_progress"])
+
+
+def apply_account_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _outcomes(spark, "account_requests", queue.apply_account_requests(_t(spark, root)))
