@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.schema import ROW_KEY, TABLE_NAMES, schema_of
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Typed scan of one table stored as `<root>/<name>.parquet`, optionally projected."""
-    df = spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(
+    spark: SparkSession, root: str, name: str, columns: list[str] | None = None, suffix: str = ".parquet"
+) -> DataFrame:
+    """Typed scan of one table stored as `<root>/<name><suffix>`, optionally projected."""
+    df = spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}{suffix}")
     return df.select(*columns) if columns else df
 
 
@@ -32,20 +34,30 @@ class Tables:
     A bundle can also be built from DataFrames, e.g. the outputs of a change job.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None,
+        suffix: str = ".parquet",
+    ):
         self.spark = spark
         self.root = root
+        self.suffix = suffix
         self._frames = dict(frames or {})
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
+        """Raw files: `<root>/<name>.parquet`."""
         return cls(spark, root)
 
+    @classmethod
+    def load_stored(cls, spark: SparkSession, folder: str) -> "Tables":
+        """Tables written by the jobs: one folder per table, `<folder>/<name>`."""
+        return cls(spark, folder, suffix="")
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = read_table(self.spark, self.root, name, suffix=self.suffix)
         return self._frames[name]
 
     def once(self, name: str) -> DataFrame:
