@@ -31,16 +31,29 @@ def default_grants(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "role string, object string, privilege string")
 
 
-def privilege_matrix(grants: DataFrame, roles: list[str] | None = None, objects: list[str] | None = None) -> DataFrame:
-    """Per (role, object): whether select, insert, update and delete are granted."""
+def privilege_matrix(
+    grants: DataFrame, roles: list[str] | None = None, objects: list[str] | None = None,
+    log: DataFrame | None = None, memberships: DataFrame | None = None,
+) -> DataFrame:
+    """Per (role, object): whether select, insert, update and delete are granted.
+
+    With an access log and memberships, `logged_accesses` counts the logged accesses of the
+    object by the role's members, which shows grants that are used and grants that are not.
+    """
     g = grants
     if roles is not None:
         g = g.where(F.col("role").isin(roles))
     if objects is not None:
         g = g.where(F.col("object").isin(objects))
-    return g.groupBy("role", "object").agg(
+    matrix = g.groupBy("role", "object").agg(
         *[F.max(F.col("privilege") == a).alias(f"can_{a.lower()}") for a in ACTIONS]
     )
+    if log is None or memberships is None:
+        return matrix
+    usage = log.select("user_id", "object").join(memberships.select("user_id", "role"), "user_id").groupBy(
+        "role", "object"
+    ).agg(F.count(F.lit(1)).alias("logged_accesses"))
+    return matrix.join(usage, ["role", "object"], "left").fillna(0, ["logged_accesses"])
 
 
 def audit_access(log: DataFrame, memberships: DataFrame, grants: DataFrame) -> DataFrame:
