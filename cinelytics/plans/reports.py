@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, generate, graph, models, quality, recommend, revenue, sketches, viewing
+from cinelytics.operators import accounts, catalog, coview, generate, graph, models, quality, recommend, revenue, sketches, viewing
 from cinelytics.sources.tables import Tables
 
 
@@ -274,3 +274,7 @@ def generate_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def generate_plays(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_plays(_t(spark, root))
+
+
+def co_viewed_titles(spark: SparkSession, root: str) -> DataFrame:
+    return coview.co_viewed_titles(_t(spark, root))

@@ -123,3 +123,14 @@ def test_churn_model_auc(spark):
     neg = [r.score for r in rows if r.label == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.75
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+def test_co_viewed_titles_match_pair_count(spark, request, root_name):
+    from conftest import assert_same
+
+    from cinelytics.operators import coview
+
+    root = request.getfixturevalue(root_name)
+    got = coview.co_viewed_titles(Tables.load(spark, root), block=16, pairs_per_group=300)
+    assert_same(got, duck(root), coview.CO_VIEWED_TITLES_SQL)
