@@ -11,8 +11,11 @@ by an ordinary aggregation, and each title keeps its `k` best neighbours.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from cinelytics.sources.tables import Tables
 
 PARTIAL = "bi int, bj int, a int, b int, shared bigint"
 
+# The block product runs in Python workers; shipping this module's code with the task lets
+# executors run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def watched_pairs(t: Tables, min_pct: int = RATING_GATE_PCT) -> DataFrame:
     """Distinct (profile, title) pairs with a play of at least `min_pct`, known profiles only."""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, catalog, coview, generate, graph, models, quality, recommend, revenue, sketches, viewing
+from cinelytics.operators import accounts, coview, generate, graph, models, quality, recommend, revenue, sketches, viewing
+from cinelytics.operators import catalog as titles
 from cinelytics.sources.tables import Tables
 
 
@@ -65,47 +66,47 @@ def top_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog(_t(spark, root))
+    return titles.catalog(_t(spark, root))
 
 
 def original_titles(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.original_titles(_t(spark, root))
+    return titles.original_titles(_t(spark, root))
 
 
 def titles_in_category(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.titles_in_category(_t(spark, root))
+    return titles.titles_in_category(_t(spark, root))
 
 
 def catalog_by_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog_by_popularity(_t(spark, root))
+    return titles.catalog_by_popularity(_t(spark, root))
 
 
 def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.genre_ratings(_t(spark, root))
+    return titles.genre_ratings(_t(spark, root))
 
 
 def content_popularity_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.content_popularity_fanout(_t(spark, root))
+    return titles.content_popularity_fanout(_t(spark, root))
 
 
 def top_popular_content(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.top_popular_content(_t(spark, root))
+    return titles.top_popular_content(_t(spark, root))
 
 
 def title_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.title_rollup(_t(spark, root))
+    return titles.title_rollup(_t(spark, root))
 
 
 def title_rollup_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.title_rollup_fanout(_t(spark, root))
+    return titles.title_rollup_fanout(_t(spark, root))
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.rating_histogram(_t(spark, root))
+    return titles.rating_histogram(_t(spark, root))
 
 
 def rating_eligible_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.rating_eligible_pairs(_t(spark, root))
+    return titles.rating_eligible_pairs(_t(spark, root))
 
 
 def public_users(spark: SparkSession, root: str) -> DataFrame:
