@@ -46,3 +46,35 @@ def play_minutes(duration_min: Column, progress_pct: Column) -> Column:
 def raw_minutes(duration_min: Column, progress_pct: Column) -> Column:
     """Unrounded minutes watched in one play, exact in decimal."""
     return duration_min.cast("decimal(10,0)") * progress_pct / F.lit(100)
+
+
+def decode(value: Column, pairs: list[tuple[object, object]], default: object = None) -> Column:
+    """The result paired with the first search value equal to `value`, else `default`.
+
+    Unlike a plain CASE, a NULL search value matches a NULL `value`.
+    """
+    expr = None
+    for search, result in pairs:
+        cond = value.eqNullSafe(F.lit(search))
+        expr = F.when(cond, F.lit(result)) if expr is None else expr.when(cond, F.lit(result))
+    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def concat_text(*parts: Column) -> Column:
+    """Concatenation where a NULL part counts as empty text (never NULL as a whole)."""
+    return F.concat_ws("", *parts)
+
+
+def amount_text(amount: Column) -> Column:
+    """A money amount as whole units with thousands separators, rounded half away from zero first."""
+    return F.format_number(F.round(amount, 0), 0)
+
+
+def fixed_width(text: Column, width: int, pad: str = " ") -> Column:
+    """Text cut or right-padded to exactly `width` characters."""
+    return F.rpad(F.substring(F.coalesce(text, F.lit("")), 1, width), width, pad)
+
+
+def day_text(ts: Column) -> Column:
+    """A timestamp's calendar day as DD/MM/YYYY."""
+    return F.date_format(ts, "dd/MM/yyyy")

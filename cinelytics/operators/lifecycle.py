@@ -49,10 +49,10 @@ class Change:
 def write_change(change: Change, base: str) -> DataFrame:
     """Store every changed table, the outcomes and any extra frames under `base`; return the outcomes read back."""
     for name, df in change.tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
     for name, df in change.extra.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    change.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    change.outcomes.write.mode("errorifexists").parquet(f"{base}/outcomes")
     return change.outcomes.sparkSession.read.parquet(f"{base}/outcomes")
 
 

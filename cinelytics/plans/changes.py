@@ -60,7 +60,7 @@ def update_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     users = lifecycle.update_rows(t.users, lifecycle.user_fixes(t.users), "user_id")
     base = new_run_dir(spark, "update_rows")
-    users.write.mode("overwrite").parquet(f"{base}/users")
+    users.write.mode("errorifexists").parquet(f"{base}/users")
     return spark.read.parquet(f"{base}/users").select("user_id", "status", "phone")
 
 
@@ -78,7 +78,7 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     numbered = lifecycle.assign_ids(batch, t.users, "user_id")
     appended = lifecycle.append_rows(t.users, numbered, lifecycle.user_defaults())
     base = new_run_dir(spark, "append_rows")
-    t.users.write.mode("overwrite").parquet(f"{base}/users")
+    t.users.write.mode("errorifexists").parquet(f"{base}/users")
     appended.write.mode("append").parquet(f"{base}/users")
     stored = spark.read.parquet(f"{base}/users")
     top = t.users.agg(F.max("user_id").alias("_m"))
@@ -88,7 +88,7 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
 def _gate(spark: SparkSession, job: str, judged: DataFrame, key: str, keep: list[str]) -> DataFrame:
     """Store accepted and rejected rows apart (one write, split by the flag) and return the outcomes."""
     base = new_run_dir(spark, job)
-    judged.write.mode("overwrite").partitionBy("accepted").parquet(f"{base}/rows")
+    judged.write.mode("errorifexists").partitionBy("accepted").parquet(f"{base}/rows")
     stored = spark.read.parquet(f"{base}/rows")
     return stored.select(key, F.col("accepted").cast("boolean").alias("accepted"), "error_code", *keep)
 

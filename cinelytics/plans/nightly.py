@@ -23,7 +23,7 @@ def _store_tables(t: Tables, changed: dict[str, DataFrame], folder: str) -> Tabl
     frames = {}
     for name in TABLE_NAMES:
         if name in changed:
-            changed[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+            changed[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
             frames[name] = t.spark.read.schema(t.table(name).schema).parquet(f"{folder}/{name}")
         else:
             frames[name] = t.table(name)
@@ -49,7 +49,7 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
     t = Tables.load_stored(spark, f"{base}/loaded")
 
     violations = quality.violations(t)
-    violations.write.mode("overwrite").parquet(f"{base}/audit/violations")
+    violations.write.mode("errorifexists").parquet(f"{base}/audit/violations")
     summary = quality.audit_summary(spark.read.parquet(f"{base}/audit/violations"))
     log += [("audit", f"{r.check_name}.{r.table_name}.{r.rule}", r.violations) for r in summary.collect()]
 
@@ -62,7 +62,7 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
     since = as_ts(as_of) - F.expr("INTERVAL 1 DAY")
     arrived_plays = t.plays.where(F.col("ingested_at") >= since)
     judged = gates.gate_plays(arrived_plays, t.profiles, t.users)
-    judged.write.mode("overwrite").partitionBy("accepted").parquet(f"{base}/gates/plays")
+    judged.write.mode("errorifexists").partitionBy("accepted").parquet(f"{base}/gates/plays")
     rejected = spark.read.parquet(f"{base}/gates/plays").where(~F.col("accepted").cast("boolean")).select("play_id")
     plays = t.plays.join(rejected, "play_id", "left_anti")
     log.append(("gates", "plays.rejected", rejected.count()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import catalog, quality, revenue
 from cinelytics.session import new_run_dir
 from cinelytics.sources import store
-from cinelytics.sources.tables import Tables, read_table
+from cinelytics.sources.tables import Tables, scan_table
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def write_clustered_plays(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.load(spark, root)
     base = new_run_dir(spark, "clustered")
     for name, keys in store.CLUSTER_KEYS.items():
-        df = t.once("plays") if name == "plays" else read_table(spark, root, name)
+        df = t.once("plays") if name == "plays" else scan_table(spark, root, name)
         store.write_clustered(df, keys, f"{base}/{name}")
     return spark.read.parquet(f"{base}/plays")
 
@@ -90,8 +90,8 @@ def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables.load(spark, root)
     base = new_run_dir(spark, "audit")
-    quality.violations(t).write.mode("overwrite").parquet(f"{base}/violations")
+    quality.violations(t).write.mode("errorifexists").parquet(f"{base}/violations")
     for table in quality.AUDITED_TABLES:
         checked = quality.quarantine_reasons(t, table).withColumn("quarantined", F.size("reasons") > 0)
-        checked.write.mode("overwrite").partitionBy("quarantined").parquet(f"{base}/checked/{table}")
+        checked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{base}/checked/{table}")
     return quality.audit_summary(spark.read.parquet(f"{base}/violations"))

@@ -1,8 +1,9 @@
 """Stored tables: typed loads, the year-partitioned play store, clustered layouts and summaries.
 
-Writers take an output folder and replace only what they own there. Jobs write each run to
-a fresh folder (see `cinelytics.session.new_run_dir`), so a failed run never leaves a half
-written input behind.
+Writers take an output folder that must not exist yet (appends excepted) and never delete
+anything. Jobs write each run to a fresh folder (see `cinelytics.session.new_run_dir`), so a
+failed run never leaves a half written input behind and a repeated load simply makes a new
+version.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.exprs import as_ts
 from cinelytics.schema import PLAY_BUCKETS, TABLE_NAMES, schema_of
 from cinelytics.session import checkpoint_dir
-from cinelytics.sources.tables import read_table
+from cinelytics.sources.tables import Tables, scan_table
 
 
 class SchemaMismatch(ValueError):
@@ -30,6 +31,18 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
         raise SchemaMismatch(f"{name}: expected {want}, found {got}")
 
 
+def reload_tables(frames: dict[str, DataFrame], path: str) -> Tables:
+    """Store whole new contents of tables under `path` (one folder per table) and return them as a bundle.
+
+    `path` must be a fresh folder: repeating a load writes a new version beside the old one
+    instead of changing data that other readers may still use.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    for name, df in frames.items():
+        df.select(*schema_of(name).fieldNames()).write.mode("errorifexists").parquet(f"{path}/{name}")
+    return Tables.load_stored(spark, path)
+
+
 def load_raw_tables(spark: SparkSession, raw_root: str, out_root: str, names: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Read each raw table with its declared schema, drop identical repeated rows and store it typed.
 
@@ -39,9 +52,9 @@ def load_raw_tables(spark: SparkSession, raw_root: str, out_root: str, names: tu
     report = []
     for name in names:
         check_schema(spark, raw_root, name)
-        raw = read_table(spark, raw_root, name)
+        raw = scan_table(spark, raw_root, name)
         rows_read = raw.count()
-        raw.dropDuplicates().write.mode("overwrite").parquet(f"{out_root}/{name}")
+        raw.dropDuplicates().write.mode("errorifexists").parquet(f"{out_root}/{name}")
         rows_kept = spark.read.parquet(f"{out_root}/{name}").count()
         report.append((name, rows_read, rows_kept, rows_read - rows_kept))
     return spark.createDataFrame(
@@ -49,21 +62,38 @@ def load_raw_tables(spark: SparkSession, raw_root: str, out_root: str, names: tu
     )
 
 
-def bucket_of(started_at: Column) -> Column:
-    """Range bucket of a start time; upper bounds are exclusive and both end buckets open."""
+def range_bucket(value: Column, buckets: tuple[tuple[str, str | None], ...]) -> Column:
+    """Name of the first bucket whose exclusive upper bound exceeds `value`; the last bound is
+    None (open). A NULL value falls in the last bucket."""
     expr = None
-    for name, bound in PLAY_BUCKETS:
+    for name, bound in buckets:
         if bound is None:
             expr = expr.otherwise(F.lit(name)) if expr is not None else F.lit(name)
         else:
-            cond = started_at < as_ts(bound)
+            cond = value < F.lit(bound).cast("timestamp_ntz")
             expr = F.when(cond, name) if expr is None else expr.when(cond, name)
     return expr
 
 
+def bucket_of(started_at: Column) -> Column:
+    """Range bucket of a play's start time: before 2025, 2025, 2026, later."""
+    return range_bucket(started_at, PLAY_BUCKETS)
+
+
+def write_range_partitioned(
+    df: DataFrame, column: str, buckets: tuple[tuple[str, str | None], ...], path: str, name: str = "bucket"
+) -> None:
+    """Store `df` in one folder per range bucket of `column` (Hive-style `<name>=<bucket>`).
+
+    Readers that filter on `name` touch only the matching folders. Each task writes its rows
+    to the buckets they fall in, so no bucket has to fit in a single task.
+    """
+    df.withColumn(name, range_bucket(F.col(column), buckets)).write.mode("errorifexists").partitionBy(name).parquet(path)
+
+
 def write_plays_by_year(plays: DataFrame, path: str) -> None:
-    """Store plays partitioned by start-time bucket, replacing earlier contents of `path`."""
-    plays.withColumn("bucket", bucket_of(F.col("started_at"))).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    """Store plays partitioned by start-time bucket into the new folder `path`."""
+    write_range_partitioned(plays, "started_at", PLAY_BUCKETS, path)
 
 
 def read_play_store(spark: SparkSession, path: str) -> DataFrame:
@@ -143,14 +173,14 @@ CLUSTER_KEYS = {
 
 
 def write_clustered(df: DataFrame, keys: list[str], path: str, files: int | None = None) -> None:
-    """Write `df` range-partitioned and sorted by `keys`, replacing earlier contents of `path`."""
+    """Write `df` range-partitioned and sorted by `keys` into the new folder `path`."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
 def refresh_summary(summary: DataFrame, path: str) -> DataFrame:
-    """Recompute a stored summary in full, replacing `path`, and read it back."""
-    summary.write.mode("overwrite").parquet(path)
+    """Store a summary recomputed in full into the new folder `path` and read it back."""
+    summary.write.mode("errorifexists").parquet(path)
     return summary.sparkSession.read.parquet(path)
 
 

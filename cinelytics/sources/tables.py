@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.schema import ROW_KEY, TABLE_NAMES, schema_of
 
 
-def read_table(
+def scan_table(
     spark: SparkSession, root: str, name: str, columns: list[str] | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Typed scan of one table stored as `<root>/<name><suffix>`, optionally projected."""
@@ -57,7 +57,7 @@ class Tables:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.root, name, suffix=self.suffix)
+            self._frames[name] = scan_table(self.spark, self.root, name, suffix=self.suffix)
         return self._frames[name]
 
     def once(self, name: str) -> DataFrame:

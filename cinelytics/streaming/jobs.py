@@ -6,7 +6,8 @@ or repeating rows:
 
 - file sinks commit each micro-batch exactly once;
 - `foreachBatch` sinks write each batch to a folder named by its batch id and overwrite it
-  on replay, so a re-run batch replaces its own output instead of adding to it.
+  on replay, so a re-run batch replaces its own output instead of adding to it;
+- stateful gates keep their per-key state in the checkpointed state store.
 
 Redelivered copies are dropped with `dropDuplicatesWithinWatermark`, whose state is bounded
 by the watermark instead of growing with every id ever seen. Watermarks need a
@@ -15,12 +16,24 @@ time-zone-aware timestamp, so the event columns are cast under the session's UTC
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelytics.operators import gates
-from cinelytics.schema import COMPLETE_PCT, schema_of
+from cinelytics.schema import COMPLETE_PCT, ERR_NO_DATA, ERR_PROFILE_QUOTA, schema_of
+from cinelytics.sources.tables import Tables
+
+# The profile quota runs per account in Python workers; shipping this module's code with the
+# task lets executors run it without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -94,6 +107,28 @@ def _earlier(spark: SparkSession, sink: str, batch_id: int, schema: str) -> Data
 
 
 PROFILE_OUT = "profile_id bigint, user_id bigint, accepted boolean, error_code int"
+PROFILE_STATE = "ids array<bigint>"
+
+
+def _admit_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One account's arrivals in a micro-batch: admit them in profile_id order while the account
+    is below its limit. The state keeps the ids admitted so far, so a profile delivered again
+    is not emitted twice and uses no more quota."""
+    rows = pd.concat(list(chunks), ignore_index=True).drop_duplicates("profile_id").sort_values("profile_id")
+    admitted = list(state.get[0]) if state.exists else []
+    rows = rows[~rows["profile_id"].isin(admitted)]
+    if rows.empty:
+        return
+    free = max(int(rows["max_profiles"].iloc[0]) - len(admitted), 0)
+    accepted = np.arange(len(rows)) < free
+    ids = rows["profile_id"].to_numpy()
+    state.update((admitted + [int(i) for i in ids[accepted]],))
+    yield pd.DataFrame({
+        "profile_id": ids,
+        "user_id": rows["user_id"].to_numpy(),
+        "accepted": accepted,
+        "error_code": pd.array(np.where(accepted, None, ERR_PROFILE_QUOTA), dtype="Int32"),
+    })
 
 
 def stream_gated_profiles(
@@ -102,21 +137,41 @@ def stream_gated_profiles(
 ) -> StreamingQuery:
     """Admit arriving profiles in profile_id order until each account reaches its plan's limit.
 
-    Each micro-batch counts the profiles accepted by earlier batches, so the quota holds across
-    batches; a replayed batch recounts from the batches before it and overwrites its own output.
+    Profiles of unknown accounts or plans are rejected by a stream-static join alone. The
+    others are grouped by account; the account's admitted ids live in the query's state store,
+    so the quota holds across micro-batches and restarts while the state stays bounded by the
+    plan limit per account. Accepted and rejected rows land in separate folders of one
+    exactly-once file sink.
     """
+    limits = users.select("user_id", "plan_id").join(plans.select("plan_id", "max_profiles"), "plan_id").select(
+        "user_id", "max_profiles"
+    )
+    arriving = read_stream(spark, source, "profiles").select("profile_id", "user_id").join(limits, "user_id", "left")
+    unknown = arriving.where(F.col("max_profiles").isNull()).select(
+        "profile_id", "user_id", F.lit(False).alias("accepted"), F.lit(ERR_NO_DATA).cast("int").alias("error_code")
+    )
+    judged = arriving.where(F.col("max_profiles").isNotNull()).groupBy("user_id").applyInPandasWithState(
+        _admit_in_order, PROFILE_OUT, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    # A computed column makes Spark copy the Python operator's Arrow rows into its own row
+    # format, which the partitioned file sink sorts.
+    out = judged.unionByName(unknown).withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    writer = out.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
+    return _start(writer, checkpoint, available_now)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        held = _earlier(spark, sink, batch_id, PROFILE_OUT).where("accepted").groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("held")
-        )
-        judged = gates.gate_profiles(batch.dropDuplicates(["profile_id"]), users, plans, held)
-        judged.select("profile_id", "user_id", "accepted", "error_code").write.mode("overwrite").parquet(
-            _batch_path(sink, batch_id)
-        )
-
-    stream = read_stream(spark, source, "profiles")
-    return _start(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+def stream_gated_ingest(
+    spark: SparkSession, table: str, source: str, tables: Tables, sink: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Apply the admission gate of `table` (plays, ratings or profiles) to its rows arriving in
+    `source`, against the stored `tables`; accepted and rejected rows are written apart."""
+    if table == "plays":
+        return stream_gated_plays(spark, source, tables.profiles, tables.users, sink, checkpoint, available_now=available_now)
+    if table == "ratings":
+        return stream_gated_ratings(spark, source, tables.plays, tables.content, sink, checkpoint, available_now=available_now)
+    if table == "profiles":
+        return stream_gated_profiles(spark, source, tables.users, tables.plans, sink, checkpoint, available_now=available_now)
+    raise ValueError(f"no admission gate for {table}")
 
 
 REACTIVATION_OUT = "user_id bigint, day date, first_paid_at timestamp_ntz"
