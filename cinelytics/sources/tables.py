@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cinelytics.schema import ROW_KEY, TABLE_NAMES, schema_of
 
 
 def scan_table(
-    spark: SparkSession, root: str, name: str, columns: list[str] | None = None, suffix: str = ".parquet"
+    spark: SparkSession, root: str, name: str, columns: list[str] | None = None, suffix: str = ".parquet",
+    where: str | Column | None = None,
 ) -> DataFrame:
-    """Typed scan of one table stored as `<root>/<name><suffix>`, optionally projected."""
+    """Typed scan of one table stored as `<root>/<name><suffix>`, optionally filtered and projected.
+
+    `where` is a SQL predicate or a Column (comparisons, AND/OR, inclusive BETWEEN, IN,
+    NOT IN, LIKE, IS [NOT] NULL); it is applied before the projection, so it may use columns
+    that are not kept, and Spark pushes it into the Parquet reader.
+    """
     df = spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}{suffix}")
+    if where is not None:
+        df = df.where(where)
     return df.select(*columns) if columns else df
 
 

@@ -83,3 +83,16 @@ def test_audit_splits_every_row(spark, odd):
         assert checked.count() == t.table(table).count()
         bad = checked.where(F.size("reasons") > 0).count()
         assert 0 < bad < checked.count()
+
+
+def test_scan_table_pushes_predicate_and_prunes(spark, small):
+    from cinelytics.sources.tables import scan_table
+
+    df = scan_table(spark, small, "plays", ["profile_id"], where="device IN ('tv', 'phone') AND progress_pct BETWEEN 50 AND 100")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "In(device" in plan
+    assert "ReadSchema: struct<profile_id:bigint,device:string,progress_pct:decimal(5,2)>" in plan
+    want = spark.read.parquet(f"{small}/plays.parquet").where(
+        "device IN ('tv', 'phone') AND progress_pct >= 50 AND progress_pct <= 100"
+    ).count()
+    assert df.count() == want
