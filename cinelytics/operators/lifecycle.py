@@ -70,17 +70,14 @@ def first_error(checks: list[tuple[Column, int]]) -> Column:
 
 
 def next_ids(existing: DataFrame, key: str) -> Column:
-    """Largest id in use (0 when the table is empty), as a one-row frame's column `_max`."""
-    return existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"))
+    """Largest id in use (0 when the table is empty), as a scalar subquery that Spark runs once."""
+    return existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
 def _with_new_ids(accepted: DataFrame, existing: DataFrame, key: str, new_key: str) -> DataFrame:
     """Number accepted rows in `seq` order after the table's largest `key`."""
-    top = next_ids(existing, key)
     numbered = positions(accepted, [F.col("seq").asc()], name="_pos")
-    # `top` is one row, so this join only attaches a constant.
-    joined = numbered.join(F.broadcast(top), how="left")
-    return joined.withColumn(new_key, F.col("_max") + F.col("_pos")).drop("_max", "_pos")
+    return numbered.withColumn(new_key, next_ids(existing, key) + F.col("_pos")).drop("_pos")
 
 
 # Reactivation ---------------------------------------------------------------------------------
@@ -503,10 +500,9 @@ FROM users
 
 def assign_ids(batch: DataFrame, existing: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """Keep supplied ids; number rows without one after the largest existing id, in `order`."""
-    top = next_ids(existing, key)
     missing = batch.where(F.col(key).isNull()) if key in batch.columns else batch
-    numbered = positions(missing, [F.col(order).asc()], name="_pos").join(F.broadcast(top), how="left")
-    numbered = numbered.withColumn(key, F.col("_max") + F.col("_pos")).drop("_max", "_pos")
+    numbered = positions(missing, [F.col(order).asc()], name="_pos")
+    numbered = numbered.withColumn(key, next_ids(existing, key) + F.col("_pos")).drop("_pos")
     if key in batch.columns:
         return batch.where(F.col(key).isNotNull()).unionByName(numbered)
     return numbered

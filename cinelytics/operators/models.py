@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.exprs import as_ts, months_since, whole_days
@@ -36,9 +36,9 @@ def _dense_index(ids: DataFrame, col: str, name: str) -> DataFrame:
     )
 
 
-def _biases(train: DataFrame, reg: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    mu = train.agg(F.avg(F.col("stars").cast("double")).alias("mu"))
-    withmu = train.join(F.broadcast(mu), how="left")
+def _biases(train: DataFrame, reg: float) -> tuple[Column, DataFrame, DataFrame]:
+    mu = train.agg(F.avg(F.col("stars").cast("double"))).scalar()
+    withmu = train.withColumn("mu", mu)
     bi = withmu.groupBy("content_id").agg(
         (F.sum(F.col("stars") - F.col("mu")) / (F.count(F.lit(1)) + F.lit(reg))).alias("bi")
     )
@@ -48,8 +48,8 @@ def _biases(train: DataFrame, reg: float) -> tuple[DataFrame, DataFrame, DataFra
     return mu, bi, bu
 
 
-def _with_baseline(df: DataFrame, mu: DataFrame, bi: DataFrame, bu: DataFrame) -> DataFrame:
-    out = df.join(F.broadcast(mu), how="left").join(bi, "content_id", "left").join(bu, "profile_id", "left")
+def _with_baseline(df: DataFrame, mu: Column, bi: DataFrame, bu: DataFrame) -> DataFrame:
+    out = df.withColumn("mu", mu).join(bi, "content_id", "left").join(bu, "profile_id", "left")
     return out.withColumn("base", F.col("mu") + F.coalesce("bi", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0)))
 
 

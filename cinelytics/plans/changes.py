@@ -81,8 +81,7 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
     t.users.write.mode("errorifexists").parquet(f"{base}/users")
     appended.write.mode("append").parquet(f"{base}/users")
     stored = spark.read.parquet(f"{base}/users")
-    top = t.users.agg(F.max("user_id").alias("_m"))
-    return stored.join(F.broadcast(top), how="left").where(F.col("user_id") > F.col("_m")).drop("_m")
+    return stored.where(F.col("user_id") > t.users.agg(F.max("user_id")).scalar())
 
 
 def _gate(spark: SparkSession, job: str, judged: DataFrame, key: str, keep: list[str]) -> DataFrame:
