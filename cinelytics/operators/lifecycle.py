@@ -32,6 +32,7 @@ from cinelytics.schema import (
     ERR_UNKNOWN_PLAN,
     TABLE_COLUMNS,
 )
+from cinelytics.session import checkpoint_dir
 from cinelytics.sources.tables import Tables
 
 AS_OF = "2026-07-01 00:00:00"
@@ -336,8 +337,11 @@ def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], Dat
     Returns the new tables and the removed-row counts per table, plus `referrer_links`: the
     remaining users whose referrer was cleared.
     """
-    doomed = doomed.select("user_id").distinct()
-    gone_profiles = t.profiles.join(doomed, "user_id", "left_semi").select("profile_id")
+    # Both frames are as small as the set of erased accounts; checkpointing them once keeps every
+    # table's split from rescanning users and profiles and lets Spark broadcast them by their real size.
+    checkpoint_dir(t.spark)
+    doomed = doomed.select("user_id").distinct().checkpoint()
+    gone_profiles = t.profiles.join(doomed, "user_id", "left_semi").select("profile_id").checkpoint()
     kept, removed = {}, []
 
     def split(name: str, df: DataFrame, key: str, victims: DataFrame) -> None:
