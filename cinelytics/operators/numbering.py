@@ -36,3 +36,23 @@ def positions(
         name, (F.coalesce(F.col("_before"), F.lit(0)) + local + start_col).cast("bigint")
     )
     return out.drop("_pid", "_mid", "_before")
+
+
+def ranks_within(
+    df: DataFrame, groups: list[str], order: list[Column], name: str = "rank", window_rows: int = 2_000_000
+) -> DataFrame:
+    """Add `name`: 1, 2, ... within each group of `groups`, following `order` (a total order inside a group).
+
+    Meant for few groups that grow with the data. While the whole frame holds at most
+    `window_rows` rows, a window per group is cheapest, since any group then fits one task.
+    Beyond that a window would put each large group in one task, so rows get positions in
+    the total order (group, order) from a distributed sort, and a row's rank is its position
+    less its group's first position; only one row per group is aggregated for those.
+    """
+    if df.count() <= window_rows:
+        by_group = Window.partitionBy(*groups).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(by_group).cast("int"))
+    placed = positions(df, [F.col(g).asc() for g in groups] + order, name="_gpos")
+    first = placed.groupBy(*groups).agg(F.min("_gpos").alias("_first"))
+    ranked = placed.join(first, groups).withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("int"))
+    return ranked.drop("_gpos", "_first")

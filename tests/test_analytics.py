@@ -134,3 +134,19 @@ def test_co_viewed_titles_match_pair_count(spark, request, root_name):
     root = request.getfixturevalue(root_name)
     got = coview.co_viewed_titles(Tables.load(spark, root), block=16, pairs_per_group=300)
     assert_same(got, duck(root), coview.CO_VIEWED_TITLES_SQL)
+
+
+def test_ranks_within_equals_row_number(spark, small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators.numbering import ranks_within
+
+    t = Tables.load(spark, small)
+    df = t.plays.select("device", "play_id", "progress_pct").dropDuplicates(["play_id"])
+    order = [F.col("progress_pct").desc_nulls_last(), F.col("play_id").asc()]
+    want_df = df.withColumn("rank", F.row_number().over(Window.partitionBy("device").orderBy(*order)))
+    want = {(r.play_id, r.rank) for r in want_df.collect()}
+    for window_rows in (0, 10**9):
+        got = {(r.play_id, r.rank) for r in ranks_within(df, ["device"], order, window_rows=window_rows).collect()}
+        assert got == want
