@@ -45,6 +45,10 @@ def gate_profiles(batch: DataFrame, users: DataFrame, plans: DataFrame, held: Da
 
     `held` gives accepted profiles already stored per account (`user_id`, `held`); rejected
     profiles use no quota, so an account admits exactly max_profiles - held of its arrivals.
+
+    No account admits more than the largest plan limit, so only that many of an account's
+    arrivals are ranked: Spark then keeps just those per account on the map side before the
+    shuffle, and an account with a huge number of arrivals never reaches one task whole.
     """
     limits = users.select("user_id", "plan_id").join(plans.select("plan_id", "max_profiles"), "plan_id")
     df = batch.join(limits.select("user_id", "max_profiles"), "user_id", "left")
@@ -53,13 +57,23 @@ def gate_profiles(batch: DataFrame, users: DataFrame, plans: DataFrame, held: Da
     else:
         df = df.withColumn("held", F.lit(0))
     known = F.col("max_profiles").isNotNull()
+    # The plan table is a small dimension: its largest limit is one value.
+    cap = plans.agg(F.coalesce(F.max("max_profiles"), F.lit(0))).first()[0]
     order = Window.partitionBy("user_id").orderBy("profile_id")
     # Only known accounts compete for quota; the rank is taken among them alone.
-    ranked = df.withColumn("_n", F.when(known, F.row_number().over(order)))
+    front = (
+        df.where(known).select("user_id", "profile_id").dropDuplicates(["profile_id"])
+        .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= cap)
+        .select("profile_id", "_n")
+    )
+    ranked = df.join(front, "profile_id", "left")
     code = first_error(
         [
             (~known, ERR_NO_DATA),
-            (F.col("_n") + F.coalesce(F.col("held"), F.lit(0)) > F.col("max_profiles"), ERR_PROFILE_QUOTA),
+            (
+                F.col("_n").isNull() | (F.col("_n") + F.coalesce(F.col("held"), F.lit(0)) > F.col("max_profiles")),
+                ERR_PROFILE_QUOTA,
+            ),
         ]
     )
     return ranked.select(*batch.columns, code.alias("error_code")).withColumn("accepted", F.col("error_code").isNull())
