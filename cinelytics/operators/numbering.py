@@ -1,9 +1,9 @@
-"""Consecutive positions in a total order without funnelling rows through one task.
+"""Positions, ranks and running values in a total order without funnelling rows through one task.
 
 Rows are range-partitioned and sorted, the sorted frame is checkpointed so that its
-partitions are fixed, and each row's position is the rows of all earlier partitions plus
-its index inside its own partition. Only one count per partition reaches the driver side
-of the plan, and that table is as small as the number of partitions.
+partitions are fixed, and each row's value combines what its own partition holds before
+it with a carry from earlier partitions. The carries come from one summary row per
+partition (and group), so no step ever holds a whole group or the whole table.
 """
 
 from __future__ import annotations
@@ -56,3 +56,59 @@ def ranks_within(
     first = placed.groupBy(*groups).agg(F.min("_gpos").alias("_first"))
     ranked = placed.join(first, groups).withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("int"))
     return ranked.drop("_gpos", "_first")
+
+
+def largest_group(df: DataFrame, group: str) -> int:
+    """Rows in the largest group of `group` (0 for an empty frame), by a partial aggregation."""
+    return df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0]
+
+
+def scan_within(
+    df: DataFrame, group: str, order: str, sums: dict[str, Column] | None = None, lasts: dict[str, Column] | None = None,
+    window_rows: int = 1_000_000, chunked: bool | None = None, partitions: int | None = None,
+) -> DataFrame:
+    """Running values over the earlier rows of the same group, in `order` (unique inside a group).
+
+    For each `name: expr` of `sums`, `name` is the sum of `expr` over the group's rows before
+    this one (0 for the first); for each of `lasts`, the last non-null `expr` before it.
+    Groups of at most `window_rows` rows use a window per group. A larger group would sit in
+    one task, so then the rows are cut into range chunks of (group, order): each chunk is
+    scanned on its own and adds the carry of the group's earlier chunks, which a window over
+    one summary row per chunk provides.
+    """
+    sums, lasts = dict(sums or {}), dict(lasts or {})
+    if chunked is None:
+        chunked = largest_group(df, group) > window_rows
+    values = [e.alias(f"_v_{n}") for n, e in {**sums, **lasts}.items()]
+    if not chunked:
+        before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        out = df
+        for n, e in sums.items():
+            out = out.withColumn(n, F.coalesce(F.sum(e).over(before), F.lit(0)))
+        for n, e in lasts.items():
+            out = out.withColumn(n, F.last(e, ignorenulls=True).over(before))
+        return out
+    checkpoint_dir(df.sparkSession)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.select("*", *values).repartitionByRange(n_parts, group, order).withColumn(
+        "_pid", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    local = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    for n in sums:
+        laid = laid.withColumn(f"_l_{n}", F.coalesce(F.sum(f"_v_{n}").over(local), F.lit(0)))
+    for n in lasts:
+        laid = laid.withColumn(f"_l_{n}", F.last(f"_v_{n}", ignorenulls=True).over(local))
+    chunk_aggs = [F.sum(f"_v_{n}").alias(f"_c_{n}") for n in sums]
+    chunk_aggs += [F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col(order))).alias(f"_c_{n}") for n in lasts]
+    chunks = laid.groupBy(group, "_pid").agg(*chunk_aggs)
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_k_{n}") for n in sums]
+    carry_cols += [F.last(f"_c_{n}", ignorenulls=True).over(earlier).alias(f"_k_{n}") for n in lasts]
+    carry = chunks.select(group, "_pid", *carry_cols)
+    out = laid.join(carry, [group, "_pid"], "left")
+    for n in sums:
+        out = out.withColumn(n, F.col(f"_k_{n}") + F.col(f"_l_{n}"))
+    for n in lasts:
+        out = out.withColumn(n, F.coalesce(F.col(f"_l_{n}"), F.col(f"_k_{n}")))
+    helpers = [f"_{p}_{n}" for n in {**sums, **lasts} for p in ("v", "l", "k")]
+    return out.drop("_pid", *helpers)

@@ -6,14 +6,15 @@ existing table, and then nothing changes for that address). Per address the hold
 flips between free and held, so, over the address's registrations that pass their other
 checks (R) and its erasures (E) in seq order, the accepted requests are exactly the starts of
 runs of equal kind, after skipping a first run of the kind the initial state does not wait
-for. Window functions over each address find those run starts without replaying requests
-one by one. Plan changes then check, per account id, whether the account exists at their
-seq: it was registered before and not erased before.
+for. Running values over each address find those run starts without replaying requests
+one by one; they are computed in range chunks when one address is very large. Plan changes
+then check, per account id, whether the account exists at their seq: it was registered
+before and not erased before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.exprs import as_ts
@@ -27,15 +28,18 @@ from cinelytics.operators.lifecycle import (
     first_error,
     registration_checks,
 )
+from cinelytics.operators.numbering import largest_group, scan_within
 from cinelytics.schema import ERR_EMAIL_TAKEN, ERR_NO_DATA, ERR_TOO_MANY_PROFILES
 from cinelytics.sources.tables import Tables
 
 
-def email_timeline(t: Tables, requests: DataFrame) -> DataFrame:
+def email_timeline(t: Tables, requests: DataFrame, window_rows: int = 1_000_000, chunked: bool | None = None) -> DataFrame:
     """Outcome of every REGISTER and ERASE request that names an email.
 
     Columns: seq, kind, email, accepted, error_code, and for accepted erasures `erases_seq`
     (the registration whose account is erased) or `erases_user` (an existing account).
+    The running values per address come from `scan_within`; when one address holds more
+    than `window_rows` requests they are computed in range chunks instead of one task.
     """
     regs = registration_checks(requests.where(F.col("kind") == "REGISTER"), t).select(
         "seq", "kind", "email", "_other"
@@ -46,22 +50,25 @@ def email_timeline(t: Tables, requests: DataFrame) -> DataFrame:
     ev = events.join(holders, "email", "left").withColumn("n0", F.coalesce("n0", F.lit(0)))
     relevant = (F.col("kind") == "ERASE") | F.col("_other").isNull()
     ev = ev.withColumn("_rel", relevant & (F.col("n0") <= 1))
-    by_email = Window.partitionBy("email").orderBy("seq")
-    rel = ev.where("_rel").withColumn("_prev", F.lag("kind").over(by_email))
+    if chunked is None:
+        chunked = largest_group(ev, "email") > window_rows
+    # The kind of the previous relevant request of the address (kinds are never null).
+    rel = scan_within(ev.where("_rel"), "email", "seq", lasts={"_prev": F.col("kind")}, chunked=chunked)
     rel = rel.withColumn("_run_start", F.col("_prev").isNull() | (F.col("_prev") != F.col("kind")))
-    rel = rel.withColumn("_run", F.sum(F.col("_run_start").cast("int")).over(by_email.rowsBetween(Window.unboundedPreceding, 0)))
+    rel = scan_within(rel, "email", "seq", sums={"_starts_before": F.col("_run_start").cast("int")}, chunked=chunked)
+    rel = rel.withColumn("_run", F.col("_starts_before") + F.col("_run_start").cast("int"))
     awaited = F.when(F.col("n0") == 0, "REGISTER").otherwise("ERASE")
     rel = rel.withColumn("_toggle", F.col("_run_start") & ((F.col("_run") > 1) | (F.col("kind") == awaited)))
     toggles = rel.select("email", "seq", "_toggle")
     ev = ev.join(toggles, ["email", "seq"], "left").withColumn("_toggle", F.coalesce("_toggle", F.lit(False)))
-    before = F.coalesce(
-        F.sum(F.col("_toggle").cast("int")).over(by_email.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    ev = scan_within(
+        ev, "email", "seq",
+        sums={"_toggles_before": F.col("_toggle").cast("int")},
+        lasts={"_last_toggle": F.when(F.col("_toggle"), F.col("seq"))},
+        chunked=chunked,
     )
+    before = F.col("_toggles_before")
     ev = ev.withColumn("_held_before", F.when(F.col("n0") >= 2, True).otherwise(((F.col("n0") + before) % 2) == 1))
-    last_toggle = F.last(F.when(F.col("_toggle"), F.col("seq")), ignorenulls=True).over(
-        by_email.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ev = ev.withColumn("_last_toggle", last_toggle)
     is_reg = F.col("kind") == "REGISTER"
     code = F.when(
         is_reg, F.when(F.col("_held_before"), F.lit(ERR_EMAIL_TAKEN)).otherwise(F.col("_other"))
@@ -75,10 +82,14 @@ def email_timeline(t: Tables, requests: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("error_code").isNull())
 
 
-def apply_account_requests(t: Tables, as_of: str = AS_OF) -> Change:
-    """Apply the whole queue as if one request ran at a time in seq order."""
+def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_000_000) -> Change:
+    """Apply the whole queue as if one request ran at a time in seq order.
+
+    An address with more than `window_rows` requests is resolved in range chunks (see
+    `email_timeline`).
+    """
     reqs = t.account_requests
-    timeline = email_timeline(t, reqs)
+    timeline = email_timeline(t, reqs, window_rows=window_rows)
     no_email = registration_checks(reqs.where((F.col("kind") == "REGISTER") & F.col("email").isNull()), t).select(
         "seq", "kind", "email", F.col("_other").alias("error_code"),
         F.lit(None).cast("bigint").alias("erases_seq"), F.lit(None).cast("bigint").alias("erases_user"),

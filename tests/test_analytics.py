@@ -150,3 +150,19 @@ def test_ranks_within_equals_row_number(spark, small):
     for window_rows in (0, 10**9):
         got = {(r.play_id, r.rank) for r in ranks_within(df, ["device"], order, window_rows=window_rows).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_scan_within_chunked_equals_window(spark, request, scale):
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators.numbering import scan_within
+
+    t = Tables.load(spark, request.getfixturevalue(scale))
+    df = t.plays.select("device", "play_id", "episode_id", "progress_pct").dropDuplicates(["play_id"])
+    sums = {"done_before": (F.col("progress_pct") >= 90).cast("int")}
+    lasts = {"episode_before": F.col("episode_id")}
+    cols = ["play_id", "done_before", "episode_before"]
+    by_window = scan_within(df, "device", "play_id", sums, lasts, chunked=False).select(*cols)
+    by_chunks = scan_within(df, "device", "play_id", sums, lasts, chunked=True, partitions=7).select(*cols)
+    assert sorted(map(tuple, by_chunks.collect())) == sorted(map(tuple, by_window.collect()))

@@ -113,3 +113,40 @@ def test_interleaved_requests(spark, small):
     assert got == want
     assert got[2] == (True, None, top + 1) and got[3][1] == -20001 and got[4] == (True, None, top + 1)
     assert got[5] == (True, None, top + 2) and got[6][1] == 100 and got[7][1] == -12899 and got[8][0]
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_email_timeline_in_chunks_equals_windows(spark, request, scale):
+    t = Tables.load(spark, request.getfixturevalue(scale))
+    cols = ["seq", "accepted", "error_code", "erases_seq", "erases_user"]
+    whole = queue.email_timeline(t, t.account_requests, chunked=False).select(*cols)
+    chunks = queue.email_timeline(t, t.account_requests, chunked=True).select(*cols)
+    assert sorted(map(tuple, chunks.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_hot_address_resolved_in_chunks(spark, small):
+    import datetime as dt
+
+    from cinelytics.schema import schema_of
+
+    base = Tables.load(spark, small)
+    holder = base.users.orderBy("user_id").first()
+    when = dt.datetime(2026, 6, 29)
+    born = dt.date(1985, 5, 5)
+    # Made-up queue for this test: one address receives hundreds of registrations and erasures
+    # (with invalid and repeated requests mixed in), so it spans several range chunks.
+    rows = []
+    for seq in range(1, 301):
+        if seq % 7 == 0:
+            rows.append((seq, "REGISTER", when, None, holder.email, "y" * 70, None, born, "Pasto", 1, None))
+        elif seq % 3 == 0:
+            rows.append((seq, "ERASE", when, None, holder.email, None, None, None, None, None, None))
+        else:
+            rows.append((seq, "REGISTER", when, None, holder.email, f"Hot {seq}", None, born, "Pasto", 1 + seq % 3, None))
+    rows.append((301, "REGISTER", when, None, "quiet@example.org", "Quiet", None, born, "Pasto", 2, None))
+    rows.append((302, "ERASE", when, None, "quiet@example.org", None, None, None, None, None, None))
+    t = base.with_tables(account_requests=spark.createDataFrame(rows, schema_of("account_requests")))
+    want, _ = replay(t)
+    change = queue.apply_account_requests(t, window_rows=10)
+    got = {r.seq: (r.accepted, r.error_code, r.user_id) for r in change.outcomes.collect()}
+    assert got == want
