@@ -27,7 +27,7 @@ def _store_tables(t: Tables, changed: dict[str, DataFrame], folder: str) -> Tabl
             frames[name] = t.spark.read.schema(t.table(name).schema).parquet(f"{folder}/{name}")
         else:
             frames[name] = t.table(name)
-    return Tables(t.spark, None, frames)
+    return Tables(t.spark, None, frames, unique_rows=t.unique_rows)
 
 
 def _reread(t: Tables, written: dict[str, DataFrame], folder: str) -> Tables:
@@ -36,7 +36,7 @@ def _reread(t: Tables, written: dict[str, DataFrame], folder: str) -> Tables:
         n: t.spark.read.schema(t.table(n).schema).parquet(f"{folder}/{n}") if n in written else t.table(n)
         for n in TABLE_NAMES
     }
-    return Tables(t.spark, None, frames)
+    return Tables(t.spark, None, frames, unique_rows=t.unique_rows)
 
 
 def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
@@ -46,7 +46,9 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
 
     loaded = store.load_raw_tables(spark, root, f"{base}/loaded")
     log += [("load", f"{r.table_name}.repeats_dropped", r.repeats_dropped) for r in loaded.collect()]
-    t = Tables.load_stored(spark, f"{base}/loaded")
+    # The load drops repeated rows, and every later step adds rows with new ids or removes
+    # rows, so the bundle keeps no copies and reports need not deduplicate again.
+    t = Tables.load_stored(spark, f"{base}/loaded", unique_rows=True)
 
     violations = quality.violations(t)
     violations.write.mode("errorifexists").parquet(f"{base}/audit/violations")

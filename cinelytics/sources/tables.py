@@ -39,16 +39,19 @@ class Tables:
     """The twelve tables of one data set, read lazily from Parquet.
 
     `tables.plays` is the table as stored; `tables.once("plays")` has each delivered row once.
+    A bundle of tables known to hold no repeated rows (`unique_rows=True`) returns them as
+    stored from `once`, so no report shuffles a large fact only to drop copies.
     A bundle can also be built from DataFrames, e.g. the outputs of a change job.
     """
 
     def __init__(
         self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None,
-        suffix: str = ".parquet",
+        suffix: str = ".parquet", unique_rows: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.suffix = suffix
+        self.unique_rows = unique_rows
         self._frames = dict(frames or {})
 
     @classmethod
@@ -57,9 +60,13 @@ class Tables:
         return cls(spark, root)
 
     @classmethod
-    def load_stored(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables written by the jobs: one folder per table, `<folder>/<name>`."""
-        return cls(spark, folder, suffix="")
+    def load_stored(cls, spark: SparkSession, folder: str, unique_rows: bool = False) -> "Tables":
+        """Tables written by the jobs: one folder per table, `<folder>/<name>`.
+
+        `unique_rows=True` promises that no table holds a delivered row twice (as the loader
+        writes them), so reports skip the deduplicating shuffle of the large facts.
+        """
+        return cls(spark, folder, suffix="", unique_rows=unique_rows)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -69,13 +76,15 @@ class Tables:
         return self._frames[name]
 
     def once(self, name: str) -> DataFrame:
-        return once(self.table(name), name)
+        """The table with each delivered row once; as stored when the bundle promises unique rows."""
+        return self.table(name) if self.unique_rows else once(self.table(name), name)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
-        """A bundle where the given tables replace these."""
+        """A bundle where the given tables replace these; it keeps this bundle's unique-rows
+        promise, which the given tables must then keep too."""
         merged = {n: self.table(n) for n in TABLE_NAMES if n in self._frames or self.root is not None}
         merged.update(frames)
-        return Tables(self.spark, None, merged)
+        return Tables(self.spark, None, merged, unique_rows=self.unique_rows)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:

@@ -96,3 +96,20 @@ def test_scan_table_pushes_predicate_and_prunes(spark, small):
         "device IN ('tv', 'phone') AND progress_pct >= 50 AND progress_pct <= 100"
     ).count()
     assert df.count() == want
+
+
+def test_loaded_bundle_skips_deduplication_with_same_reports(spark, odd):
+    import uuid
+
+    from cinelytics.session import store_root
+
+    folder = f"{store_root(spark)}/test-load-{uuid.uuid4().hex}"
+    store.load_raw_tables(spark, odd, folder).collect()
+    loaded = Tables.load_stored(spark, folder, unique_rows=True)
+    raw = Tables.load(spark, odd)
+    plan = loaded.once("plays")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    for report in (catalog.content_popularity, revenue.monthly_revenue):
+        got = sorted(map(tuple, report(loaded).drop("computed_at").collect()), key=repr)
+        want = sorted(map(tuple, report(raw).drop("computed_at").collect()), key=repr)
+        assert got == want
