@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelytics.operators import gates
 from cinelytics.schema import COMPLETE_PCT, ERR_NO_DATA, ERR_PROFILE_QUOTA, schema_of
+from cinelytics.session import checkpoint_dir
 from cinelytics.sources.tables import Tables
 
 # The profile quota runs per account in Python workers; shipping this module's code with the
@@ -78,9 +79,17 @@ def stream_gated_ratings(
     spark: SparkSession, source: str, plays: DataFrame, content: DataFrame, sink: str, checkpoint: str,
     delay: str = "1 day", available_now: bool = True,
 ) -> StreamingQuery:
-    """Gate arriving ratings against the stored plays (best progress per pair, computed once)."""
+    """Gate arriving ratings against the stored plays.
+
+    The best progress per (profile, title) is aggregated from the plays once, when the query
+    starts, and checkpointed; a lazy aggregate on the static side of the join would re-read
+    and re-aggregate every play in each micro-batch. Plays stored after the start count once
+    the query is restarted.
+    """
+    checkpoint_dir(spark)
+    best = gates.best_progress(plays).checkpoint()
     ratings = once_per_key(read_stream(spark, source, "ratings"), "rating_id", "rated_at", delay).drop("_event")
-    judged = gates.gate_ratings(ratings, plays, content, best=gates.best_progress(plays))
+    judged = gates.gate_ratings(ratings, plays, content, best=best)
     writer = judged.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
     return _start(writer, checkpoint, available_now)
 
