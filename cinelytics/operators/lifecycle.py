@@ -293,9 +293,12 @@ def renew_subscriptions(t: Tables, as_of: str = AS_OF) -> Change:
     plans = t.plans.select("plan_id")
     active = t.users.where(F.col("status") == "ACTIVE").join(plans, "plan_id", "left_semi").select("user_id")
     charged = active.join(next_charge(t, as_of), "user_id")
+    # Users, payments, outcomes and totals all read the decision; checkpointing it once keeps
+    # the tenure and referral computation from running four times.
+    checkpoint_dir(t.spark)
     decided = charged.withColumn(
         "error_code", F.when(F.col("amount") <= 0, F.lit(ERR_BAD_AMOUNT)).cast("int")
-    ).withColumn("accepted", F.col("error_code").isNull())
+    ).withColumn("accepted", F.col("error_code").isNull()).checkpoint()
     ok = decided.where("accepted").withColumn("seq", F.col("user_id"))
     numbered = _with_new_ids(ok, t.payments, "payment_id", "new_payment_id")
     now = as_ts(as_of)
