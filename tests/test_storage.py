@@ -1,5 +1,6 @@
 """Stored tables: typed loads, the year-partitioned play store, layouts and summaries."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -113,3 +114,36 @@ def test_loaded_bundle_skips_deduplication_with_same_reports(spark, odd):
         got = sorted(map(tuple, report(loaded).drop("computed_at").collect()), key=repr)
         want = sorted(map(tuple, report(raw).drop("computed_at").collect()), key=repr)
         assert got == want
+
+
+def test_reload_tables_round_trip(spark, odd):
+    import uuid
+
+    from cinelytics.session import store_root
+
+    raw = Tables.load(spark, odd)
+    folder = f"{store_root(spark)}/test-reload-{uuid.uuid4().hex}"
+    frames = {"plans": raw.plans, "payments": raw.payments}
+    stored = store.reload_tables(frames, folder)
+    for name, df in frames.items():
+        assert sorted(map(tuple, stored.table(name).collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    again = store.reload_tables({"plans": raw.plans.limit(1)}, f"{folder}-v2")
+    assert again.plans.count() == 1 and stored.plans.count() == raw.plans.count()
+
+
+def test_write_range_partitioned_routes_by_bound(spark, odd):
+    import uuid
+
+    from cinelytics.session import store_root
+
+    payments = Tables.load(spark, odd).payments
+    buckets = (("h1", "2026-04-01 00:00:00"), ("h2", "2026-07-01 00:00:00"), ("rest", None))
+    path = f"{store_root(spark)}/test-ranges-{uuid.uuid4().hex}"
+    store.write_range_partitioned(payments, "paid_at", buckets, path, name="half")
+    got = {r.half: r.n for r in spark.read.parquet(path).groupBy("half").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = payments.select("paid_at").collect()
+    want = {}
+    for (paid_at,) in rows:
+        label = "h1" if paid_at < dt.datetime(2026, 4, 1) else "h2" if paid_at < dt.datetime(2026, 7, 1) else "rest"
+        want[label] = want.get(label, 0) + 1
+    assert got == want
