@@ -5,7 +5,7 @@ and b is entry (a, b) of A^T A. Titles are numbered densely and cut into blocks
 `block` titles; profiles are hashed into enough groups that each holds a bounded number of
 pairs. One task per (profile group, title block i, title block j >= i) multiplies two dense
 0/1 matrices with numpy, so a profile that watched very many titles adds one row per
-block instead of a pair per two titles. Partial products are summed across profile groups
+block its group touches instead of a pair per two titles. Partial products are summed across profile groups
 by an ordinary aggregation, and each title keeps its `k` best neighbours.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators.numbering import positions
 from cinelytics.schema import RATING_GATE_PCT
+from cinelytics.session import checkpoint_dir
 from cinelytics.sources.tables import Tables
 
 PARTIAL = "bi int, bj int, a int, b int, shared bigint"
@@ -58,10 +59,9 @@ def _block_product(rows: pd.DataFrame) -> pd.DataFrame:
 def co_viewed_titles(t: Tables, k: int = 10, min_shared: int = 2, block: int = 512, pairs_per_group: int = 200_000) -> DataFrame:
     """For each title, its `k` neighbours with the most profiles in common (at least `min_shared`),
     ties by smaller neighbour id, ranked 1..k."""
+    checkpoint_dir(t.spark)
     watched = watched_pairs(t).checkpoint()
     titles = positions(watched.select("content_id").distinct(), [F.col("content_id").asc()], name="idx", start=0)
-    n_titles = titles.count()
-    blocks = max(1, -(-n_titles // block))
     groups = max(1, -(-watched.count() // pairs_per_group))
     cells = watched.join(titles, "content_id").select(
         F.col("profile_id").alias("p"),
@@ -69,12 +69,15 @@ def co_viewed_titles(t: Tables, k: int = 10, min_shared: int = 2, block: int = 5
         (F.col("idx") % block).cast("int").alias("col"),
         F.pmod(F.xxhash64("profile_id"), F.lit(groups)).cast("int").alias("g"),
     )
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    as_left = cells.select("p", "col", "g", F.col("blk").alias("bi"), F.explode(others).alias("bj"), F.lit(0).alias("side")).where(
-        F.col("bj") >= F.col("bi")
+    # A cell only meets the title blocks its own profile group touches, so it is copied to
+    # those blocks alone rather than to every block of the catalog.
+    touched = cells.select("g", F.col("blk").alias("other")).distinct()
+    paired = cells.join(touched, "g")
+    as_left = paired.where(F.col("other") >= F.col("blk")).select(
+        "p", "col", "g", F.col("blk").alias("bi"), F.col("other").alias("bj"), F.lit(0).alias("side")
     )
-    as_right = cells.select("p", "col", "g", F.col("blk").alias("bj"), F.explode(others).alias("bi"), F.lit(1).alias("side")).where(
-        F.col("bi") <= F.col("bj")
+    as_right = paired.where(F.col("other") <= F.col("blk")).select(
+        "p", "col", "g", F.col("other").alias("bi"), F.col("blk").alias("bj"), F.lit(1).alias("side")
     )
     parts = as_left.unionByName(as_right).groupBy("g", "bi", "bj").applyInPandas(_block_product, PARTIAL)
     totals = parts.groupBy("bi", "bj", "a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
