@@ -173,9 +173,13 @@ CLUSTER_KEYS = {
 
 
 def write_clustered(df: DataFrame, keys: list[str], path: str, files: int | None = None) -> None:
-    """Write `df` range-partitioned and sorted by `keys` into the new folder `path`."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    """Write `df` range-partitioned and sorted by `keys` into the new folder `path`.
+
+    Without `files`, adaptive execution sizes the range partitions from the data, so each
+    output file holds a contiguous key range of about the advisory partition size at any scale.
+    """
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
 def refresh_summary(summary: DataFrame, path: str) -> DataFrame:
