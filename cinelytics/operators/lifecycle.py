@@ -75,10 +75,18 @@ def next_ids(existing: DataFrame, key: str) -> Column:
     return existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
+def with_new_ids(accepted: DataFrame, targets: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Number accepted rows in `seq` order once, and for each (existing table, key, new column)
+    add the table's largest `key` to that number."""
+    numbered = positions(accepted, [F.col("seq").asc()], name="_pos")
+    for existing, key, new_key in targets:
+        numbered = numbered.withColumn(new_key, next_ids(existing, key) + F.col("_pos"))
+    return numbered.drop("_pos")
+
+
 def _with_new_ids(accepted: DataFrame, existing: DataFrame, key: str, new_key: str) -> DataFrame:
     """Number accepted rows in `seq` order after the table's largest `key`."""
-    numbered = positions(accepted, [F.col("seq").asc()], name="_pos")
-    return numbered.withColumn(new_key, next_ids(existing, key) + F.col("_pos")).drop("_pos")
+    return with_new_ids(accepted, [(existing, key, new_key)])
 
 
 # Reactivation ---------------------------------------------------------------------------------
@@ -173,9 +181,13 @@ def register_users(t: Tables, as_of: str = AS_OF, requests: DataFrame | None = N
     """Apply REGISTER requests: an ACTIVE user, an adult profile of the same name and a first payment."""
     reqs = requests if requests is not None else t.account_requests.where(F.col("kind") == "REGISTER")
     decided = register_outcomes(t, reqs)
-    accepted = _with_new_ids(decided.where("accepted"), t.users, "user_id", "new_user_id")
-    accepted = _with_new_ids(accepted, t.profiles, "profile_id", "new_profile_id")
-    accepted = _with_new_ids(accepted, t.payments, "payment_id", "new_payment_id").cache()
+    # One numbering gives all three ids; the numbered rows feed four outputs, so they are
+    # checkpointed once instead of rescanning the tables for their largest ids each time.
+    accepted = with_new_ids(
+        decided.where("accepted"),
+        [(t.users, "user_id", "new_user_id"), (t.profiles, "profile_id", "new_profile_id"),
+         (t.payments, "payment_id", "new_payment_id")],
+    ).checkpoint()
     now = as_ts(as_of)
     new_users = accepted.select(
         F.col("new_user_id").alias("user_id"), "user_name", "email", "phone", "birth_date", "city",

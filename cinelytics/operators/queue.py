@@ -22,6 +22,7 @@ from cinelytics.operators.lifecycle import (
     AS_OF,
     Change,
     _with_new_ids,
+    with_new_ids,
     apply_reactivations,
     columns_of,
     erase_users,
@@ -105,8 +106,9 @@ def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_0
     regs = reqs.where(F.col("kind") == "REGISTER").join(
         decided.where((F.col("kind") == "REGISTER") & F.col("accepted")).select("seq"), "seq", "left_semi"
     )
-    regs = _with_new_ids(regs, t.users, "user_id", "new_user_id").drop("user_id")
-    regs = _with_new_ids(regs, t.profiles, "profile_id", "new_profile_id")
+    regs = with_new_ids(
+        regs.drop("user_id"), [(t.users, "user_id", "new_user_id"), (t.profiles, "profile_id", "new_profile_id")]
+    )
     regs = regs.cache()
 
     # Lifetimes: existing accounts are born before the queue, new ones at their registration.
