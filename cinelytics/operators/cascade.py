@@ -69,7 +69,7 @@ def _flag(t: Tables, table: str, accepted: DataFrame) -> dict[str, DataFrame]:
     return flagged
 
 
-def _blocked(t: Tables, flagged: dict[str, DataFrame]) -> DataFrame:
+def _blocked(t: Tables, flagged: dict[str, DataFrame]) -> DataFrame | None:
     """Roots that a surviving row points at, directly or through a descendant, by a key that does not cascade."""
     found = []
     for child, col, parent, pcol in FOREIGN_KEYS:
