@@ -22,12 +22,22 @@ from cinelytics.sources.tables import Tables
 
 
 def register_views(t: Tables) -> None:
-    """Each raw table, and the play facts, public users and next charges, as temporary views."""
+    """Each raw table, and the play facts, public users and next charges, as temporary views.
+
+    These views are lazy: registering them runs nothing until a query reads them.
+    """
     for name in TABLE_NAMES:
         t.table(name).createOrReplaceTempView(name)
     viewing.play_facts(t).createOrReplaceTempView("play_facts")
     accounts.public_users(t).createOrReplaceTempView("public_users")
     accounts.next_charge(t).createOrReplaceTempView("next_charges")
+
+
+def register_recommendations(t: Tables) -> None:
+    """The recommendation per profile as the view `recommendations`.
+
+    Building it aggregates and checkpoints the plays, so it is registered only where it is used.
+    """
     recommend.recommend_content(t).createOrReplaceTempView("recommendations")
 
 
@@ -40,6 +50,7 @@ def run_sql(spark: SparkSession, t: Tables, text: str, **params) -> DataFrame:
 def register_functions(spark: SparkSession, t: Tables) -> None:
     """Register charge_for, recommendation_for and consumption as temporary SQL functions."""
     register_views(t)
+    register_recommendations(t)
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION charge_for(uid BIGINT) RETURNS DECIMAL(10,0) "
         "RETURN SELECT max(amount) FROM next_charges WHERE user_id = uid"
