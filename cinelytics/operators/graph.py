@@ -27,12 +27,16 @@ def referral_edges(users: DataFrame) -> DataFrame:
     return one.unionByName(one.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def components(users: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(user_id, network_id): the smallest user id of each account's connected component."""
+def components(users: DataFrame) -> DataFrame:
+    """(user_id, network_id): the smallest user id of each account's connected component.
+
+    Rounds repeat until no label changes; each round lowers at least one label, so the loop
+    ends, and with the pointer jump a chain of length L settles in about log2(L) rounds.
+    """
     checkpoint_dir(users.sparkSession)
     edges = referral_edges(users).checkpoint()
     labels = users.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = edges.join(labels.withColumnRenamed("user_id", "b"), "b").groupBy("a").agg(F.min("label").alias("nbr"))
         step = labels.join(nbr.withColumnRenamed("a", "user_id"), "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("nbr", "label")).alias("label")

@@ -166,3 +166,13 @@ def test_scan_within_chunked_equals_window(spark, request, scale):
     by_window = scan_within(df, "device", "play_id", sums, lasts, chunked=False).select(*cols)
     by_chunks = scan_within(df, "device", "play_id", sums, lasts, chunked=True, partitions=7).select(*cols)
     assert sorted(map(tuple, by_chunks.collect())) == sorted(map(tuple, by_window.collect()))
+
+
+def test_long_referral_chain_settles(spark):
+    # Made-up accounts for this test: a chain of 200 referrals, a self-referral and a 2-cycle.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 201)] + [(500, 500), (600, 601), (601, 600)]
+    users = spark.createDataFrame(rows, "user_id bigint, referrer_id bigint")
+    got = {r.user_id: (r.network_id, r.network_size, r.depth) for r in graph.referral_networks(users).collect()}
+    assert all(got[i] == (1, 200, i - 1) for i in range(1, 201))
+    assert got[500] == (500, 1, None)
+    assert got[600][:2] == (600, 2) and got[600][2] is None and got[601] == (600, 2, None)
