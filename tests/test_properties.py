@@ -29,3 +29,19 @@ def test_revenue_rollup_subtotals_add_up(spark, request, scale):
     assert total.payments == sum(r.payments for r in details)
     assert total.successful == sum(r.successful for r in details)
     assert total.revenue == sum(r.revenue for r in details)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_gates_judge_every_arriving_row_once(spark, request, scale):
+    from cinelytics.operators import gates
+
+    t = Tables.load(spark, request.getfixturevalue(scale))
+    cases = [
+        (t.once("plays"), gates.gate_plays(t.once("plays"), t.profiles, t.users)),
+        (t.profiles, gates.gate_profiles(t.profiles, t.users, t.plans)),
+        (t.once("ratings"), gates.gate_ratings(t.once("ratings"), t.plays, t.content)),
+    ]
+    for batch, judged in cases:
+        rows = judged.select("accepted", "error_code").collect()
+        assert len(rows) == batch.count()
+        assert all((r.error_code is None) == r.accepted for r in rows)
