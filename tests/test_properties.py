@@ -45,3 +45,20 @@ def test_gates_judge_every_arriving_row_once(spark, request, scale):
         rows = judged.select("accepted", "error_code").collect()
         assert len(rows) == batch.count()
         assert all((r.error_code is None) == r.accepted for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_plays_cube_margins_add_up(spark, request, scale):
+    from cinelytics.operators import viewing
+
+    rows = viewing.plays_cube(Tables.load(spark, request.getfixturevalue(scale))).collect()
+    details = [r for r in rows if (r.g_category, r.g_device) == (0, 0)]
+    for flags, key in (((0, 1), "category_name"), ((1, 0), "device")):
+        margins = {getattr(r, key): r for r in rows if (r.g_category, r.g_device) == flags}
+        sums = defaultdict(lambda: [0, 0])
+        for r in details:
+            sums[getattr(r, key)][0] += r.plays
+            sums[getattr(r, key)][1] += r.full_plays
+        assert {k: (m.plays, m.full_plays) for k, m in margins.items()} == {k: tuple(v) for k, v in sums.items()}
+    (total,) = [r for r in rows if (r.g_category, r.g_device) == (1, 1)]
+    assert (total.plays, total.full_plays) == (sum(r.plays for r in details), sum(r.full_plays for r in details))
