@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, license_scan, packing, token_files
+from cinelytics.llm import decontaminate, language_id, license_scan, packing, token_files
 from cinelytics.session import new_run_dir
 
 
@@ -47,3 +47,16 @@ def license_report(spark: SparkSession, root: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("notices")).alias("labels"),
         license_scan.confidence(F.col("notices")).alias("score"),
     )
+
+
+def training_split() -> Column:
+    """Whether a document may be learned from: the checksum of its id leaves four of five for that, the rest to measure."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    model = language_id.learn(docs.where(training_split()))
+    texts = docs.select("doc_id", (~F.coalesce(training_split(), F.lit(True))).alias("held_out"), "text")
+    return language_id.identify(texts, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))

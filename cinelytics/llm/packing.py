@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinelytics.llm.tokens import encoder
 from cinelytics.llm.words import slices
@@ -88,8 +89,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                 [*own, pa.array(starts[slot] + place - begins[slot]), pa.array(offsets[slot])], names
             )
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return placed.mapInArrow(assign, schema)
+    added = StructType.fromDDL("sequence_id bigint, offset bigint")
+    return placed.mapInArrow(assign, StructType([*pieces.schema.fields, *added.fields]))
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
