@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, language_id, license_scan, packing, token_files
+from cinelytics.llm import decontaminate, language_id, license_scan, packing, token_files, vector_search
 from cinelytics.session import new_run_dir
 
 
@@ -60,3 +60,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.learn(docs.where(training_split()))
     texts = docs.select("doc_id", (~F.coalesce(training_split(), F.lit(True))).alias("held_out"), "text")
     return language_id.identify(texts, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), nearest=20)
