@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, language_id, license_scan, packing, token_files, vector_search
+from cinelytics.llm import decontaminate, language_id, license_scan, packing, substring_dedup, token_files, vector_search
 from cinelytics.session import new_run_dir
 
 
@@ -66,3 +66,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     vectors = _table(spark, root, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), nearest=20)
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without runs of 35 words that stand anywhere else, with a digest of it."""
+    kept = substring_dedup.remove_repeats(_table(spark, root, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
