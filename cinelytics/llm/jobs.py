@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, language_id, license_scan, packing, substring_dedup, token_files, vector_search
+from cinelytics.llm import decontaminate, language_id, license_scan, near_dedup, packing, substring_dedup, token_files, vector_search
 from cinelytics.session import new_run_dir
 
 
@@ -72,3 +72,8 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without runs of 35 words that stand anywhere else, with a digest of it."""
     kept = substring_dedup.remove_repeats(_table(spark, root, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, named by its smallest doc_id."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents")).select("doc_id", "class_id")
