@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, language_id, license_scan, near_dedup, packing, substring_dedup, token_files, vector_search
+from cinelytics.llm import decontaminate, language_id, license_scan, line_dedup, near_dedup, packing, substring_dedup, token_files, vector_search
 from cinelytics.session import new_run_dir
 
 
@@ -77,3 +77,8 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, named by its smallest doc_id."""
     return near_dedup.near_duplicates(_table(spark, root, "documents")).select("doc_id", "class_id")
+
+
+def text_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without passages of several lines that an earlier document has."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
