@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.stored import stored
 from cinelytics.llm.words import FOLDED, Words, signed, slices, smallest_within, split_words, window_hashes
-from cinelytics.session import new_run_dir
 
 GRAM = 8  # words in a fingerprint's run, for windows that are longer than that
 TABLE_BITS = 24  # the bit table has 2**24 bits whatever the benchmark's size; a fuller one only lets more windows pass
@@ -83,8 +83,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataF
     positions `at` and `size` of the shared windows, in order) and items (distinct ids as text,
     sorted). A null text has no words. Repeated rows get a row each; other columns are ignored.
     """
-    spark = docs.sparkSession
-    windows = spark.read.parquet(_stored(benchmark_windows(items, window).distinct(), "benchmark_windows"))
+    windows = stored(benchmark_windows(items, window).distinct(), "benchmark_windows")
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]  # at most `window` values
     table = _bit_table(windows)
 
@@ -113,7 +112,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataF
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     shape = "doc_id bigint, text_hash bigint, n_words bigint, windows array<struct<at: bigint, size: bigint, hash: bigint>>"
     scanned = texts.mapInArrow(scan, shape).withColumn("_row", F.monotonically_increasing_id())
-    scanned = spark.read.parquet(_stored(scanned, "scanned_documents"))
+    scanned = stored(scanned, "scanned_documents")
     shared = scanned.select("_row", F.inline("windows")).join(windows.select("size", "hash", "item_id"), ["size", "hash"])
     found = shared.groupBy("_row").agg(
         F.array_sort(F.collect_set(F.struct("at", "size"))).alias("spans"),
@@ -143,9 +142,3 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, one_i
     """The rows of `docs`, unchanged, that share less than one in `one_in` of their words with `items`."""
     bad = benchmark_hits(docs, items, window).where(is_contaminated(one_in)).select(F.col("text_hash").alias("_bad")).distinct()
     return docs.join(bad, F.xxhash64(docs["text"]) == bad["_bad"], "left_anti")
-
-
-def _stored(df: DataFrame, name: str) -> str:
-    folder = new_run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return folder

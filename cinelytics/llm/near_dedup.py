@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.darts import signatures
+from cinelytics.llm.stored import stored
 from cinelytics.llm.words import FOLDED, mix, signed, slices, split_words, window_hashes
 from cinelytics.operators.graph import components
-from cinelytics.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # a pair with similarity 0.8 misses all bands once in 300,000 times
@@ -101,13 +101,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _links(texts: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between different texts, enough to connect every group of near-duplicates."""
-    spark = texts.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        folder = new_run_dir(spark, name)
-        df.write.parquet(folder)
-        return spark.read.parquet(folder)
-
     members = stored(_buckets(texts), "near_buckets")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(sizes, "bucket")

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelytics.llm.stored import stored
 from cinelytics.llm.tokens import encoder
 from cinelytics.llm.words import slices
 from cinelytics.operators.numbering import positions
-from cinelytics.session import new_run_dir
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -120,7 +120,4 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, token
     Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset. The pieces'
     lengths and checksums are stored once, so that texts are encoded once.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "token_pieces")
-    token_pieces(docs, capacity, end_id, tokenizer_file).write.parquet(folder)
-    return pack_pieces(spark.read.parquet(folder), capacity)
+    return pack_pieces(stored(token_pieces(docs, capacity, end_id, tokenizer_file), "token_pieces"), capacity)
