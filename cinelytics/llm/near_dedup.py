@@ -2,9 +2,9 @@
 
 Documents are sets of five-word shingles. Signatures are cut into bands; documents that agree
 on a whole band share a bucket. A bucket is never compared pair by pair: its best connected
-document leads and is compared with all others, and as long as links turn up, the next leader
-is taken from those that no leader was similar to. Groups of copies thus cost one comparison
-per copy. Exact copies are one document throughout.
+document leads and is compared with all others, and as long as links turn up anywhere, the
+next leader is taken from those that are similar to no document yet. Groups of copies thus
+cost a few comparisons per copy. Exact copies are one document throughout.
 """
 
 from __future__ import annotations
@@ -116,10 +116,10 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             return links
-        linked = found.select("a", "b", F.lit(True).alias("linked"))
-        pair = (F.least("node", "leader") == F.col("a")) & (F.greatest("node", "leader") == F.col("b"))
-        alone = F.col("alone") & (F.col("node") != F.col("leader")) & F.col("linked").isNull()
-        members = stored(led.join(linked, pair, "left").select("bucket", "node", "degree", alone.alias("alone")), "near_members")
+        placed = found.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("placed", F.lit(True))
+        alone = F.col("alone") & (F.col("node") != F.coalesce("leader", F.lit(0))) & F.col("placed").isNull()
+        left = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket", "left").join(placed, "node", "left")
+        members = stored(left.select("bucket", "node", "degree", alone.alias("alone")), "near_members")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
