@@ -42,11 +42,12 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def once_per_key(stream: DataFrame, key: str, event: str, delay: str) -> DataFrame:
-    """Drop redelivered copies of a row (same `key`) arriving within `delay` of event time `event`."""
-    return stream.withColumn("_event", F.col(event).cast("timestamp")).withWatermark("_event", delay).dropDuplicatesWithinWatermark(
-        [key]
-    )
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered copies of a row (same `key`), however late they or the first delivery arrive.
+
+    The state holds one id per row for good; with the RocksDB state store it lives on disk.
+    """
+    return stream.dropDuplicates([key])
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -56,20 +57,20 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def stream_play_dedup(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 day", available_now: bool = True
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Store each arriving play once (append-only file sink)."""
-    plays = once_per_key(read_stream(spark, source, "plays"), "play_id", "ingested_at", delay).drop("_event")
+    plays = once_per_key(read_stream(spark, source, "plays", files_per_batch), "play_id")
     return _start(plays.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
 
 
 def stream_gated_plays(
     spark: SparkSession, source: str, profiles: DataFrame, users: DataFrame, sink: str, checkpoint: str,
-    delay: str = "1 day", available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Gate arriving plays against static profiles and users; accepted and rejected rows land in
     separate folders (`accepted=true` / `accepted=false`) of one exactly-once file sink."""
-    plays = once_per_key(read_stream(spark, source, "plays"), "play_id", "ingested_at", delay).drop("_event")
+    plays = once_per_key(read_stream(spark, source, "plays", files_per_batch), "play_id")
     judged = gates.gate_plays(plays, profiles, users)
     writer = judged.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
     return _start(writer, checkpoint, available_now)
@@ -77,7 +78,7 @@ def stream_gated_plays(
 
 def stream_gated_ratings(
     spark: SparkSession, source: str, plays: DataFrame, content: DataFrame, sink: str, checkpoint: str,
-    delay: str = "1 day", available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Gate arriving ratings against the stored plays.
 
@@ -88,7 +89,7 @@ def stream_gated_ratings(
     """
     checkpoint_dir(spark)
     best = gates.best_progress(plays).checkpoint()
-    ratings = once_per_key(read_stream(spark, source, "ratings"), "rating_id", "rated_at", delay).drop("_event")
+    ratings = once_per_key(read_stream(spark, source, "ratings", files_per_batch), "rating_id")
     judged = gates.gate_ratings(ratings, plays, content, best=best)
     writer = judged.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
     return _start(writer, checkpoint, available_now)
@@ -247,7 +248,7 @@ TITLE_OUT = "content_id bigint, plays bigint, complete_plays bigint, last_starte
 
 
 def stream_title_play_counts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, delay: str = "1 day", available_now: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Keep a table of plays, complete plays and latest start per title, upserted each micro-batch.
 
@@ -255,7 +256,7 @@ def stream_title_play_counts(
     titles into the previous version of the table and writes version N; a replayed batch
     rebuilds version N from version N - 1, so nothing is counted twice.
     """
-    plays = once_per_key(read_stream(spark, source, "plays"), "play_id", "ingested_at", delay)
+    plays = once_per_key(read_stream(spark, source, "plays", files_per_batch), "play_id")
     counts = plays.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_if(F.col("progress_pct") >= COMPLETE_PCT).alias("complete_plays"),
