@@ -76,12 +76,12 @@ def update_through_view(t: Tables, changes: DataFrame, as_of: str = AS_OF) -> tu
         "change_id", "view", "user_id", "column", reason.isNull().alias("accepted"), reason.alias("reason")
     )
     accepted = changes.join(outcomes.where("accepted").select("change_id"), "change_id", "left_semi")
-    latest = accepted.groupBy("user_id", "column").agg(F.max_by("value", "change_id").alias("value"))
+    latest = accepted.groupBy("user_id", "column").agg(F.max_by(F.struct("value"), "change_id").alias("value"))
     editable = sorted({c for cols, _ in specs.values() for c in cols})
     wide = latest.groupBy("user_id").pivot("column", editable).agg(F.first("value"))
     renamed = wide.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in editable])
     users = t.users.join(renamed, "user_id", "left").select(
-        *[F.coalesce(F.col(f"_new_{c}").cast(types[c]), F.col(c)).alias(c) if c in editable else F.col(c)
-          for c in columns_of("users")]
+        *[F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value").cast(types[c])).otherwise(F.col(c)).alias(c)
+          if c in editable else F.col(c) for c in columns_of("users")]
     )
     return outcomes, users
