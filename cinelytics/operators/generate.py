@@ -85,51 +85,39 @@ ORDER BY rating_id LIMIT 1000
 """
 
 
-def progress_rule(i: F.Column) -> F.Column:
-    """Progress by i mod 5: 100, 80 + 3i mod 20, 50 + 3i mod 30, 20 + 3i mod 30, 1 + 3i mod 19."""
-    r, k = i % 5, i * 3
-    return (
-        F.when(r == 0, F.lit(100))
-        .when(r == 1, 80 + k % 20)
-        .when(r == 2, 50 + k % 30)
-        .when(r == 3, 20 + k % 30)
-        .otherwise(1 + k % 19)
-    ).cast("decimal(5,2)")
-
-
 def generate_plays(t: Tables, per_profile: int = 5, start: str = "2024-01-01 00:00:00", days: int = 1096) -> DataFrame:
-    """`per_profile` plays per profile over `days` days from `start`, by modular rules.
+    """`per_profile` plays for every profile, spread over `days` days from `start`, the same in every run.
 
-    Play i (1-based) goes to profile (i - 1) mod P + 1 and title (7i + 3) mod C + 1 in id
-    order, on device i mod 4, with `progress_rule(i)`. It starts on day i mod `days` at
-    (37 i mod 1440) minutes past midnight and ends after duration x progress / 100 minutes,
-    rounded. Serial titles (series, podcasts) get an episode id.
+    A profile's plays are equally far apart, in the evening, and begin on a day of its own. It
+    has a usual device and takes the next one for every third play. Each play continues through
+    the catalog from a title of its own; two of three are watched to the end, the others to
+    anywhere below it. Serial titles (series, podcasts) get an episode id.
     """
     spark = t.spark
-    profiles = positions(t.profiles.select("profile_id"), [F.col("profile_id").asc()], name="p_pos")
+    profiles = positions(t.profiles.select("profile_id"), [F.col("profile_id").asc()], name="viewer", start=0)
     content = t.content.select("content_id", "duration_min", "category_id").join(
         t.categories.select("category_id", "category_name"), "category_id", "left"
     )
-    content = positions(content, [F.col("content_id").asc()], name="c_pos")
-    n_profiles = profiles.count()
-    n_titles = content.count()
-    i = F.col("id")
-    plays = spark.range(1, n_profiles * per_profile + 1).select(
-        i.alias("play_id"),
-        ((i - 1) % n_profiles + 1).alias("p_pos"),
-        ((i * 7 + 3) % n_titles + 1).alias("c_pos"),
-        F.element_at(F.array(*[F.lit(d) for d in GENERATED_DEVICES]), (i % 4 + 1).cast("int")).alias("device"),
-        progress_rule(i).alias("progress_pct"),
-        (as_ts(start) + F.make_dt_interval(days=(i % days).cast("int"), mins=(i * 37 % 1440).cast("int"))).alias(
-            "started_at"
-        ),
+    content = positions(content, [F.col("content_id").asc()], name="title", start=0)
+    titles = max(content.count(), 1)
+    gap = max(days // per_profile, 1)
+    viewer, turn = F.col("viewer"), F.col("turn")
+    day = (viewer % gap + turn * gap) % days
+    evening = 18 * 60 + (viewer + turn * 50) % 300
+    plays = profiles.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(per_profile - 1)))).select(
+        (viewer * per_profile + turn + 1).alias("play_id"),
+        "profile_id",
+        ((viewer + turn * (titles // per_profile + 1)) % titles).alias("title"),
+        F.get(F.array(*[F.lit(d) for d in GENERATED_DEVICES]), ((viewer + F.floor(turn / 3)) % len(GENERATED_DEVICES)).cast("int")).alias("device"),
+        F.when((viewer + turn) % 3 < 2, 100).otherwise((viewer + turn * 20) % 100).cast("decimal(5,2)").alias("progress_pct"),
+        (as_ts(start) + F.make_dt_interval(days=day.cast("int"), mins=evening.cast("int"))).alias("started_at"),
     )
-    df = plays.join(profiles, "p_pos").join(content, "c_pos")
+    df = plays.join(content, "title")
     watched = F.round(F.col("duration_min") * F.col("progress_pct") / 100, 0).cast("int")
     serial = F.col("category_name").isin(list(SERIAL_CATEGORIES))
     return df.select(
         "play_id", "profile_id", "content_id",
-        F.when(serial, F.col("content_id") * 100 + F.col("play_id") % 10 + 1).cast("bigint").alias("episode_id"),
+        F.when(serial, F.col("content_id") * 1000 + F.col("play_id") % 8).cast("bigint").alias("episode_id"),
         "started_at",
         (F.col("started_at") + F.make_dt_interval(mins=watched)).alias("ended_at"),
         "device", "progress_pct",

@@ -85,5 +85,9 @@ def test_generated_plays_follow_rules(spark, small):
     assert plays.select("play_id").distinct().count() == plays.count()
     assert plays.join(t.profiles, "profile_id", "left_anti").count() == 0
     assert plays.join(t.content, "content_id", "left_anti").count() == 0
-    assert plays.where(F.col("progress_pct") == 100).count() == plays.where(F.col("play_id") % 5 == 0).count()
+    finished, devices, years, bad = plays.selectExpr(
+        "avg(int(progress_pct = 100))", "count(distinct device)", "count(distinct year(started_at))",
+        "count_if(progress_pct not between 0 and 100)",
+    ).first()
+    assert 0.6 < finished < 0.75 and (devices, years, bad) == (4, 3, 0)
     assert plays.where(F.col("ended_at") < F.col("started_at")).count() == 0
