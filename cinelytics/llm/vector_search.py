@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cinelytics.session import new_run_dir
 
 DEGREE = 32
-BEAM = 64
+BEAM = 64  # candidates kept while the graph is built
+SEARCH_BEAM = 192  # and for a query; a few very long vectors make the others look alike, which needs a wide beam
 SLACK = 1.2  # how much closer a kept neighbour must be to make an edge superfluous
 SHARD_VECTORS = 1 << 14
 QUERY_BLOCK = 1 << 11
@@ -172,7 +173,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int) -> DataFram
                 asked_ids = row["query_ids"].values.to_numpy()
                 targets = row["targets"].values.to_numpy().astype(np.float32).reshape(-1, dims)
                 found = np.concatenate(
-                    [_walk(data, edges, targets[at : at + 512], BEAM)[0] for at in range(0, len(targets), 512)]
+                    [_walk(data, edges, targets[at : at + 512], SEARCH_BEAM)[0] for at in range(0, len(targets), 512)]
                 )[:, : nearest + 1]
                 line, slot = np.nonzero(found >= 0)
                 point = found[line, slot]
