@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.stored import stored
 from cinelytics.llm.words import BLANK, mix, signed, slices, smallest_within, split_words, text_bytes, window_hashes
 
 GRAM = 6  # words in the short runs whose smallest hash names a block
@@ -115,7 +116,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     rows remove each other. A null text has no words. Other columns are ignored.
     """
     keyed = _keyed(docs)
-    factors = _factors(reference_blocks(keyed, window))
+    factors = stored(_factors(reference_blocks(keyed, window)), "factors")
     single = _compared_windows(keyed, factors, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
