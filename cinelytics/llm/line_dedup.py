@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelytics.llm.stored import stored
 from cinelytics.llm.words import mix, signed, slices, split_words, text_bytes
 
 _CODES = np.arange(256, dtype=np.uint64)
@@ -67,6 +68,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             )
 
     chunks = texts.mapInArrow(cut, "doc_id bigint, key bigint, start bigint, end bigint, hash bigint").distinct()
+    chunks = stored(chunks, "line_chunks")
     place = F.struct("doc_id", "key", "start", "end")
     repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("places"), F.min(place).alias("first")).where("places > 1")
     firsts = repeated.select("hash", "first.key", "first.start", "first.end")
