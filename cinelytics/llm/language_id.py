@@ -54,17 +54,22 @@ def slot_sets(column: pa.Array) -> np.ndarray:
 
 def _unit_rows(sets: np.ndarray) -> np.ndarray:
     rows = sets.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
-def fit(sets: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-3, seed: int = 7) -> Model:
-    """Kernel ridge regression of each label against the rest, on `landmarks` of the rows."""
+def fit(packed: list[bytes], labels: list[str], landmarks: int = 256, ridge: float = 1e-3, seed: int = 7) -> Model:
+    """Kernel ridge regression of each label against the rest, on `landmarks` of the rows (slot sets, a bit per slot)."""
     languages = sorted(set(labels))
-    rows = _unit_rows(sets)
-    chosen = rows[np.random.default_rng(seed).permutation(len(rows))[:landmarks]]
+
+    def unpack(some: list[bytes]) -> np.ndarray:
+        return _unit_rows(np.unpackbits(np.frombuffer(b"".join(some), dtype=np.uint8)).reshape(len(some), -1))
+
+    chosen = unpack([packed[i] for i in np.random.default_rng(seed).permutation(len(packed))[:landmarks]])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6))
-    features = (rows @ chosen.T) @ root
+    kernel = [unpack(packed[at : at + 100]) @ chosen.T for at in range(0, len(packed), 100)]
+    features = np.concatenate(kernel) @ root
     targets = (np.array(labels)[:, None] == np.array(languages)).astype(np.float64)
     balance = 1 / targets.sum(axis=0)[np.argmax(targets, axis=1)]
     balance /= balance.sum()
@@ -82,8 +87,8 @@ def learn(labelled: DataFrame, per_language: int = 500) -> Model:
     Rows without text or language are left out. Only the sample's slot sets reach the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang")
+    sample = texts.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -95,9 +100,8 @@ def learn(labelled: DataFrame, per_language: int = 500) -> Model:
     rows = sample.select("text", "lang").mapInArrow(encode, "slots binary, lang string").collect()
     if not rows:
         return Model([], np.zeros((SLOTS, 0), dtype=np.float32), np.zeros(0, dtype=np.float32))
-    rows.sort(key=lambda r: (r["lang"], bytes(r["slots"])))
-    sets = np.array([np.unpackbits(np.frombuffer(r["slots"], dtype=np.uint8)) for r in rows])
-    return fit(sets, [r["lang"] for r in rows])
+    known = sorted((r["lang"], bytes(r["slots"])) for r in rows)
+    return fit([slots for _, slots in known], [lang for lang, _ in known])
 
 
 def _has_letter(text: str | None) -> bool:
