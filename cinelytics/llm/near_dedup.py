@@ -1,10 +1,12 @@
 """Near-duplicate documents: dart signatures propose pairs, exact similarity of word shingles decides.
 
 Documents are sets of five-word shingles. Signatures are cut into bands; documents that agree
-on a whole band share a bucket. A bucket is never compared pair by pair: its best connected
-document leads and is compared with all others, and as long as links turn up anywhere, the
-next leader is taken from those that are similar to no document yet. Groups of copies thus
-cost a few comparisons per copy. Exact copies are one document throughout.
+on a whole band share a bucket. In a few rounds, one document of each bucket's largest class is
+compared with the bucket's documents of other classes, and linked classes merge. Groups of
+copies thus cost a few comparisons per copy. Pairs of one bucket that are in different classes
+after that are compared too, unless the distances to their classes' centres (Jaccard distance
+keeps the triangle inequality) show that they can't be similar. So no candidate is left out.
+Exact copies are one document throughout.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from cinelytics.operators.graph import components
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # a pair with similarity 0.8 misses all bands once in 300,000 times
+EARLY = 6  # bands that already find nearly all members of a group of copies
+ROUNDS = 3  # with one comparison per document and bucket, before the remaining pairs
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +47,7 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """(node, bucket) for every band of every distinct text that has words."""
+    """(node, buckets), a bucket for each band, of every distinct text that has words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -62,8 +66,21 @@ def _buckets(texts: DataFrame) -> DataFrame:
                 ["node", "buckets"],
             )
 
-    signed_texts = texts.mapInArrow(sign, "node bigint, buckets array<bigint>").dropDuplicates(["node"])
-    return signed_texts.select("node", F.explode("buckets").alias("bucket"))
+    return texts.mapInArrow(sign, "node bigint, buckets array<bigint>").dropDuplicates(["node"])
+
+
+def _sharing(signed_texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another one; most are found by the early bands alone."""
+
+    def exploded(nodes: DataFrame, bands: int) -> DataFrame:
+        return nodes.select("node", F.explode(F.slice("buckets", 1, bands)).alias("bucket"))
+
+    def among(nodes: DataFrame, bands: int) -> DataFrame:
+        shared = exploded(signed_texts, bands).groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        return exploded(nodes, bands).join(shared, "bucket", "left_semi").select("node").distinct()
+
+    early = stored(among(signed_texts, EARLY), "near_nodes")
+    return early.unionByName(among(signed_texts.join(early, "node", "left_anti"), BANDS))
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -81,45 +98,76 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(cut, "node bigint, shingles binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts have at least this Jaccard similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their other columns and `similarity`, the Jaccard similarity of the two texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            found = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 one, other = (np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in (x, y))
                 both = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(both >= least * (len(one) + len(other) - both))
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(mask) for c in ("a", "b")], ["a", "b"])
+                found.append(both / (len(one) + len(other) - both))
+            kept = batch.drop_columns(["x", "y"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.float64())], [*kept.schema.names, "similarity"])
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
-
-
-def _links(texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between different texts, enough to connect every group of near-duplicates."""
-    members = stored(_buckets(texts), "near_buckets")
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(sizes, "bucket")
-    degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    members = stored(members.select("bucket", "node").join(degree, "node").withColumn("alone", F.lit(True)), "near_members")
-    sets = stored(_shingle_sets(texts, members.select("node").distinct()), "near_shingles")
-    links = None
-    while True:
-        leaders = members.where("alone").groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("leader"))
-        led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket")
-        pairs = led.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        found = stored(_similar(pairs.distinct(), sets, least), "near_links")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        placed = found.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("placed", F.lit(True))
-        alone = F.col("alone") & (F.col("node") != F.coalesce("leader", F.lit(0))) & F.col("placed").isNull()
-        left = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket", "left").join(placed, "node", "left")
-        members = stored(left.select("bucket", "node", "degree", alone.alias("alone")), "near_members")
+    joined = pairs.join(one, "a").join(other, "b")
+    columns = ", ".join(f"{c} bigint" for c in joined.columns if c not in ("x", "y"))
+    return joined.mapInArrow(compare, f"{columns}, similarity double")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """`classes` (node, class) after merging the classes that `links` (class_a, class_b) connect."""
+    ends = links.select(F.col("class_a").alias("user_id"), F.col("class_b").alias("referrer_id")).unionByName(
+        links.select(F.col("class_b").alias("user_id"), F.lit(None).cast("bigint").alias("referrer_id"))
+    )
+    merged = components(ends).select(F.col("user_id").alias("class"), F.col("network_id").alias("into"))
+    return classes.join(merged, "class", "left").select("node", F.coalesce("into", "class").alias("class"))
+
+
+def _classes(texts: DataFrame, least: float) -> DataFrame:
+    """(node, class) of all texts that share a bucket: `class` is the smallest node that links lead to."""
+    signed_texts = stored(_buckets(texts), "near_buckets")
+    sets = stored(_shingle_sets(texts, _sharing(signed_texts)), "near_shingles")
+    classes = sets.select("node", F.col("node").alias("class"))
+
+    def placed(bands: int) -> tuple[DataFrame, DataFrame]:
+        """Members of all buckets (bucket, node, class), and the largest class of each mixed bucket with one of its nodes."""
+        members = signed_texts.join(classes, "node").select("node", "class", F.explode(F.slice("buckets", 1, bands)).alias("bucket"))
+        sizes = members.groupBy("bucket", "class").agg(
+            F.count(F.lit(1)).alias("size"), F.max_by("node", F.xxhash64("node", F.lit(turn))).alias("node")
+        )
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "class", "node")).alias("top"), F.count(F.lit(1)).alias("classes"))
+        largest = largest.where("classes > 1").select("bucket", F.col("top.class").alias("class_a"), F.col("top.node").alias("a"))
+        return members.select("bucket", F.col("node").alias("b"), F.col("class").alias("class_b")), largest
+
+    for turn in range(ROUNDS):
+        members, largest = placed(EARLY if turn == 0 else BANDS)
+        other = (members["bucket"] == largest["bucket"]) & (F.col("class_a") != F.col("class_b"))
+        pairs = members.join(largest, other).select("a", "b", "class_a", "class_b").distinct()
+        links = stored(_compared(pairs, sets).where(F.col("similarity") >= least), "near_links")
+        if links.isEmpty():
+            break
+        classes = stored(_merged(classes, links), "near_classes")
+
+    # What is left: documents outside their bucket's largest class, against all other classes there.
+    members, largest = placed(BANDS)
+    apart = (members["bucket"] == largest["bucket"]) & (F.col("class_a") != F.col("class_b"))
+    few = stored(members.join(largest, apart).select(members["bucket"], F.col("b").alias("a"), F.col("class_b").alias("class_a")), "near_few")
+    present = members.join(few.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "class_b").distinct()
+    meeting = few.select("bucket", "class_a").distinct().join(present, "bucket").where("class_a <> class_b")
+    centres = meeting.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    between = _compared(centres, sets).select(F.col("a").alias("class_a"), F.col("b").alias("class_b"), (1 - F.col("similarity")).alias("between"))
+    inner = _compared(classes.where("node <> class").select(F.col("node").alias("a"), F.col("class").alias("b")), sets)
+    inner = stored(inner.select(F.col("a").alias("node"), (1 - F.col("similarity")).alias("off")), "near_centres")
+    off = lambda df, node: df.join(inner.select(F.col("node").alias(node), F.col("off").alias(f"off_{node}")), node, "left").fillna(0.0, [f"off_{node}"])
+    towards = off(few, "a").join(meeting, ["bucket", "class_a"]).join(between, ["class_a", "class_b"])
+    near = F.col("between") - F.col("off_a") - F.col("off_b") <= 1 - least + 1e-9
+    pairs = towards.join(off(members, "b").withColumnsRenamed({"bucket": "in", "class_b": "of"}), (F.col("bucket") == F.col("in")) & (F.col("class_b") == F.col("of")) & near)
+    pairs = pairs.select("a", "b", "class_a", "class_b").distinct()
+    return _merged(classes, stored(_compared(pairs, sets).where(F.col("similarity") >= least), "near_links"))
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -132,11 +180,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("node"), "text")
     texts = rows.select("node", "text").where("text is not null")
-    links = _links(texts, least)
-    ends = links.select(F.col("a").alias("user_id"), F.col("b").alias("referrer_id")).unionByName(
-        links.select(F.col("b").alias("user_id"), F.lit(None).cast("bigint").alias("referrer_id"))
-    )
-    groups = components(ends).select(F.col("user_id").alias("node"), F.col("network_id").alias("group"))
+    groups = _classes(texts, least).withColumnRenamed("class", "group")
     has_word = F.rlike("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
     placed = rows.select("doc_id", "node", F.coalesce(has_word, F.lit(False)).alias("worded")).join(groups, "node", "left")
     placed = placed.withColumn("group", F.coalesce("group", "node"))
