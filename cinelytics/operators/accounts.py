@@ -204,13 +204,14 @@ SELECT user_id, status FROM users u WHERE EXISTS (
 """
 
 
-def next_charge(t: Tables, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def next_charge(t: Tables, as_of: str = AS_OF_DEFAULT, user_ids: list[int] | None = None) -> DataFrame:
     """Each account's next monthly charge: price less 15% (> 24 months), 10% (> 12), else 5% for a referrer
     of an active account; discounts never stack. Unknown plan: amount -1 and no discount."""
     plans = t.plans.select("plan_id", "monthly_price")
     referrers = active_referral_counts(t).select("user_id", F.lit(True).alias("_refers"))
+    users = t.users if user_ids is None else t.users.where(F.col("user_id").isin(user_ids))
     df = (
-        t.users.select("user_id", "registered_at", "plan_id")
+        users.select("user_id", "registered_at", "plan_id")
         .join(plans, "plan_id", "left")
         .join(referrers, "user_id", "left")
         .withColumn("_m", months_since(F.col("registered_at"), as_ts(as_of)))

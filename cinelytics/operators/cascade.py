@@ -127,3 +127,36 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame) -> Change:
         ],
     )
     return Change(kept, outcomes, {"removed": removed})
+
+
+def cascade_delete_suspended(t: Tables) -> Change:
+    """Delete suspended accounts with their profiles and the profiles' plays, ratings and favorites.
+
+    An account with payments, or referred to by an account that stays, is refused and keeps
+    every row; so is then the account that referred it. One outcome per suspended account.
+    """
+    roots = t.users.where(F.col("status") == "SUSPENDED").select("user_id")
+    change = cascade_delete(t, "users", roots)
+    decided = change.outcomes.select(F.col("root_id").alias("user_id"), "deleted")
+    owners = t.profiles.select("profile_id", "user_id").join(decided.where("deleted"), "user_id", "left_semi")
+    profiles = owners.groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles_removed"))
+    plays = t.plays.select("profile_id").join(owners, "profile_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("plays_removed"))
+    outcomes = decided.join(profiles, "user_id", "left").join(plays, "user_id", "left")
+    return Change(change.tables, outcomes.fillna(0, ["profiles_removed", "plays_removed"]))
+
+
+CASCADE_DELETE_SUSPENDED_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT user_id FROM users WHERE status = 'SUSPENDED'),
+refused AS (
+  SELECT user_id FROM r
+  WHERE user_id IN (SELECT user_id FROM payments WHERE user_id IS NOT NULL)
+     OR user_id IN (SELECT referrer_id FROM users WHERE referrer_id IS NOT NULL AND status IS DISTINCT FROM 'SUSPENDED')
+  UNION
+  SELECT r.user_id FROM refused f JOIN users u ON u.user_id = f.user_id JOIN r ON r.user_id = u.referrer_id),
+d AS (SELECT user_id, user_id NOT IN (SELECT user_id FROM refused) AS deleted FROM r)
+SELECT d.user_id, d.deleted,
+  CASE WHEN d.deleted THEN (SELECT count(*) FROM profiles p WHERE p.user_id = d.user_id) ELSE 0 END AS profiles_removed,
+  CASE WHEN d.deleted THEN (SELECT count(*) FROM plays x JOIN profiles p USING (profile_id) WHERE p.user_id = d.user_id)
+       ELSE 0 END AS plays_removed
+FROM d
+"""

@@ -134,11 +134,18 @@ WHERE u.status IS DISTINCT FROM 'ACTIVE' AND EXISTS (
 # Registration ---------------------------------------------------------------------------------
 
 
-def registration_checks(req: DataFrame, t: Tables) -> DataFrame:
-    """Order-free checks of each REGISTER request, as `_other` (first failing code after the email check)."""
+def registration_checks(req: DataFrame, t: Tables, lives: DataFrame | None = None) -> DataFrame:
+    """Order-free checks of each REGISTER request, as `_other` (first failing code after the email check).
+
+    A referrer must be an existing account or, with `lives` (user_id, born, died), an account
+    that is alive at the request's `seq`.
+    """
     plans = t.plans.select(F.col("plan_id"), F.lit(True).alias("_plan_ok"))
-    refs = t.users.select(F.col("user_id").alias("referrer_id"), F.lit(True).alias("_ref_ok"))
+    always = t.users.select("user_id", F.lit(None).cast("bigint").alias("born"), F.lit(None).cast("bigint").alias("died"))
+    refs = (always if lives is None else lives).select(F.col("user_id").alias("referrer_id"), "born", "died", F.lit(True).alias("_known"))
+    alive = F.col("_known") & (F.col("born").isNull() | (F.col("born") < F.col("seq"))) & (F.col("died").isNull() | (F.col("died") > F.col("seq")))
     df = req.join(plans, "plan_id", "left").join(refs, "referrer_id", "left")
+    df = df.withColumn("_ref_ok", F.when(alive, True)).drop("born", "died", "_known")
     other = first_error(
         [
             (F.col("_plan_ok").isNull(), ERR_UNKNOWN_PLAN),
@@ -409,51 +416,6 @@ UNION ALL SELECT 'referrer_links', (SELECT count(*) FROM users WHERE referrer_id
 """
 
 
-def cascade_delete_suspended(t: Tables) -> Change:
-    """Delete suspended accounts with their profiles and the profiles' plays, ratings and favorites.
-
-    Payments and referrals do not cascade: a root with payments, or referred by a surviving
-    account, is refused and keeps every row.
-    """
-    roots = t.users.where(F.col("status") == "SUSPENDED").select("user_id")
-    with_pay = t.payments.select("user_id").distinct().select("user_id", F.lit(True).alias("_pay"))
-    referred_by = t.users.join(roots, "user_id", "left_anti").where(F.col("referrer_id").isNotNull()).select(
-        F.col("referrer_id").alias("user_id")
-    ).distinct().select("user_id", F.lit(True).alias("_ref"))
-    decided = roots.join(with_pay, "user_id", "left").join(referred_by, "user_id", "left").withColumn(
-        "deleted", F.col("_pay").isNull() & F.col("_ref").isNull()
-    )
-    doomed = decided.where("deleted").select("user_id")
-    tables, _ = erase_users(t, doomed)
-    owners = t.profiles.select("profile_id", "user_id").join(doomed, "user_id", "left_semi")
-    prof_n = owners.groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles_removed"))
-    play_n = t.plays.select("profile_id").join(owners, "profile_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("plays_removed")
-    )
-    outcomes = decided.join(prof_n, "user_id", "left").join(play_n, "user_id", "left").select(
-        "user_id", "deleted",
-        F.when(F.col("deleted"), F.coalesce("profiles_removed", F.lit(0))).otherwise(0).cast("bigint").alias("profiles_removed"),
-        F.when(F.col("deleted"), F.coalesce("plays_removed", F.lit(0))).otherwise(0).cast("bigint").alias("plays_removed"),
-    )
-    tables.pop("payments", None)
-    return Change(tables, outcomes)
-
-
-CASCADE_DELETE_SUSPENDED_SQL = """
-WITH r AS (SELECT user_id FROM users WHERE status = 'SUSPENDED'),
-d AS (SELECT r.user_id,
-        NOT EXISTS (SELECT 1 FROM payments p WHERE p.user_id = r.user_id)
-        AND NOT EXISTS (SELECT 1 FROM users u WHERE u.referrer_id = r.user_id
-                        AND u.user_id NOT IN (SELECT user_id FROM r)) AS deleted
-      FROM r)
-SELECT d.user_id, d.deleted,
-  CASE WHEN d.deleted THEN (SELECT count(*) FROM profiles p WHERE p.user_id = d.user_id) ELSE 0 END AS profiles_removed,
-  CASE WHEN d.deleted THEN (SELECT count(*) FROM plays x JOIN profiles p USING (profile_id) WHERE p.user_id = d.user_id)
-       ELSE 0 END AS plays_removed
-FROM d
-"""
-
-
 # Popularity -----------------------------------------------------------------------------------
 
 

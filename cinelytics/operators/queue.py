@@ -10,6 +10,11 @@ for. Running values over each address find those run starts without replaying re
 one by one; they are computed in range chunks when one address is very large. Plan changes
 then check, per account id, whether the account exists at their seq: it was registered
 before and not erased before.
+
+Referrers must be alive too when a registration names them. An existing account dies at the
+first erasure of its address, whatever else the queue holds. Accounts that the queue itself
+creates are refined in rounds, only if any registration names one: each round settles at
+least the earliest request that the last one got wrong.
 """
 
 from __future__ import annotations
@@ -34,15 +39,27 @@ from cinelytics.schema import ERR_EMAIL_TAKEN, ERR_NO_DATA, ERR_TOO_MANY_PROFILE
 from cinelytics.sources.tables import Tables
 
 
-def email_timeline(t: Tables, requests: DataFrame, window_rows: int = 1_000_000, chunked: bool | None = None) -> DataFrame:
+def existing_lives(t: Tables, requests: DataFrame) -> DataFrame:
+    """(user_id, born, died) of the accounts before the queue; `died` is the seq that erases them, if any."""
+    sole = t.users.groupBy("email").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("user_id")).where("n = 1")
+    erased = requests.where("kind = 'ERASE'").groupBy("email").agg(F.min("seq").cast("bigint").alias("died"))
+    deaths = sole.join(erased, "email").select("user_id", "died")
+    return t.users.select("user_id", F.lit(None).cast("bigint").alias("born")).join(deaths, "user_id", "left")
+
+
+def email_timeline(
+    t: Tables, requests: DataFrame, window_rows: int = 1_000_000, chunked: bool | None = None, lives: DataFrame | None = None
+) -> DataFrame:
     """Outcome of every REGISTER and ERASE request that names an email.
 
     Columns: seq, kind, email, accepted, error_code, and for accepted erasures `erases_seq`
     (the registration whose account is erased) or `erases_user` (an existing account).
     The running values per address come from `scan_within`; when one address holds more
     than `window_rows` requests they are computed in range chunks instead of one task.
+    `lives` (user_id, born, died) tells when referrers exist; by default, those of `existing_lives`.
     """
-    regs = registration_checks(requests.where(F.col("kind") == "REGISTER"), t).select(
+    lives = existing_lives(t, requests) if lives is None else lives
+    regs = registration_checks(requests.where(F.col("kind") == "REGISTER"), t, lives).select(
         "seq", "kind", "email", "_other"
     )
     erases = requests.where(F.col("kind") == "ERASE").select("seq", "kind", "email", F.lit(None).cast("int").alias("_other"))
@@ -83,15 +100,11 @@ def email_timeline(t: Tables, requests: DataFrame, window_rows: int = 1_000_000,
     ).withColumn("accepted", F.col("error_code").isNull())
 
 
-def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_000_000) -> Change:
-    """Apply the whole queue as if one request ran at a time in seq order.
-
-    An address with more than `window_rows` requests is resolved in range chunks (see
-    `email_timeline`).
-    """
-    reqs = t.account_requests
-    timeline = email_timeline(t, reqs, window_rows=window_rows)
-    no_email = registration_checks(reqs.where((F.col("kind") == "REGISTER") & F.col("email").isNull()), t).select(
+def _decided(t: Tables, reqs: DataFrame, lives: DataFrame, window_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes of registrations and erasures when referrers live as `lives` says, the accepted
+    registrations with their new ids, and the seq at which new accounts are erased again."""
+    timeline = email_timeline(t, reqs, window_rows=window_rows, lives=lives)
+    no_email = registration_checks(reqs.where((F.col("kind") == "REGISTER") & F.col("email").isNull()), t, lives).select(
         "seq", "kind", "email", F.col("_other").alias("error_code"),
         F.lit(None).cast("bigint").alias("erases_seq"), F.lit(None).cast("bigint").alias("erases_user"),
     ).withColumn("accepted", F.col("error_code").isNull())
@@ -111,13 +124,37 @@ def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_0
     )
     regs = regs.cache()
 
-    # Lifetimes: existing accounts are born before the queue, new ones at their registration.
     erased_new = decided.where(F.col("erases_seq").isNotNull()).join(
         regs.select(F.col("seq").alias("erases_seq"), "new_user_id"), "erases_seq"
     ).select(F.col("new_user_id").alias("user_id"), F.col("seq").alias("died"))
+    return decided, regs, erased_new
+
+
+def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_000_000) -> Change:
+    """Apply the whole queue as if one request ran at a time in seq order.
+
+    An address with more than `window_rows` requests is resolved in range chunks (see
+    `email_timeline`).
+    """
+    reqs = t.account_requests
+    before = existing_lives(t, reqs)
+    decided, regs, erased_new = _decided(t, reqs, before, window_rows)
+    newest = F.coalesce(t.users.agg(F.max("user_id")).scalar(), F.lit(0))
+    if not reqs.where((F.col("kind") == "REGISTER") & (F.col("referrer_id") > newest)).isEmpty():
+        born = None
+        while True:
+            deaths = erased_new.select(F.col("user_id").alias("new_user_id"), F.col("died").cast("bigint").alias("died"))
+            lives = regs.select("new_user_id", F.col("seq").cast("bigint").alias("born")).join(deaths, "new_user_id", "left")
+            lives = lives.withColumnRenamed("new_user_id", "user_id").checkpoint()
+            if born is not None and lives.exceptAll(born).isEmpty() and born.exceptAll(lives).isEmpty():
+                break
+            born = lives
+            decided, regs, erased_new = _decided(t, reqs, before.unionByName(born), window_rows)
+
     erased_old = decided.where(F.col("erases_user").isNotNull()).select(
         F.col("erases_user").alias("user_id"), F.col("seq").alias("died")
     )
+    # Lifetimes: existing accounts are born before the queue, new ones at their registration.
     deaths = erased_new.unionByName(erased_old)
     profiles_now = t.profiles.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_profiles"))
     born_old = t.users.select("user_id", "plan_id", F.lit(0).cast("bigint").alias("born")).join(

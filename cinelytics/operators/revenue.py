@@ -8,7 +8,7 @@ payments count in neither. Money stays in decimal throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.exprs import as_ts, exact_mean, exact_ratio
@@ -33,9 +33,9 @@ def _money_sum(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast("decimal(18,2)")
 
 
-def paid_by_plan(t, payments: DataFrame | None = None) -> DataFrame:
-    """Payments once each, with the account's current city and plan (inner joins)."""
-    pays = payments if payments is not None else t.once("payments")
+def paid_by_plan(t, where: Column | None = None) -> DataFrame:
+    """Payments that meet `where`, once each, with the account's current city and plan (inner joins)."""
+    pays = t.once("payments", "user_id", "amount", "status", "period_month", "period_year", where=where)
     users = t.users.select("user_id", "city", "plan_id")
     plans = t.plans.select("plan_id", "plan_name", "monthly_price")
     return pays.join(users, "user_id").join(plans, "plan_id")
@@ -57,7 +57,7 @@ def _success_mean() -> F.Column:
 
 def revenue_by_plan(t, period_month: int = 6, period_year: int = 2026) -> DataFrame:
     """For one billing period, per plan and price: outcome counts, revenue, mean successful amount."""
-    df = paid_by_plan(t).where((F.col("period_month") == period_month) & (F.col("period_year") == period_year))
+    df = paid_by_plan(t, (F.col("period_month") == period_month) & (F.col("period_year") == period_year))
     return df.groupBy("plan_name", "monthly_price").agg(
         *_outcome_aggs(), _success_mean().alias("avg_success_amount")
     ).orderBy(F.col("revenue").desc())
@@ -85,9 +85,7 @@ FROM {_PAID_SQL} WHERE period_month = 6 AND period_year = 2026 GROUP BY plan_nam
 
 def financial_report(t, year: int | None = None) -> DataFrame:
     """Per city, plan and billing period: outcome counts, revenue, lost revenue and success %."""
-    df = paid_by_plan(t)
-    if year is not None:
-        df = df.where(F.col("period_year") == year)
+    df = paid_by_plan(t, None if year is None else F.col("period_year") == year)
     out = df.groupBy("city", "plan_name", "period_year", "period_month").agg(
         *_outcome_aggs(), _money_sum(_failed()).alias("lost_revenue")
     )
@@ -139,10 +137,8 @@ GROUP BY city
 def daily_revenue_by_plan(t, day: str = "2026-06-15") -> DataFrame:
     """Count and sum of successful payments dated one calendar day, per plan."""
     start = F.lit(day).cast("date").cast("timestamp_ntz")
-    pays = t.once("payments").where(
-        _success() & (F.col("paid_at") >= start) & (F.col("paid_at") < start + F.expr("INTERVAL 1 DAY"))
-    )
-    return paid_by_plan(t, pays).groupBy("plan_name").agg(
+    that_day = _success() & (F.col("paid_at") >= start) & (F.col("paid_at") < start + F.expr("INTERVAL 1 DAY"))
+    return paid_by_plan(t, that_day).groupBy("plan_name").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue")
     ).orderBy(F.col("revenue").desc())
 
@@ -225,7 +221,7 @@ def unpivot_monthly_revenue(t, year: int = 2026, months: tuple[int, ...] = (1, 2
 
     A plan appears when it has a successful payment for that year in any month.
     """
-    success = paid_by_plan(t).where(_success() & (F.col("period_year") == year))
+    success = paid_by_plan(t, _success() & (F.col("period_year") == year))
     wide = success.groupBy("plan_name").pivot("period_month", list(months)).agg(F.sum("amount"))
     names = [str(m) for m in months]
     long = wide.unpivot("plan_name", names, "period_month", "revenue")

@@ -25,7 +25,8 @@ def play_profile_user(t: Tables) -> DataFrame:
     """Plays once each, with the profile's fields and its account's fields (inner joins)."""
     profiles = t.profiles.select("profile_id", "user_id", "profile_name", "profile_type")
     users = t.users.select("user_id", "user_name", "city", "plan_id")
-    return t.once("plays").join(profiles, "profile_id").join(users, "user_id")
+    plays = t.once("plays", "profile_id", "content_id", "device", "progress_pct", "started_at")
+    return plays.join(profiles, "profile_id").join(users, "user_id")
 
 
 def with_title(df: DataFrame, t: Tables) -> DataFrame:
@@ -78,16 +79,16 @@ PLAY_FACTS_SQL = PLAY_FACTS_BASE_SQL
 def profile_history(t: Tables, profile_ids: list[int] | None = None) -> DataFrame:
     """Each play with title, category, device, progress and times, newest first within a profile.
 
-    The order matters only inside a profile, so rows are hashed by profile and sorted within
-    partitions instead of paying for a global range sort.
+    Rows are partitioned by ranges of profile and time, so a profile with very many plays
+    spreads over several tasks and still reads in order.
     """
-    plays = t.once("plays")
-    if profile_ids is not None:
-        plays = plays.where(F.col("profile_id").isin(profile_ids))
+    wanted = None if profile_ids is None else F.col("profile_id").isin(profile_ids)
+    plays = t.once("plays", "profile_id", "content_id", "device", "progress_pct", "started_at", "ended_at", where=wanted)
     df = with_title(plays, t).select(
         "profile_id", "play_id", "title", "category_name", "device", "progress_pct", "started_at", "ended_at"
     )
-    return df.repartition("profile_id").sortWithinPartitions("profile_id", F.col("started_at").desc())
+    newest = [F.col("profile_id").asc(), F.col("started_at").desc()]
+    return df.repartitionByRange(*newest).sortWithinPartitions(*newest)
 
 
 PROFILE_HISTORY_SQL = f"""
@@ -114,7 +115,7 @@ FROM ({PLAY_FACTS_BASE_SQL}) f GROUP BY city, category_name
 def plays_by_year_device(t: Tables) -> DataFrame:
     """Plays and mean progress per start year and device, unknown profiles included."""
     return (
-        t.once("plays")
+        t.once("plays", "started_at", "device", "progress_pct")
         .groupBy(F.year("started_at").alias("play_year"), "device")
         .agg(F.count(F.lit(1)).alias("plays"), _progress_mean().alias("avg_progress"))
     )
@@ -129,10 +130,10 @@ FROM {PLAYS_ONCE} p GROUP BY 1, 2
 
 def _consumption_groups(t: Tables, start_day: str, end_day: str, user_ids: list[int] | None) -> DataFrame:
     """Per user, profile name and type, and category over inclusive calendar days."""
-    plays = t.once("plays").where(
-        (F.col("started_at") >= as_ts(f"{start_day} 00:00:00"))
-        & (F.col("started_at") < F.date_add(F.lit(end_day).cast("date"), 1).cast("timestamp_ntz"))
+    days = (F.col("started_at") >= as_ts(f"{start_day} 00:00:00")) & (
+        F.col("started_at") < F.date_add(F.lit(end_day).cast("date"), 1).cast("timestamp_ntz")
     )
+    plays = t.once("plays", "profile_id", "content_id", "progress_pct", where=days)
     profiles = t.profiles.select("profile_id", "user_id", "profile_name", "profile_type")
     users = t.users.select("user_id", "plan_id").join(t.plans.select("plan_id"), "plan_id")
     if user_ids is not None:
@@ -291,7 +292,7 @@ def top_content_by_city(t: Tables, city: str = "Bogotá", k: int = 10) -> DataFr
     """The k most played (title, category) among one city's accounts, with mean progress and viewers."""
     profiles = t.profiles.select("profile_id", "user_id")
     users = t.users.where(F.col("city") == city).select("user_id")
-    df = with_title(t.once("plays").join(profiles, "profile_id").join(users, "user_id"), t)
+    df = with_title(t.once("plays", "profile_id", "content_id", "progress_pct").join(profiles, "profile_id").join(users, "user_id"), t)
     grouped = df.groupBy("title", "category_name").agg(
         F.count(F.lit(1)).alias("plays"),
         _progress_mean().alias("avg_progress"),

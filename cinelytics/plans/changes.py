@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import gates, lifecycle, queue
+from cinelytics.operators import cascade, gates, lifecycle, queue
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import Tables
 
@@ -53,7 +53,7 @@ def reactivate_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete_suspended(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "cascade_delete_suspended", lifecycle.cascade_delete_suspended(_t(spark, root)))
+    return _outcomes(spark, "cascade_delete_suspended", cascade.cascade_delete_suspended(_t(spark, root)))
 
 
 def update_rows(spark: SparkSession, root: str) -> DataFrame:

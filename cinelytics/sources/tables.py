@@ -25,13 +25,19 @@ def scan_table(
     return df.select(*columns) if columns else df
 
 
-def once(df: DataFrame, name: str) -> DataFrame:
+def once(df: DataFrame, name: str, *columns: str, where: Column | None = None) -> DataFrame:
     """Drop identical repeated rows of a delivered table.
 
-    Where rows equal in the row key are copies, deduplicating on that one key is the
-    same as a whole-row distinct and shuffles a single column's hash.
+    `where` is applied first, so that it reaches the scan. With `columns`, only those and the
+    row key are read, and copies collapse in a hash aggregate. Where rows equal in the row key
+    are copies, deduplicating on that one key is the same as a whole-row distinct and shuffles
+    a single column's hash.
     """
+    if where is not None:
+        df = df.where(where)
     key = ROW_KEY.get(name)
+    if key and columns:
+        return df.select(*dict.fromkeys([key, *columns])).distinct()
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
@@ -75,9 +81,11 @@ class Tables:
             self._frames[name] = scan_table(self.spark, self.root, name, suffix=self.suffix)
         return self._frames[name]
 
-    def once(self, name: str) -> DataFrame:
-        """The table with each delivered row once; as stored when the bundle promises unique rows."""
-        return self.table(name) if self.unique_rows else once(self.table(name), name)
+    def once(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+        """The table's rows that meet `where`, each delivered row once; as stored when the bundle promises unique rows."""
+        if self.unique_rows:
+            return self.table(name) if where is None else self.table(name).where(where)
+        return once(self.table(name), name, *columns, where=where)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables replace these; it keeps this bundle's unique-rows

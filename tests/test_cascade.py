@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cinelytics.operators.cascade import cascade_delete
+from cinelytics.operators.cascade import cascade_delete, cascade_delete_suspended
 from cinelytics.sources.tables import Tables
 
 
@@ -67,3 +67,15 @@ def test_cascade_from_titles(spark, odd):
     assert got == want
     per_table = {r.table_name: r.rows_removed for r in change.extra["removed"].collect()}
     assert per_table["content"] == sum(1 for c, (d, _) in want.items() if d)
+
+
+def test_refused_account_keeps_its_referrer(spark, small):
+    base = Tables.load(spark, small)
+    # Made-up accounts: 1 referred 2, which has a payment; nothing holds 3.
+    users = base.users.limit(3).collect()
+    rows = [u.asDict() | {"user_id": i + 1, "status": "SUSPENDED", "referrer_id": 1 if i == 1 else None} for i, u in enumerate(users)]
+    payment = base.payments.limit(1).withColumn("user_id", F.lit(2).cast("bigint"))
+    t = base.with_tables(users=spark.createDataFrame(rows, base.users.schema), payments=payment)
+    change = cascade_delete_suspended(t)
+    assert {r.user_id: r.deleted for r in change.outcomes.collect()} == {1: False, 2: False, 3: True}
+    assert {(r.user_id, r.referrer_id) for r in change.tables["users"].collect()} == {(1, None), (2, 1)}

@@ -4,7 +4,7 @@ import pytest
 from conftest import assert_same, duck
 from pyspark.sql import functions as F
 
-from cinelytics.operators import gates, lifecycle, recommend
+from cinelytics.operators import cascade, gates, lifecycle, recommend
 from cinelytics.plans import changes
 from cinelytics.sources.tables import Tables
 
@@ -14,7 +14,7 @@ CASES = [
     ("erase_accounts", lifecycle.ERASE_ACCOUNTS_SQL),
     ("update_popularity", lifecycle.UPDATE_POPULARITY_SQL),
     ("reactivate_accounts", lifecycle.REACTIVATE_ACCOUNTS_SQL),
-    ("cascade_delete_suspended", lifecycle.CASCADE_DELETE_SUSPENDED_SQL),
+    ("cascade_delete_suspended", cascade.CASCADE_DELETE_SUSPENDED_SQL),
     ("update_rows", lifecycle.UPDATE_ROWS_SQL),
     ("assign_ids", lifecycle.ASSIGN_IDS_SQL),
     ("append_rows", lifecycle.APPEND_ROWS_SQL),

@@ -29,7 +29,7 @@ def replay(t):
                 code = -12899
             elif not EMAIL.match(r.email):
                 code = -2290
-            elif r.referrer_id is not None and r.referrer_id not in original_ids(t):
+            elif r.referrer_id is not None and r.referrer_id not in users:
                 code = -2291
             else:
                 code = None
@@ -62,13 +62,6 @@ def replay(t):
     return out, users
 
 
-def original_ids(t, cache={}):
-    key = id(t)
-    if key not in cache:
-        cache[key] = {r.user_id for r in t.users.select("user_id").collect()}
-    return cache[key]
-
-
 @pytest.mark.parametrize("root_name", ["small", "odd"])
 def test_queue_equals_one_by_one(spark, request, root_name):
     t = Tables.load(spark, request.getfixturevalue(root_name))
@@ -90,6 +83,7 @@ def test_interleaved_requests(spark, small):
     a, b, c = users[0], users[1], users[2]
     when = dt.datetime(2026, 6, 28)
     born = dt.date(1990, 1, 1)
+    top = max(r.user_id for r in base.users.select("user_id").collect())
     # Made-up requests for this test: one address registered, erased and registered again.
     rows = [
         (1, "ERASE", when, None, a.email, None, None, None, None, None, None),
@@ -104,15 +98,21 @@ def test_interleaved_requests(spark, small):
         (10, "CHANGE_PLAN", when, b.user_id, None, None, None, None, None, 99, None),
         (11, "ERASE", when, None, c.email, None, None, None, None, None, None),
         (12, "CHANGE_PLAN", when, c.user_id, None, None, None, None, None, 1, None),
+        # Referrers: erased before, created within the queue, not yet created, and created but erased.
+        (13, "REGISTER", when, None, "by.c@example.org", "By C", None, born, "Cali", 1, c.user_id),
+        (14, "REGISTER", when, None, "by.new@example.org", "By New", None, born, "Cali", 1, top + 3),
+        (15, "REGISTER", when, None, "by.later@example.org", "By Later", None, born, "Cali", 1, top + 5),
+        (16, "REGISTER", when, None, "by.gone@example.org", "By Gone", None, born, "Cali", 1, top + 1),
+        (17, "REGISTER", when, None, "by.newer@example.org", "By Newer", None, born, "Cali", 1, top + 4),
     ]
     reqs = spark.createDataFrame(rows, schema_of("account_requests"))
     t = base.with_tables(account_requests=reqs)
-    top = max(r.user_id for r in base.users.select("user_id").collect())
     want, _ = replay(t)
     got = {r.seq: (r.accepted, r.error_code, r.user_id) for r in queue.apply_account_requests(t).outcomes.collect()}
     assert got == want
     assert got[2] == (True, None, top + 1) and got[3][1] == -20001 and got[4] == (True, None, top + 1)
     assert got[5] == (True, None, top + 2) and got[6][1] == 100 and got[7][1] == -12899 and got[8][0]
+    assert [got[seq][1] for seq in range(13, 18)] == [-2291, None, -2291, -2291, None]
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
