@@ -7,12 +7,12 @@ no input is ever overwritten. The result is a log with one row per step and figu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.exprs import as_ts
 from cinelytics.operators import catalog, gates, lifecycle, quality, queue, revenue
-from cinelytics.schema import TABLE_NAMES
+from cinelytics.schema import ROW_KEY, TABLE_NAMES
 from cinelytics.session import new_run_dir
 from cinelytics.sources import store
 from cinelytics.sources.tables import Tables
@@ -39,6 +39,25 @@ def _reread(t: Tables, written: dict[str, DataFrame], folder: str) -> Tables:
     return Tables(t.spark, None, frames, unique_rows=t.unique_rows)
 
 
+def _new_profiles(t: Tables, since: Column) -> DataFrame:
+    """Profiles created from `since` on, judged against what their accounts held before."""
+    new = F.coalesce(F.col("created_at") >= since, F.lit(False))
+    held = t.profiles.where(~new).groupBy("user_id").agg(F.count(F.lit(1)).alias("held"))
+    return gates.gate_profiles(t.profiles.where(new), t.users, t.plans, held)
+
+
+def _gated(t: Tables, name: str, judged: DataFrame, base: str, log: list) -> Tables:
+    """Store the judged arrivals of one table, drop the rejected ones from it and log both counts."""
+    folder, key = f"{base}/gates/{name}", ROW_KEY[name]
+    judged.write.mode("errorifexists").partitionBy("accepted").parquet(folder)
+    verdicts = t.spark.read.schema(judged.schema).parquet(folder)
+    counts = verdicts.agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")).first()
+    log += [("gates", f"{name}.accepted", counts.yes), ("gates", f"{name}.rejected", counts.no)]
+    if not counts.no:
+        return t
+    return _store_tables(t, {name: t.table(name).join(verdicts.where(~F.col("accepted")).select(key), key, "left_anti")}, f"{base}/gated")
+
+
 def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
     """Run the whole night in order and return the step log (step, figure, value)."""
     base = new_run_dir(spark, "nightly")
@@ -62,13 +81,9 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
     t = _reread(t, requests.tables, f"{base}/requests")
 
     since = as_ts(as_of) - F.expr("INTERVAL 1 DAY")
-    arrived_plays = t.plays.where(F.col("ingested_at") >= since)
-    judged = gates.gate_plays(arrived_plays, t.profiles, t.users)
-    judged.write.mode("errorifexists").partitionBy("accepted").parquet(f"{base}/gates/plays")
-    rejected = spark.read.parquet(f"{base}/gates/plays").where(~F.col("accepted").cast("boolean")).select("play_id")
-    plays = t.plays.join(rejected, "play_id", "left_anti")
-    log.append(("gates", "plays.rejected", rejected.count()))
-    t = _store_tables(t, {"plays": plays}, f"{base}/gated")
+    t = _gated(t, "profiles", _new_profiles(t, since), base, log)
+    t = _gated(t, "plays", gates.gate_plays(t.plays.where(F.col("ingested_at") >= since), t.profiles, t.users), base, log)
+    t = _gated(t, "ratings", gates.gate_ratings(t.ratings.where(F.col("rated_at") >= since), t.plays, t.content), base, log)
 
     renewal = lifecycle.renew_subscriptions(t, as_of)
     lifecycle.write_change(renewal, f"{base}/renewal")
