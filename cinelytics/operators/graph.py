@@ -1,10 +1,10 @@
 """Referral networks: connected components and chain depth, computed with joins.
 
-Both are iterative. Components use minimum-label propagation over the undirected referral
-edges, with a pointer jump (a label takes its label's label) so long chains converge in few
-rounds. Depth uses pointer doubling up the referrer chain: each round a user's pointer jumps
-to its pointer's pointer and the hop counts add, so a chain of length L resolves in log2(L)
-rounds. Every round is checkpointed to the cluster's checkpoint folder to cut the lineage.
+Both are iterative. For components every node hooks onto its smallest neighbour, hooks are
+followed to their ends, and only edges between different ends go into the next round. Depth
+uses pointer doubling up the referrer chain: each round a user's pointer jumps to its pointer's
+pointer and the hop counts add, so a chain of length L resolves in log2(L) rounds. Every round
+is checkpointed to the cluster's checkpoint folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,40 +17,46 @@ from pyspark.sql import functions as F
 from cinelytics.session import checkpoint_dir
 
 
-def referral_edges(users: DataFrame) -> DataFrame:
-    """Undirected edges (a, b) between an account and its known referrer; self-referrals add none."""
-    ids = users.select(F.col("user_id").alias("referrer_id")).distinct()
-    direct = users.where(F.col("referrer_id").isNotNull() & (F.col("referrer_id") != F.col("user_id"))).join(
-        ids, "referrer_id", "left_semi"
-    )
-    one = direct.select(F.col("user_id").alias("a"), F.col("referrer_id").alias("b"))
-    return one.unionByName(one.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+def connected(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that `edges` (a, b) connect a node to; nodes that are the smallest themselves have no row.
+
+    The ends of a round's hooks have no smaller neighbour, so at most half of the nodes remain
+    for the next round.
+    """
+    checkpoint_dir(edges.sparkSession)
+    order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    edges = edges.where("a <> b").select(*order).distinct().checkpoint()
+    labels = edges.select(F.col("b").alias("node"), F.col("a").alias("label")).limit(0)
+    while not edges.isEmpty():
+        ends = _ends(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label")))
+        labels = _relabeled(labels, "label", ends).unionByName(ends).checkpoint()
+        edges = _relabeled(_relabeled(edges, "a", ends), "b", ends).where("a <> b").select(*order).distinct().checkpoint()
+    return labels
+
+
+def _relabeled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    """`rows` with the label of each node in column `name`, where it has one."""
+    found = labels.select(F.col("node").alias(name), F.col("label").alias("_label"))
+    return rows.join(found, name, "left").withColumn(name, F.coalesce("_label", name)).select(rows.columns)
+
+
+def _ends(hooks: DataFrame) -> DataFrame:
+    """Follow each node's label, a smaller node, to the last one, in twice as long steps each time."""
+    hooks = hooks.checkpoint()
+    while not hooks.join(hooks.select(F.col("node").alias("label")), "label", "left_semi").isEmpty():
+        hooks = _relabeled(hooks, "label", hooks).checkpoint()
+    return hooks
 
 
 def components(users: DataFrame) -> DataFrame:
     """(user_id, network_id): the smallest user id of each account's connected component.
 
-    Rounds repeat until no label changes; each round lowers at least one label, so the loop
-    ends, and with the pointer jump a chain of length L settles in about log2(L) rounds.
+    Accounts are connected through their known referrers.
     """
-    checkpoint_dir(users.sparkSession)
-    edges = referral_edges(users).checkpoint()
-    labels = users.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    while True:
-        nbr = edges.join(labels.withColumnRenamed("user_id", "b"), "b").groupBy("a").agg(F.min("label").alias("nbr"))
-        step = labels.join(nbr.withColumnRenamed("a", "user_id"), "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("nbr", "label")).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("user_id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("user_id", F.least("label", F.coalesce("label2", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("user_id", F.col("label").alias("network_id"))
+    ids = users.select(F.col("user_id").alias("referrer_id")).distinct()
+    edges = users.where("referrer_id is not null").join(ids, "referrer_id", "left_semi")
+    labels = connected(edges.select(F.col("user_id").alias("a"), F.col("referrer_id").alias("b")))
+    return _relabeled(ids.select(F.col("referrer_id").alias("user_id"), F.col("referrer_id").alias("network_id")), "network_id", labels)
 
 
 def chain_depths(users: DataFrame) -> DataFrame:
