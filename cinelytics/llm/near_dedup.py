@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinelytics.llm.darts import signatures
 from cinelytics.llm.stored import stored
 from cinelytics.llm.words import FOLDED, mix, signed, slices, split_words, window_hashes
-from cinelytics.operators.graph import components
+from cinelytics.operators.graph import connected
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # a pair with similarity 0.8 misses all bands once in 300,000 times
@@ -101,25 +101,26 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 def _links(texts: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between different texts, enough to connect every group of near-duplicates."""
-    members = stored(_buckets(texts), "near_buckets")
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(sizes, "bucket")
-    degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    members = stored(members.select("bucket", "node").join(degree, "node").withColumn("alone", F.lit(True)), "near_members")
-    sets = stored(_shingle_sets(texts, members.select("node").distinct()), "near_shingles")
+    buckets = stored(_buckets(texts), "near_buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    nodes = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("degree"), F.collect_list("bucket").alias("buckets"))
+    nodes = stored(nodes, "near_nodes")  # at most BANDS buckets each
+    sets = stored(_shingle_sets(texts, nodes.select("node")), "near_shingles")
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "degree", F.lit(True).alias("alone"))
     links = None
     while True:
         leaders = members.where("alone").groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("leader"))
-        led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket")
-        pairs = led.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        # A leader meets all others of its bucket now, and a bucket without a leader never gets one again: both leave.
+        led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket").where("node <> leader")
+        led = stored(led, "near_members")
+        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         found = stored(_similar(pairs.distinct(), sets, least), "near_links")
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             return links
         placed = found.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("placed", F.lit(True))
-        alone = F.col("alone") & (F.col("node") != F.coalesce("leader", F.lit(0))) & F.col("placed").isNull()
-        left = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket", "left").join(placed, "node", "left")
-        members = stored(left.select("bucket", "node", "degree", alone.alias("alone")), "near_members")
+        alone = F.col("alone") & F.col("placed").isNull()
+        members = stored(led.join(placed, "node", "left").select("bucket", "node", "degree", alone.alias("alone")), "near_members")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -132,11 +133,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("node"), "text")
     texts = rows.select("node", "text").where("text is not null")
-    links = _links(texts, least)
-    ends = links.select(F.col("a").alias("user_id"), F.col("b").alias("referrer_id")).unionByName(
-        links.select(F.col("b").alias("user_id"), F.lit(None).cast("bigint").alias("referrer_id"))
-    )
-    groups = components(ends).select(F.col("user_id").alias("node"), F.col("network_id").alias("group"))
+    groups = connected(_links(texts, least)).withColumnRenamed("label", "group")
     has_word = F.rlike("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
     placed = rows.select("doc_id", "node", F.coalesce(has_word, F.lit(False)).alias("worded")).join(groups, "node", "left")
     placed = placed.withColumn("group", F.coalesce("group", "node"))
