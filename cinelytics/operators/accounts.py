@@ -101,11 +101,14 @@ SELECT count(*) AS accounts, CAST(coalesce(sum(debt), 0) AS DECIMAL(18,2)) AS to
 """
 
 
-def lookup_users(t: Tables, emails: DataFrame | None = None) -> DataFrame:
-    """Current state of the accounts holding each looked-up email, matched exactly."""
-    keys = emails if emails is not None else t.account_requests.select("email")
-    keys = keys.where(F.col("email").isNotNull()).distinct()
-    return t.users.join(keys, "email", "left_semi").select(
+def lookup_users(t: Tables, emails: DataFrame | None = None, user_ids: list[int] | None = None) -> DataFrame:
+    """Current state of the accounts with these ids, or else of those holding each looked-up email, matched exactly."""
+    if user_ids is not None:
+        found = t.users.where(F.col("user_id").isin(user_ids))
+    else:
+        keys = emails if emails is not None else t.account_requests.select("email")
+        found = t.users.join(keys.where(F.col("email").isNotNull()).distinct(), "email", "left_semi")
+    return found.select(
         "email", "user_id", "user_name", "status", "plan_id", "last_paid_at"
     )
 

@@ -38,56 +38,34 @@ def positions(
     return out.drop("_pid", "_mid", "_before")
 
 
-def ranks_within(
-    df: DataFrame, groups: list[str], order: list[Column], name: str = "rank", window_rows: int = 2_000_000
-) -> DataFrame:
+def ranks_within(df: DataFrame, groups: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Add `name`: 1, 2, ... within each group of `groups`, following `order` (a total order inside a group).
 
-    Meant for few groups that grow with the data. While the whole frame holds at most
-    `window_rows` rows, a window per group is cheapest, since any group then fits one task.
-    Beyond that a window would put each large group in one task, so rows get positions in
-    the total order (group, order) from a distributed sort, and a row's rank is its position
-    less its group's first position; only one row per group is aggregated for those.
+    Meant for few groups that grow with the data, which a window would put in one task each.
+    Rows get positions in the total order (group, order) from a distributed sort, and a row's
+    rank is its position less its group's first position; only one row per group is
+    aggregated for those.
     """
-    if df.count() <= window_rows:
-        by_group = Window.partitionBy(*groups).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(by_group).cast("int"))
     placed = positions(df, [F.col(g).asc() for g in groups] + order, name="_gpos")
     first = placed.groupBy(*groups).agg(F.min("_gpos").alias("_first"))
     ranked = placed.join(first, groups).withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("int"))
     return ranked.drop("_gpos", "_first")
 
 
-def largest_group(df: DataFrame, group: str) -> int:
-    """Rows in the largest group of `group` (0 for an empty frame), by a partial aggregation."""
-    return df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0]
-
-
 def scan_within(
     df: DataFrame, group: str, order: str, sums: dict[str, Column] | None = None, lasts: dict[str, Column] | None = None,
-    window_rows: int = 1_000_000, chunked: bool | None = None, partitions: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running values over the earlier rows of the same group, in `order` (unique inside a group).
 
     For each `name: expr` of `sums`, `name` is the sum of `expr` over the group's rows before
     this one (0 for the first); for each of `lasts`, the last non-null `expr` before it.
-    Groups of at most `window_rows` rows use a window per group. A larger group would sit in
-    one task, so then the rows are cut into range chunks of (group, order): each chunk is
-    scanned on its own and adds the carry of the group's earlier chunks, which a window over
-    one summary row per chunk provides.
+    The rows are cut into range chunks of (group, order), so that a large group spreads over
+    many tasks: each chunk is scanned on its own and adds the carry of the group's earlier
+    chunks, which a window over one summary row per chunk provides.
     """
     sums, lasts = dict(sums or {}), dict(lasts or {})
-    if chunked is None:
-        chunked = largest_group(df, group) > window_rows
     values = [e.alias(f"_v_{n}") for n, e in {**sums, **lasts}.items()]
-    if not chunked:
-        before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        out = df
-        for n, e in sums.items():
-            out = out.withColumn(n, F.coalesce(F.sum(e).over(before), F.lit(0)))
-        for n, e in lasts.items():
-            out = out.withColumn(n, F.last(e, ignorenulls=True).over(before))
-        return out
     checkpoint_dir(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.select("*", *values).repartitionByRange(n_parts, group, order).withColumn(

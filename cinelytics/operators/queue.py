@@ -34,7 +34,7 @@ from cinelytics.operators.lifecycle import (
     first_error,
     registration_checks,
 )
-from cinelytics.operators.numbering import largest_group, scan_within
+from cinelytics.operators.numbering import scan_within
 from cinelytics.schema import ERR_EMAIL_TAKEN, ERR_NO_DATA, ERR_TOO_MANY_PROFILES
 from cinelytics.sources.tables import Tables
 
@@ -47,15 +47,13 @@ def existing_lives(t: Tables, requests: DataFrame) -> DataFrame:
     return t.users.select("user_id", F.lit(None).cast("bigint").alias("born")).join(deaths, "user_id", "left")
 
 
-def email_timeline(
-    t: Tables, requests: DataFrame, window_rows: int = 1_000_000, chunked: bool | None = None, lives: DataFrame | None = None
-) -> DataFrame:
+def email_timeline(t: Tables, requests: DataFrame, lives: DataFrame | None = None) -> DataFrame:
     """Outcome of every REGISTER and ERASE request that names an email.
 
     Columns: seq, kind, email, accepted, error_code, and for accepted erasures `erases_seq`
     (the registration whose account is erased) or `erases_user` (an existing account).
-    The running values per address come from `scan_within`; when one address holds more
-    than `window_rows` requests they are computed in range chunks instead of one task.
+    The running values per address come from `scan_within`, so that one address
+    with very many requests spreads over several tasks.
     `lives` (user_id, born, died) tells when referrers exist; by default, those of `existing_lives`.
     """
     lives = existing_lives(t, requests) if lives is None else lives
@@ -68,12 +66,10 @@ def email_timeline(
     ev = events.join(holders, "email", "left").withColumn("n0", F.coalesce("n0", F.lit(0)))
     relevant = (F.col("kind") == "ERASE") | F.col("_other").isNull()
     ev = ev.withColumn("_rel", relevant & (F.col("n0") <= 1))
-    if chunked is None:
-        chunked = largest_group(ev, "email") > window_rows
     # The kind of the previous relevant request of the address (kinds are never null).
-    rel = scan_within(ev.where("_rel"), "email", "seq", lasts={"_prev": F.col("kind")}, chunked=chunked)
+    rel = scan_within(ev.where("_rel"), "email", "seq", lasts={"_prev": F.col("kind")})
     rel = rel.withColumn("_run_start", F.col("_prev").isNull() | (F.col("_prev") != F.col("kind")))
-    rel = scan_within(rel, "email", "seq", sums={"_starts_before": F.col("_run_start").cast("int")}, chunked=chunked)
+    rel = scan_within(rel, "email", "seq", sums={"_starts_before": F.col("_run_start").cast("int")})
     rel = rel.withColumn("_run", F.col("_starts_before") + F.col("_run_start").cast("int"))
     awaited = F.when(F.col("n0") == 0, "REGISTER").otherwise("ERASE")
     rel = rel.withColumn("_toggle", F.col("_run_start") & ((F.col("_run") > 1) | (F.col("kind") == awaited)))
@@ -83,7 +79,6 @@ def email_timeline(
         ev, "email", "seq",
         sums={"_toggles_before": F.col("_toggle").cast("int")},
         lasts={"_last_toggle": F.when(F.col("_toggle"), F.col("seq"))},
-        chunked=chunked,
     )
     before = F.col("_toggles_before")
     ev = ev.withColumn("_held_before", F.when(F.col("n0") >= 2, True).otherwise(((F.col("n0") + before) % 2) == 1))
@@ -100,10 +95,10 @@ def email_timeline(
     ).withColumn("accepted", F.col("error_code").isNull())
 
 
-def _decided(t: Tables, reqs: DataFrame, lives: DataFrame, window_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _decided(t: Tables, reqs: DataFrame, lives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Outcomes of registrations and erasures when referrers live as `lives` says, the accepted
     registrations with their new ids, and the seq at which new accounts are erased again."""
-    timeline = email_timeline(t, reqs, window_rows=window_rows, lives=lives)
+    timeline = email_timeline(t, reqs, lives=lives)
     no_email = registration_checks(reqs.where((F.col("kind") == "REGISTER") & F.col("email").isNull()), t, lives).select(
         "seq", "kind", "email", F.col("_other").alias("error_code"),
         F.lit(None).cast("bigint").alias("erases_seq"), F.lit(None).cast("bigint").alias("erases_user"),
@@ -130,15 +125,11 @@ def _decided(t: Tables, reqs: DataFrame, lives: DataFrame, window_rows: int) ->
     return decided, regs, erased_new
 
 
-def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_000_000) -> Change:
-    """Apply the whole queue as if one request ran at a time in seq order.
-
-    An address with more than `window_rows` requests is resolved in range chunks (see
-    `email_timeline`).
-    """
+def apply_account_requests(t: Tables, as_of: str = AS_OF) -> Change:
+    """Apply the whole queue as if one request ran at a time in seq order."""
     reqs = t.account_requests
     before = existing_lives(t, reqs)
-    decided, regs, erased_new = _decided(t, reqs, before, window_rows)
+    decided, regs, erased_new = _decided(t, reqs, before)
     newest = F.coalesce(t.users.agg(F.max("user_id")).scalar(), F.lit(0))
     if not reqs.where((F.col("kind") == "REGISTER") & (F.col("referrer_id") > newest)).isEmpty():
         born = None
@@ -149,7 +140,7 @@ def apply_account_requests(t: Tables, as_of: str = AS_OF, window_rows: int = 1_0
             if born is not None and lives.exceptAll(born).isEmpty() and born.exceptAll(lives).isEmpty():
                 break
             born = lives
-            decided, regs, erased_new = _decided(t, reqs, before.unionByName(born), window_rows)
+            decided, regs, erased_new = _decided(t, reqs, before.unionByName(born))
 
     erased_old = decided.where(F.col("erases_user").isNotNull()).select(
         F.col("erases_user").alias("user_id"), F.col("seq").alias("died")

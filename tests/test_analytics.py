@@ -147,13 +147,12 @@ def test_ranks_within_equals_row_number(spark, small):
     order = [F.col("progress_pct").desc_nulls_last(), F.col("play_id").asc()]
     want_df = df.withColumn("rank", F.row_number().over(Window.partitionBy("device").orderBy(*order)))
     want = {(r.play_id, r.rank) for r in want_df.collect()}
-    for window_rows in (0, 10**9):
-        got = {(r.play_id, r.rank) for r in ranks_within(df, ["device"], order, window_rows=window_rows).collect()}
-        assert got == want
+    assert {(r.play_id, r.rank) for r in ranks_within(df, ["device"], order).collect()} == want
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_scan_within_chunked_equals_window(spark, request, scale):
+def test_scan_within_equals_window(spark, request, scale):
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from cinelytics.operators.numbering import scan_within
@@ -163,11 +162,28 @@ def test_scan_within_chunked_equals_window(spark, request, scale):
     sums = {"done_before": (F.col("progress_pct") >= 90).cast("int")}
     lasts = {"episode_before": F.col("episode_id")}
     cols = ["play_id", "done_before", "episode_before"]
-    by_window = scan_within(df, "device", "play_id", sums, lasts, chunked=False).select(*cols)
-    by_chunks = scan_within(df, "device", "play_id", sums, lasts, chunked=True, partitions=7).select(*cols)
+    before = Window.partitionBy("device").orderBy("play_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_window = df.select(
+        "play_id", F.coalesce(F.sum(sums["done_before"]).over(before), F.lit(0)),
+        F.last("episode_id", ignorenulls=True).over(before),
+    )
+    by_chunks = scan_within(df, "device", "play_id", sums, lasts, partitions=7).select(*cols)
     assert sorted(map(tuple, by_chunks.collect())) == sorted(map(tuple, by_window.collect()))
 
 
+def test_reports_for_some_profiles_equal_their_rows_in_full_reports(spark, small):
+    from cinelytics.operators import accounts, recommend
+
+    t = Tables.load(spark, small)
+    ids = [r.profile_id for r in t.profiles.orderBy("profile_id").limit(3).collect()]
+    for report in (recommend.favorite_genre, recommend.unseen_titles, recommend.recommend_content):
+        some, full = report(t, profile_ids=ids), report(t)
+        assert sorted(map(str, some.collect())) == sorted(map(str, full.where(full.profile_id.isin(ids)).collect()))
+    assert [r.user_id for r in accounts.lookup_users(t, user_ids=[1]).collect()] == [
+        r.user_id for r in t.users.where("user_id = 1").collect()
+    ]
+
+
 def test_long_referral_chain_settles(spark):
     # Made-up accounts for this test: a chain of 200 referrals, a self-referral and a 2-cycle.
     rows = [(1, None)] + [(i, i - 1) for i in range(2, 201)] + [(500, 500), (600, 601), (601, 600)]

@@ -116,12 +116,17 @@ def test_interleaved_requests(spark, small):
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_email_timeline_in_chunks_equals_windows(spark, request, scale):
+def test_email_timeline_does_not_depend_on_the_number_of_chunks(spark, request, scale):
     t = Tables.load(spark, request.getfixturevalue(scale))
     cols = ["seq", "accepted", "error_code", "erases_seq", "erases_user"]
-    whole = queue.email_timeline(t, t.account_requests, chunked=False).select(*cols)
-    chunks = queue.email_timeline(t, t.account_requests, chunked=True).select(*cols)
-    assert sorted(map(tuple, chunks.collect())) == sorted(map(tuple, whole.collect()))
+    usual, got = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for chunks in (1, 13):  # a single chunk holds every address whole
+            spark.conf.set("spark.sql.shuffle.partitions", chunks)
+            got.append(sorted(map(tuple, queue.email_timeline(t, t.account_requests).select(*cols).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert got[0] == got[1]
 
 
 def test_hot_address_resolved_in_chunks(spark, small):
@@ -147,6 +152,6 @@ def test_hot_address_resolved_in_chunks(spark, small):
     rows.append((302, "ERASE", when, None, "quiet@example.org", None, None, None, None, None, None))
     t = base.with_tables(account_requests=spark.createDataFrame(rows, schema_of("account_requests")))
     want, _ = replay(t)
-    change = queue.apply_account_requests(t, window_rows=10)
+    change = queue.apply_account_requests(t)
     got = {r.seq: (r.accepted, r.error_code, r.user_id) for r in change.outcomes.collect()}
     assert got == want
