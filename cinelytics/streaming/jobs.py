@@ -105,17 +105,6 @@ def _batch_path(sink: str, batch_id: int) -> str:
     return f"{sink}/batch={batch_id}"
 
 
-def _earlier(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before `batch_id` (none for the first batch)."""
-    try:
-        stored = spark.read.schema(f"{schema}, batch bigint").parquet(sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return stored.where(F.col("batch") < batch_id).drop("batch")
-
-
 PROFILE_OUT = "profile_id bigint, user_id bigint, accepted boolean, error_code int"
 PROFILE_STATE = "ids array<bigint>"
 
@@ -190,24 +179,27 @@ REACTIVATION_OUT = "user_id bigint, day date, first_paid_at timestamp_ntz"
 def stream_reactivations(
     spark: SparkSession, source: str, users: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """One reactivation per non-active account and day as successful payments arrive.
+    """Reactivations of non-active accounts, by day, as successful payments arrive in any order.
 
-    The payment's own time stands in for now. A (user, day) already emitted by an earlier batch
-    is not emitted again, so the sink holds at most one row per account and day.
+    The payment's own time stands in for now. Each micro-batch writes its earliest payment per
+    account and day, without reading what others wrote; `reactivations` combines them.
     """
     lapsed = users.where(~F.coalesce(F.col("status") == "ACTIVE", F.lit(False))).select("user_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        hits = batch.where(F.col("status") == "SUCCESS").join(lapsed, "user_id", "left_semi").groupBy(
-            "user_id", F.to_date("paid_at").alias("day")
-        ).agg(F.min("paid_at").alias("first_paid_at"))
-        seen = _earlier(spark, sink, batch_id, REACTIVATION_OUT).select("user_id", "day")
-        hits.join(seen, ["user_id", "day"], "left_anti").write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        paid = batch.where(F.col("status") == "SUCCESS").join(lapsed, "user_id", "left_semi")
+        first = paid.groupBy("user_id", F.to_date("paid_at").alias("day")).agg(F.min("paid_at").alias("first_paid_at"))
+        first.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
     stream = read_stream(spark, source, "payments")
     return _start(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def reactivations(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per account and day that `stream_reactivations` has seen so far, with the day's earliest payment."""
+    return spark.read.schema(REACTIVATION_OUT).parquet(sink).groupBy("user_id", "day").agg(F.min("first_paid_at").alias("first_paid_at"))
+
+
 DAILY_OUT = "play_day date, device string, plays bigint, complete_plays bigint, avg_progress double"
 
 
