@@ -1,10 +1,12 @@
 """Near-duplicate documents: dart signatures propose pairs, exact similarity of word shingles decides.
 
 Documents are sets of five-word shingles. Signatures are cut into bands; documents that agree
-on a whole band share a bucket. A bucket is never compared pair by pair: its best connected
-document leads and is compared with all others, and as long as links turn up anywhere, the
-next leader is taken from those that are similar to no document yet. Groups of copies thus
-cost a few comparisons per copy. Exact copies are one document throughout.
+on a whole band share a bucket. First, the best connected document of a bucket leads and is
+compared with all others, then the best of those that are similar to no document yet, and so
+on for a few rounds. Groups of copies thus become one class at a few comparisons per copy. In
+buckets that still hold several classes, every pair of different classes is compared then,
+unless the sets' sizes and their rarest shingles prove that it can't be similar enough. Exact
+copies are one document throughout.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from cinelytics.operators.graph import connected
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # a pair with similarity 0.8 misses all bands once in 300,000 times
+ROUNDS = 3  # with leaders, before all pairs that are left
+COMMON = 1 << 17  # shingles whose frequency is known when the rarest of a text are picked
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +103,67 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _common_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in a quarter of the texts, in ascending order, and how often each occurs there."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(values)], ["shingle"])
+
+    counts = sets.where("pmod(node, 4) = 0").select("shingles").mapInArrow(spread, "shingle int").groupBy("shingle").count()
+    top = counts.where("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    shingles, count = top.column("shingle").to_numpy().view(np.uint32), top.column("count").to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], count[order]
+
+
+def _pairs_apart(classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different classes of `classes` (node, class), with all that have a similarity of at least `least`.
+
+    All sets are put in one order, rare shingles first. The first shingle that two similar sets
+    share then stands near the start of both, and what follows it bounds how many they share.
+    The order decides only how many other pairs come along.
+    """
+    sets = stored(sets.join(classes, "node"), "near_apart")
+    common, count = _common_shingles(sets)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, places, sizes = [], [], []
+            for value in batch.column("shingles"):
+                own = np.frombuffer(value.as_buffer(), dtype=np.uint32)
+                often = np.zeros(len(own), dtype=np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                    often = np.where(common[at] == own, count[at], 0)
+                first = np.argsort(often, kind="stable")[: int(len(own) * (1 - least) + 1e-6) + 1]
+                shingles.append(own[first])
+                places.append(np.arange(len(first), dtype=np.int32))
+                sizes.append(len(own))
+            if not sizes:
+                continue
+            row = np.repeat(np.arange(len(sizes)), [len(p) for p in places])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(pa.array(row)), batch.column("class").take(pa.array(row)),
+                    pa.array(np.concatenate(shingles).view(np.int32)), pa.array(np.concatenate(places)),
+                    pa.array(np.array(sizes, dtype=np.int32)[row]),
+                ],
+                ["node", "class", "shingle", "place", "size"],
+            )
+
+    starts = stored(sets.mapInArrow(begin, "node bigint, class bigint, shingle int, place int, size int"), "near_starts")
+    shared = starts.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    starts = stored(starts.join(shared.select("shingle"), "shingle"), "near_shared")
+    one, other = starts.alias("one"), starts.alias("other")
+    both = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    enough = both >= F.lit(least) * (F.col("one.size") + F.col("other.size") - both) - F.lit(1e-6)
+    met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.node") < F.col("other.node"))
+    pairs = one.join(other, met & (F.col("one.class") != F.col("other.class")) & enough)
+    return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+
+
 def _links(texts: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between different texts, enough to connect every group of near-duplicates."""
     buckets = stored(_buckets(texts), "near_buckets")
@@ -108,19 +173,23 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
     sets = stored(_shingle_sets(texts, nodes.select("node")), "near_shingles")
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "degree", F.lit(True).alias("alone"))
     links = None
-    while True:
+    for _ in range(ROUNDS):
         leaders = members.where("alone").groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("leader"))
-        # A leader meets all others of its bucket now, and a bucket without a leader never gets one again: both leave.
-        led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket").where("node <> leader")
-        led = stored(led, "near_members")
-        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        # A leader meets all others of its bucket now and leaves it.
+        led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket", "left")
+        led = stored(led.where("leader is null or node <> leader"), "near_members")
+        pairs = led.where("leader is not null").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         found = stored(_similar(pairs.distinct(), sets, least), "near_links")
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
         placed = found.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("placed", F.lit(True))
         alone = F.col("alone") & F.col("placed").isNull()
         members = stored(led.join(placed, "node", "left").select("bucket", "node", "degree", alone.alias("alone")), "near_members")
+    labels = connected(links)
+    members = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("class"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    apart = stored(members.join(mixed.select("bucket"), "bucket").select("node", "class").distinct(), "near_classes")
+    more = _similar(_pairs_apart(apart, sets, least), sets, least)
+    return labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more)
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -45,6 +45,20 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in keep_one_of_each(table).collect()) == sorted(set(want.values()))
 
 
+def test_chains_of_revisions_stay_whole(spark):
+    # All texts are made up for the test. Only neighbours in a chain are similar enough.
+    pick = random.Random(3)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(5))
+    docs = []
+    for _ in range(15):
+        text = [word() for _ in range(58)]
+        for _ in range(40):
+            docs.append((len(docs), " ".join(text)))
+            text[pick.randrange(5, 53)] = word()
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 40 for i, _ in docs} == classes(docs)
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 6, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     rows = signatures(np.r_[elements, elements], np.array([0, 5, 10]), 4000, np.array([1, 2, 3, 0.5, 1, 1, 1, 3, 0.25, 2]))
