@@ -1,9 +1,9 @@
 """Removing passages of several lines that occur in more than one place.
 
-Lines are grouped into chunks whose ends depend on the lines around them, not on their position:
-a chunk ends where the hash of two consecutive lines is smaller than its neighbours. The same
-passage is thus cut alike wherever it stands. Of every chunk that occurs again, the first place
-stays and the others go, once their bytes have been compared with it.
+Every two consecutive lines are looked up, so a repeated passage of two lines or more is found
+whole, whatever stands around it. Of every pair of lines that occurs again, the first place
+stays and the others go, once their bytes have been compared with it. The first place of a
+line is in no later pair, so one copy of each line always stays.
 """
 
 from __future__ import annotations
@@ -23,31 +23,19 @@ _CODES = np.arange(256, dtype=np.uint64)
 LINES = np.where(_CODES == 10, np.uint64(0), mix((_CODES + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)))
 
 
-def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first byte, end byte and hash of every chunk of at least two lines; empty lines don't count."""
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte, end byte and hash of every two consecutive lines; empty lines don't count."""
     lines = split_words(texts, LINES)
-    if len(lines.hashes) < 2:
-        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
     text = np.repeat(np.arange(len(texts)), np.diff(lines.bounds))
-    pair = np.r_[np.uint64(0), mix(lines.hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + lines.hashes[1:])]
-    starts = np.r_[True, text[1:] != text[:-1]]
-    pair[starts] = np.uint64(2**64 - 1)
-    after = np.r_[pair[1:], np.uint64(2**64 - 1)]
-    before = np.r_[np.uint64(2**64 - 1), pair[:-1]]
-    ends = (pair < before) & (pair < after)
-    first = np.flatnonzero(starts | np.r_[False, ends[:-1]])
-    last = np.r_[first[1:], len(text)] - 1
-    place = np.arange(len(text)) - np.repeat(first, last - first + 1)
-    content = np.add.reduceat(mix(lines.hashes + place.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)), first)
-    several = last > first
-    first, last = first[several], last[several]
-    return text[first], lines.starts[first], lines.ends[last], mix(content[several])
+    first = np.flatnonzero(text[1:] == text[:-1])
+    content = mix(lines.hashes[first] * np.uint64(0xD6E8FEB86659FD93) + lines.hashes[first + 1])
+    return text[first], lines.starts[first], lines.ends[first + 1], content
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` (doc_id, text, others) without chunks of lines that stand in an earlier place.
+    """The rows of `docs` (doc_id, text, others) without passages of two lines or more that stand in an earlier place.
 
-    The first place is the one with the smallest doc_id, then the earliest in its text; null
+    Places that overlap are one. The first place is the one with the smallest doc_id, then the earliest in its text; null
     ids come first. Adds `removed_chars`. Repeated rows get the same result, null texts stay
     null. All other columns are kept, so none may be named `removed_chars` or start with `_line`.
     """
@@ -58,7 +46,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             _, offsets = text_bytes(part.column("text"))
-            text, start, end, content = _chunks(part.column("text"))
+            text, start, end, content = _pairs(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(pa.array(text)), part.column("_line_key").take(pa.array(text)),
@@ -67,10 +55,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                 ["doc_id", "key", "start", "end", "hash"],
             )
 
-    chunks = texts.mapInArrow(cut, "doc_id bigint, key bigint, start bigint, end bigint, hash bigint").distinct()
-    chunks = stored(chunks, "line_chunks")
+    pairs = texts.mapInArrow(cut, "doc_id bigint, key bigint, start bigint, end bigint, hash bigint").distinct()
+    pairs = stored(pairs, "line_pairs")
     place = F.struct("doc_id", "key", "start", "end")
-    repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("places"), F.min(place).alias("first")).where("places > 1")
+    repeated = pairs.groupBy("hash").agg(F.count(F.lit(1)).alias("places"), F.min(place).alias("first")).where("places > 1")
     firsts = repeated.select("hash", "first.key", "first.start", "first.end")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +74,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = firsts.groupBy("key").agg(F.collect_list(F.struct("hash", "start", "end")).alias("wanted"))
     holders = texts.join(wanted, F.col("_line_key") == F.col("key")).dropDuplicates(["_line_key"]).drop("key")
     passages = holders.mapInArrow(read, "hash bigint, passage binary")
-    later = chunks.join(firsts.select("hash", F.struct("key", "start").alias("first")), "hash")
-    later = later.where((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start")))
+    later = pairs.join(firsts.select("hash", F.struct("key", "end").alias("first")), "hash")
+    later = later.where((F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end")))
     suspects = later.join(passages, "hash").groupBy(F.col("key").alias("_line_key")).agg(
         F.collect_list(F.struct("start", "end", "passage")).alias("_line_suspects")
     )
@@ -102,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                 for s in sorted(suspects[i].as_py(), key=lambda s: s["start"]):
                     if text[s["start"] : s["end"]] == s["passage"]:
                         out.append(text[at : s["start"]])
-                        at = s["end"] + (text[s["end"] : s["end"] + 1] == b"\n")
+                        at = max(at, s["end"] + (text[s["end"] : s["end"] + 1] == b"\n"))
                 short = b"".join([*out, text[at:]]).decode()
                 removed[i], kept[i] = len(kept[i]) - len(short), short
             columns = [part.column(c) for c in names]

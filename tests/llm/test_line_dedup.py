@@ -26,9 +26,24 @@ def test_passages_stay_once_and_other_lines_always(spark):
         assert i % 2 or common in kept  # beside the passage, the common line is part of it
         assert got[i].removed_chars == len(dict((d, t) for d, t, _ in docs)[i]) - len(got[i].text)
     left = [sum(x in got[i].text for x in passage) for i in own if i % 2]
-    assert left[0] == 12 and max(left[1:]) <= 8
+    assert left[0] == 12 and max(left[1:]) == 0
     assert got[100].removed_chars > 0
 
 
+def test_short_passages_equal_a_search_by_lines(spark):
+    pick = random.Random(4)
+    docs = [(i, [pick.choice("abcdefghijklmnopqrst") * 3 for _ in range(pick.randint(1, 12))]) for i in range(60)]
+    first, want = {}, {}
+    for i, lines in docs:
+        gone = set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            doc, place = first.setdefault(pair, (i, at))
+            if doc != i or at >= place + 2:
+                gone |= {at, at + 1}
+        want[i] = [x for at, x in enumerate(lines) if at not in gone]
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs], "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in drop_repeated_lines(table).collect()} == want
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
