@@ -24,12 +24,13 @@ LINES = np.where(_CODES == 10, np.uint64(0), mix((_CODES + np.uint64(1)) * np.ui
 
 
 def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first byte, end byte and hash of every two consecutive lines; empty lines don't count."""
+    """Text, first byte, end byte and hash of every two consecutive lines, with the empty ones between them."""
     lines = split_words(texts, LINES)
     text = np.repeat(np.arange(len(texts)), np.diff(lines.bounds))
     first = np.flatnonzero(text[1:] == text[:-1])
+    between = (lines.starts[first + 1] - lines.ends[first]).astype(np.uint64)
     content = mix(lines.hashes[first] * np.uint64(0xD6E8FEB86659FD93) + lines.hashes[first + 1])
-    return text[first], lines.starts[first], lines.ends[first + 1], content
+    return text[first], lines.starts[first], lines.ends[first + 1], mix(content + between)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

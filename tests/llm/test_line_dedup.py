@@ -45,5 +45,11 @@ def test_short_passages_equal_a_search_by_lines(spark):
     assert {r.doc_id: r.text.split() for r in drop_repeated_lines(table).collect()} == want
 
 
+def test_each_spelling_has_its_own_first_place(spark):
+    docs = [(0, "red\n\nblue"), *((i, "red\nblue\nown " + str(i)) for i in range(1, 5))]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {0: "red\n\nblue", 1: "red\nblue\nown 1", 2: "own 2", 3: "own 3", 4: "own 4"}
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
