@@ -6,6 +6,10 @@ sizes. A bounded sample of labelled texts gives landmarks (Nyström's approximat
 kernel) and a ridge regression of each language against the rest. Since the kernel is linear
 in the slots, landmarks and regressions fold into one matrix, and a batch of texts is scored
 by one matrix product.
+
+The regression only tells languages apart: its scores add up to one even for a text unlike all
+of them. How much a text is like its language at all is measured by the share of its slots
+that are usual there, less what any text would share by chance.
 """
 
 from __future__ import annotations
@@ -24,12 +28,14 @@ from cinelytics.llm.words import slices, text_bytes
 SLOTS = 1 << 15
 LONGEST = 4
 UNKNOWN = "und"
+USUAL = 0.01  # of a language's sampled texts hold a slot that is usual there
 
 
 class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # slots x languages
     bias: np.ndarray
+    usual: np.ndarray  # slots x languages: 1 where the slot is usual in the language
 
 
 def slot_sets(column: pa.Array) -> np.ndarray:
@@ -78,7 +84,18 @@ def fit(packed: list[bytes], labels: list[str], landmarks: int = 256, ridge: flo
     gram = centred.T @ (centred * balance[:, None]) + ridge * np.eye(features.shape[1])
     coefficients = np.linalg.solve(gram, centred.T @ ((targets - target_mean) * balance[:, None]))
     weights = chosen.T @ (root @ coefficients)
-    return Model(languages, weights.astype(np.float32), (target_mean - mean @ coefficients).astype(np.float32))
+    usual = np.zeros((SLOTS, len(languages)), dtype=np.float32)
+    for i, language in enumerate(languages):
+        own = [p for p, label in zip(packed, labels) if label == language]
+        held = sum(np.unpackbits(np.frombuffer(p, dtype=np.uint8)).astype(np.int32) for p in own)
+        usual[:, i] = held >= max(1, USUAL * len(own))
+    return Model(languages, weights.astype(np.float32), (target_mean - mean @ coefficients).astype(np.float32), usual)
+
+
+def _likeness(hits: np.ndarray, size: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """From 0 (chance) to 1 (all slots are usual): how much each text is like the language it is most like."""
+    chance = usual.mean(axis=0)
+    return np.clip((hits / np.maximum(size, 1e-9) - chance) / np.maximum(1 - chance, 1e-9), 0, 1).max(axis=1)
 
 
 def learn(labelled: DataFrame, per_language: int = 500) -> Model:
@@ -99,7 +116,8 @@ def learn(labelled: DataFrame, per_language: int = 500) -> Model:
 
     rows = sample.select("text", "lang").mapInArrow(encode, "slots binary, lang string").collect()
     if not rows:
-        return Model([], np.zeros((SLOTS, 0), dtype=np.float32), np.zeros(0, dtype=np.float32))
+        none = np.zeros((SLOTS, 0), dtype=np.float32)
+        return Model([], none, np.zeros(0, dtype=np.float32), none)
     known = sorted((r["lang"], bytes(r["slots"])) for r in rows)
     return fit([slots for _, slots in known], [lang for lang, _ in known])
 
@@ -109,29 +127,39 @@ def _has_letter(text: str | None) -> bool:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of `docs` with `lang_pred` and `lang_score` (0 to 1) for their `text`, which is all that is looked at.
+    """The rows of `docs` with `lang_pred`, `lang_score` and `lang_likeness` for their `text`, which is all that is looked at.
 
-    A null text, one without letters, or any text if no language was learned, is `und` with
-    score 0. All other columns are kept, so none may have these two names.
+    The score (0 to 1) tells how clearly it is this language rather than another one that was
+    learned, the likeness (0 to 1) how much the text is like any of them; it doesn't depend on
+    how many there are. A null text, one without letters, or any text if no language was
+    learned, is `und` with 0 for both. All other columns are kept, so none may have these names.
     """
     names = docs.columns
+    n = len(model.languages)
+    columns = np.concatenate([model.weights, model.usual, np.ones((SLOTS, 1), dtype=np.float32)], axis=1)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array([*model.languages, UNKNOWN], dtype=object)
         for part in (p for batch in batches for p in slices(batch, "text")):
-            best, score = [], []
+            best, score, likeness = [], [], []
             for at in range(0, part.num_rows, 256):
                 texts = part.column("text").slice(at, 256)
-                guess = _unit_rows(slot_sets(texts)) @ model.weights + model.bias
+                products = _unit_rows(slot_sets(texts)) @ columns
+                guess = products[:, :n] + model.bias
                 top = guess.argmax(axis=1) if model.languages else np.zeros(len(texts), dtype=np.int64)
                 named = np.array([bool(model.languages) and _has_letter(t) for t in texts.to_pylist()], dtype=bool)
                 value = guess[np.arange(len(top)), top] if model.languages else np.zeros(len(top))
                 best.append(np.where(named, top, len(languages) - 1))
                 score.append(np.where(named, np.clip(value, 0, 1), 0).astype(np.float64))
+                like = _likeness(products[:, n:-1], products[:, -1:], model.usual) if model.languages else value
+                likeness.append(np.where(named, like, 0).astype(np.float64))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(languages[np.concatenate(best)], pa.string()), pa.array(np.concatenate(score))],
-                [*names, "lang_pred", "lang_score"],
+                [
+                    *part.columns, pa.array(languages[np.concatenate(best)], pa.string()),
+                    pa.array(np.concatenate(score)), pa.array(np.concatenate(likeness)),
+                ],
+                [*names, "lang_pred", "lang_score", "lang_likeness"],
             )
 
-    added = StructType.fromDDL("lang_pred string, lang_score double")
+    added = StructType.fromDDL("lang_pred string, lang_score double, lang_likeness double")
     return docs.mapInArrow(predict, StructType([*docs.schema.fields, *added.fields]))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from cinelytics.llm import decontaminate, language_id, line_dedup, near_dedup, packing
 from cinelytics.session import new_run_dir
 
-LEAST_SCORE = 0.2  # of a text that resembles a known language at all
+LEAST_LIKENESS = 0.45  # 14,000 labelled texts that were not learned from all have more than 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters or unlike all languages go."""
     found = language_id.identify(docs, language_id.learn(docs))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE)).select(docs.columns)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_likeness") >= LEAST_LIKENESS)).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Language identification measured on documents it never learned from."""
 
 import os
+import random
 
+from corpus_pipeline import known_language
 from cinelytics.llm.jobs import document_languages
 from cinelytics.llm.language_id import identify, learn
 
@@ -22,3 +24,15 @@ def test_texts_without_letters_and_empty_tables(spark):
     nothing = learn(docs.where("false"))
     assert {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
     assert identify(docs.where("false"), nothing).count() == 0
+
+
+def test_texts_unlike_all_languages_go_and_clean_ones_stay(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    # Random characters and sentences in other languages, made up for the test.
+    pick = random.Random(5)
+    strange = ["".join(pick.choice("qwxzkjvbpfgh0123456789#$%&*+=/") for _ in range(n)) for n in (200, 2000, 20000)]
+    strange += ["Старый дом стоит у реки, и никто в нём давно не живёт.", "古い家は川のそばに立っていて、長い間誰も住んでいません。"]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(strange)], docs.schema)
+    kept = {r.doc_id for r in known_language(spark, docs.unionByName(added), root).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").select("doc_id").collect()}
