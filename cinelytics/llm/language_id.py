@@ -99,13 +99,15 @@ def _likeness(hits: np.ndarray, size: np.ndarray, usual: np.ndarray) -> np.ndarr
 
 
 def learn(labelled: DataFrame, per_language: int = 500) -> Model:
-    """Fit on at most `per_language` texts of each language of `labelled` (text, lang), chosen by a hash of the text.
+    """Fit on at most `per_language` different texts of each language of `labelled` (text, lang), chosen by a hash of the text.
 
     Rows without text or language are left out. Only the sample's slot sets reach the driver.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    texts = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = texts.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    order = Window.partitionBy("lang").orderBy("hash")
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    # Only hashes are ranked, so that copies shrink to one before texts are moved.
+    chosen = texts.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language)
+    sample = texts.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):

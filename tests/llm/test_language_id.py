@@ -36,3 +36,9 @@ def test_texts_unlike_all_languages_go_and_clean_ones_stay(spark):
     added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(strange)], docs.schema)
     kept = {r.doc_id for r in known_language(spark, docs.unionByName(added), root).select("doc_id").collect()}
     assert kept == {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").select("doc_id").collect()}
+
+
+def test_copies_of_a_text_take_one_place_in_the_sample(spark):
+    rows = [(f"made up text number {i * i}", lang) for i in range(20) for lang in ("en", "de")]
+    once, often = (spark.createDataFrame(rows * n, "text string, lang string") for n in (1, 30))
+    assert (learn(once, per_language=8).weights == learn(often, per_language=8).weights).all()
