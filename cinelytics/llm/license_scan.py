@@ -2,7 +2,8 @@
 
 A rule is a regular expression over a text's words, with a keyword that must occur before the
 expression is tried. Every license name gives three rules: a grant ("licensed under the ..."),
-a title with its version, and the bare name. Where findings overlap, one that lies inside a
+a title with its version, and the bare name. Usual short spellings and typical sentences of the
+license texts have rules of their own. Where findings overlap, one that lies inside a
 finding of a stronger kind is dropped, so a grant isn't also reported as a mention.
 """
 
@@ -82,6 +83,71 @@ LICENSE_NAMES = {
     "commercial": ("commercial", r"commercial licen[cs]e"),
 }
 
+# Usual short spellings that name a license at once: label, keyword, expression. They count as titles, or as grants after "licensed under".
+SPELLINGS = (
+    ("gnu-gpl", "gpl", r"(?:gnu )?gplv?[123](?: 0)?"),
+    ("gnu-lgpl", "lgpl", r"(?:gnu )?lgplv?[23](?: [01])?"),
+    ("gnu-lgpl", "lesser gpl", r"(?:gnu )?lesser gpl"),
+    ("gnu-agpl", "agpl", r"(?:gnu )?agplv?3(?: 0)?"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
+    ("apache", "apache", r"apache (?:v|version )?[12](?: [01])?(?: licen[cs]ed?)?"),
+    ("apache", " asl 2", r"asl 2(?: 0)?"),
+    ("mit", " mit ", r"mit licen[cs]ed"),
+    ("mit", " mit ", r"licen[cs]e mit(?! licen[cs]e)"),
+    ("mit", " mit ", r"mit (?:style|x11) licen[cs]e"),
+    ("bsd-2-clause", "bsd", r"bsd (?:2|two) clause(?: simplified)?(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd(?! licen[cs]e)"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[cs]e"),
+    ("bsd-3-clause", "bsd", r"bsd (?:3|three) clause(?: new or revised)?(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"(?:3|three) clause bsd(?! licen[cs]e)"),
+    ("bsd-4-clause", "bsd", r"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: licen[cs]e)?"),
+    ("bsd", "bsd", r"bsd (?:licen[cs]ed|style licen[cs]e)"),
+    ("isc", " isc ", r"isc licen[cs]ed|licen[cs]e isc(?! licen[cs]e)"),
+    ("mpl", " mpl", r"mpl ?v?[12](?: [01])?"),
+    ("epl", " epl", r"epl ?v?[12](?: 0)?"),
+    ("eupl", " eupl", r"eupl(?: ?v?1(?: [012])?)?"),
+    ("cddl", " cddl", r"cddl(?: ?v?1(?: [01])?)?"),
+    ("artistic", "artistic", r"artistic [12](?: 0)?"),
+    ("boost", "boost", r"boost licen[cs]e"),
+    ("boost", " bsl 1", r"bsl 1 0"),
+    ("python", " psf", r"psf licen[cs]e(?: agreement)?"),
+    ("ofl", " ofl", r"(?:sil )?ofl(?: 1 [01])?"),
+    ("odbl", "odbl", r"odbl(?: 1 0)?"),
+    ("ms-pl", " ms pl ", r"ms pl"),
+    ("ms-rl", " ms rl ", r"ms rl"),
+    ("sspl", "server side", r"server side public licen[cs]e"),
+    ("busl", "business source", r"business source licen[cs]e"),
+)
+# Typical sentences of license texts and of the notices they ask for: label, keyword, expression. They count as grants.
+SENTENCES = (
+    ("mit", "hereby granted free", r"permission is hereby granted free of charge(?! to any person (?:or organization|obtaining a copy of the font))"),
+    ("mit", "software is provided as is", r"the software is provided as is without warranty of any kind"),
+    ("boost", "hereby granted free", r"permission is hereby granted free of charge to any person or organization"),
+    ("ofl", "hereby granted free", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "source and binary forms", r"redistribution and use in source and binary forms"),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:\S+ ){1,30}?may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software"),
+    ("isc", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("postgresql", "and its documentation", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("apache", "in compliance with the license", r"you may not use this file except in compliance with the license"),
+    ("apache", "apache org", r"(?:www )?apache org licenses license 2 0"),
+    ("gpl-notice", "is free software", r"this program is free software you can redistribute it and or modify it"),
+    ("gpl-notice", "verbatim copies", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("lgpl", "is free software", r"this library is free software you can redistribute it and or modify it"),
+    ("mpl", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you want to", r"do what the fuck you want to(?: public licen[cs]e)?"),
+    ("beerware", "buy me a beer", r"you can buy me a beer in return"),
+    ("artistic", "intent of this document", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("openssl", "openssl", r"developed by the openssl project for use in the openssl toolkit"),
+    ("cc0", "creativecommons", r"creativecommons org publicdomain zero"),
+    ("creative-commons", "creativecommons", r"creativecommons org licenses by(?: nc| nd| sa)*"),
+    ("json", "good not evil", r"the software shall be used for good not evil"),
+)
+
 # Kinds of rules, strongest first, with the confidence each gives.
 _VERSION = r"(?: (?:version|v))? v?\d+(?: \d+)?"
 FORMS = (
@@ -106,6 +172,11 @@ def rules() -> list[tuple[int, str, str, str]]:
     out = [(BASE, label, phrase, phrase) for phrase, label in BASE_PHRASES.items()]
     for kind, (_, form) in enumerate(FORMS, 1):
         out += [(kind, label, key, form.replace("NAME", f"(?:{name})")) for label, (key, name) in LICENSE_NAMES.items()]
+        if kind < 3:  # a spelling is a title as it stands
+            whole = form if kind == 1 else "NAME"
+            out += [(kind, label, key, whole.replace("NAME", f"(?:{name})")) for label, key, name in SPELLINGS]
+        if kind == 1:
+            out += [(kind, label, key, sentence) for label, key, sentence in SENTENCES]
         out += [(kind, label, key, expression) for label, key, expression, k in NOTICES if k == kind]
     return out
 
