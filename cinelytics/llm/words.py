@@ -70,7 +70,10 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 
 def _block_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers()
-    if len(values) > BLOCK:  # a single word longer than a block
+    if len(values) > BLOCK:  # a single word, perhaps with the separator before it
+        values = values[starts[0] : ends[0]]
+        starts, ends = starts - starts[0], ends - starts[0]
+    if len(values) > BLOCK:
         h = np.uint64(0)
         for at in range(0, len(values), BLOCK):
             part = values[at : at + BLOCK]
