@@ -1,11 +1,10 @@
-"""Removing word sequences that occur more than once, by parsing documents against all others.
+"""Removing word sequences that occur more than once, by looking up each document's blocks among all others.
 
 The corpus is its own reference. Every document is cut into blocks wherever the smallest hash
 of the short word runs inside a sliding window changes; equal windows lie in blocks with equal
 such hashes, so each window can be looked up by its block. The index holds every block of
-every document. Parsing a document then yields factors: stretches of blocks that stand
-elsewhere as a whole are copied without a look at their words, and only at the ends of
-factors, where a block is known in several versions, are single windows compared.
+every document. A block that stands elsewhere as a whole needs no look at its words; only
+where a block is known in several versions are single windows compared.
 
 Hot blocks are counted before they are shuffled, and no task ever sees all places of one.
 """
@@ -62,7 +61,7 @@ def reference_blocks(keyed: DataFrame, window: int) -> DataFrame:
     return keyed.mapInArrow(cut, "key bigint, first int, size int, name bigint, content bigint")
 
 
-def _factors(blocks: DataFrame) -> DataFrame:
+def _recurring(blocks: DataFrame) -> DataFrame:
     """Per key the blocks that recur or may partly recur: array `parts` of (first, size, state)."""
     versions = blocks.groupBy("name", "content").agg(
         F.count(F.lit(1)).alias("places"), F.min(F.struct("key", "first", "size")).alias("one")
@@ -76,7 +75,7 @@ def _factors(blocks: DataFrame) -> DataFrame:
     return own.unionByName(lent).groupBy("key").agg(F.collect_set(F.struct("first", "size", "state")).alias("parts"))
 
 
-def _compared_windows(keyed: DataFrame, factors: DataFrame, window: int) -> DataFrame:
+def _compared_windows(keyed: DataFrame, recurring: DataFrame, window: int) -> DataFrame:
     """Per key the first words (`also`) of single windows that recur, among blocks known in several versions."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +99,7 @@ def _compared_windows(keyed: DataFrame, factors: DataFrame, window: int) -> Data
                 ["key", "at", "lent", "hash"],
             )
 
-    unsure = factors.where(F.exists("parts", lambda p: p["state"] != COPIED))
+    unsure = recurring.where(F.exists("parts", lambda p: p["state"] != COPIED))
     texts = keyed.join(unsure, "key").dropDuplicates(["key"])
     windows = texts.mapInArrow(cut, "key bigint, at int, lent boolean, hash bigint")
     again = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("hash")
@@ -116,8 +115,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     rows remove each other. A null text has no words. Other columns are ignored.
     """
     keyed = _keyed(docs)
-    factors = stored(_factors(reference_blocks(keyed, window)), "factors")
-    single = _compared_windows(keyed, factors, window)
+    recurring = stored(_recurring(reference_blocks(keyed, window)), "recurring")
+    single = _compared_windows(keyed, recurring, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -148,6 +147,6 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "spans", "text"])
 
-    found = keyed.join(factors, "key", "left").join(single, "key", "left").drop("key")
+    found = keyed.join(recurring, "key", "left").join(single, "key", "left").drop("key")
     shape = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string"
     return found.mapInArrow(cut, shape)
