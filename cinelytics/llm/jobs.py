@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontaminate, language_id, license_scan, line_dedup, near_dedup, packing, substring_dedup, token_files, vector_search
+from cinelytics.llm import (
+    decontaminate,
+    filter_audit,
+    language_id,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_score,
+    substring_dedup,
+    token_files,
+    vector_search,
+)
 from cinelytics.session import new_run_dir
 
 
@@ -62,6 +74,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(texts, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
+def document_quality(spark: SparkSession, root: str, least: float = 0.3) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labelled ones, and whether it reaches `least`."""
+    docs = _table(spark, root, "documents")
+    model = quality_score.learn(docs.where(training_split()), _table(spark, root, "labels"))
+    texts = docs.select("doc_id", (~F.coalesce(training_split(), F.lit(True))).alias("held_out"), "text")
+    score = F.col("quality_score")
+    return quality_score.score_quality(texts, model).select(
+        "doc_id", "held_out", score.alias("score"), (score >= least).cast("int").alias("predicted")
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five usual filters remove from the documents of each language, in every order of the filters."""
+    return filter_audit.filter_steps(filter_audit.failure_cells(_table(spark, root, "documents"), _table(spark, root, "labels")))
+
+
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     vectors = _table(spark, root, "embeddings")
