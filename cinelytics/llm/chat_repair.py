@@ -198,18 +198,16 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     of their own, and other columns are ignored. A chat is handled as a whole, as one row.
     """
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    missing = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
-    chats = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.coalesce(missing, F.lit(0)).cast("bigint").alias("gaps"), F.sort_array(F.collect_list(said)).alias("said")
-    )
+    chats = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("said"))
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            counts: dict[str, list[int]] = {name: [] for name in ("blank", "duplicate", "truncated", "illegal", "cost")}
+            counts: dict[str, list[int]] = {name: [] for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
             audits, repaired = [], []
-            for chat in batch.column("said"):
-                said = [(t["role"], t["text"]) for t in chat.as_py()]
+            for chat in batch.column("said").to_pylist():
+                said, numbers = [(t["role"], t["text"]) for t in chat], {t["turn"] for t in chat} - {None}
+                counts["gaps"].append(max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0)
                 found = faults(said)
                 cost, audit = cheapest_edits(said, found)
                 for name in ("blank", "duplicate", "truncated"):
@@ -220,10 +218,10 @@ def repair_chats(turns: DataFrame) -> DataFrame:
                 repaired.append([{"role": r, "text": t} for r, t in apply_edits(said, audit)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("conv_id"), batch.column("gaps"), *(pa.array(v, pa.int64()) for v in counts.values()),
+                    batch.column("conv_id"), *(pa.array(v, pa.int64()) for v in counts.values()),
                     pa.array(audits, pa.string()), pa.array(repaired, shape),
                 ],
-                ["conv_id", "gaps", *counts, "audit", "turns"],
+                ["conv_id", *counts, "audit", "turns"],
             )
 
     return chats.mapInArrow(repair, REPAIRED_SCHEMA)
