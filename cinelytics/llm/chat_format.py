@@ -8,6 +8,7 @@ one, the template rewrites its history and no span can be trusted; such chats ar
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -28,6 +29,10 @@ FORMATTED_SCHEMA = (
     "conv_id bigint, formatted string, rewrites_history boolean, "
     "turns array<struct<role: string, start: bigint, end: bigint, text_start: bigint, text_end: bigint>>"
 )
+DIGEST_SCHEMA = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint, rewrites_history boolean"
+)
 
 
 def escape(text: str) -> str:
@@ -40,8 +45,8 @@ def unescape(text: str) -> str:
 
 
 def marked_turns(turns: list[tuple[str, str]]) -> str:
-    """The standard template: every turn between control strings that no role or text can contain."""
-    return "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}" for role, text in turns)
+    """The standard template: every turn between control strings, which no escaped role or text contains."""
+    return "".join([f"{TURN}{role}{TEXT}{text}{END}" for role, text in turns])
 
 
 def turn_spans(turns: list[tuple[str, str]], template: Template) -> tuple[str, list[tuple[int, int, int, int]] | None]:
@@ -56,7 +61,9 @@ def turn_spans(turns: list[tuple[str, str]], template: Template) -> tuple[str, l
         if not now.startswith(before):
             return template(turns), None
         probes = [template([*turns[:i], (role, probe)]) for probe in ("0", "1")]
-        head = len(os.path.commonprefix(probes))
+        # Usually only what this turn added needs a look, however long the chat is.
+        known = len(before) if all(p.startswith(before) for p in probes) else 0
+        head = known + len(os.path.commonprefix([p[known:] for p in probes]))
         tail = len(probes[0]) - head - 1
         spans.append((len(before), len(now), min(head, len(now)), max(head, len(now) - tail)))
         before = now
@@ -66,6 +73,7 @@ def turn_spans(turns: list[tuple[str, str]], template: Template) -> tuple[str, l
 def format_chats(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
     """One row per chat of `turns` (conv_id, turn, role, text).
 
+    Roles and texts are escaped before they reach the template, which thus only joins strings.
     Returns conv_id, formatted, rewrites_history and turns (role and character positions, from
     0; null if history is rewritten). Turns are ordered by `turn`, equal ones by role and text,
     null first. Null roles and texts are empty; rows without conv_id form one chat; repeated
@@ -80,10 +88,10 @@ def format_chats(turns: DataFrame, template: Template = marked_turns) -> DataFra
         for batch in batches:
             formatted, spans = [], []
             for chat in batch.column("said"):
-                said = [(t["role"], t["text"]) for t in chat.as_py()]
-                text, places = turn_spans(said, template)
+                said = chat.as_py()
+                text, places = turn_spans([(escape(t["role"]), escape(t["text"])) for t in said], template)
                 formatted.append(text)
-                spans.append(places and [{"role": r, **dict(zip(names, p))} for (r, _), p in zip(said, places)])
+                spans.append(places and [{"role": t["role"], **dict(zip(names, p))} for t, p in zip(said, places)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("conv_id"), pa.array(formatted, pa.string()), pa.array([s is None for s in spans]),
@@ -102,20 +110,28 @@ def chat_digests(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     loss_chars and loss_sha256 (texts of `trained_role`, one after another), formatted_chars
     and rewrites_history.
     """
-    part = lambda start, end: F.substring(F.col("formatted"), (start + 1).cast("int"), (end - start).cast("int"))
-    plain = lambda text: F.regexp_replace(text, rf"([<\[])\\(\\*)(?={_CONTROL})", "$1$2")
-    read = F.transform(
-        "turns",
-        lambda t: F.struct(
-            plain(part(t["start"] + len(TURN), t["text_start"] - len(TEXT))).alias("role"),
-            plain(part(t["text_start"], t["text_end"])).alias("text"),
-        ),
-    )
-    everything = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("read", lambda t: t["role"] == trained_role), lambda t: t["text"]), "")
-    digests = format_chats(turns).withColumn("read", read).withColumn("trained", trained)
-    return digests.select(
-        "conv_id", F.size("read").cast("bigint").alias("n_turns"), F.sha2(everything, 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"), "rewrites_history",
-    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            rows = []
+            for chat in batch.to_pylist():
+                formatted = chat["formatted"]
+                said = [
+                    (
+                        unescape(formatted[t["start"] + len(TURN) : t["text_start"] - len(TEXT)]),
+                        unescape(formatted[t["text_start"] : t["text_end"]]),
+                    )
+                    for t in chat["turns"]
+                ]
+                trained = "".join(text for role, text in said if role == trained_role)
+                everything = "".join(f"{role}\n{text}\n" for role, text in said)
+                rows.append((
+                    chat["conv_id"], len(said), digest(everything), len(trained), digest(trained), len(formatted), chat["rewrites_history"],
+                ))
+            columns = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(shape)]
+            yield pa.RecordBatch.from_arrays(columns, schema=shape)
+
+    types = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
+    shape = pa.schema([(name, types[kind]) for name, kind in (c.split() for c in DIGEST_SCHEMA.split(", "))])
+    return format_chats(turns).mapInArrow(read, DIGEST_SCHEMA)

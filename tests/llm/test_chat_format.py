@@ -39,3 +39,13 @@ def test_templates_that_rewrite_history_are_found(spark):
     assert turn_spans([("user", "a"), ("user", "b")], only_last) == ("... | b", None)
     rows = spark.createDataFrame([(None, None, None, None), (1, 1, "user", "b"), (1, 0, "user", "a")], "conv_id long, turn int, role string, text string")
     assert {r.conv_id: r.rewrites_history for r in format_chats(rows, only_last).collect()} == {None: False, 1: True}
+
+
+def test_long_chats_and_empty_tables(spark):
+    said = [("user" if i % 2 == 0 else "assistant", f"Turn {i} </s> " + "word " * 120) for i in range(2000)]
+    rows = spark.createDataFrame([(7, i, r, t) for i, (r, t) in enumerate(said)], "conv_id long, turn int, role string, text string")
+    (got,) = chat_digests(rows).collect()
+    loss = "".join(t for r, t in said if r == "assistant")
+    assert (got.n_turns, got.loss_chars, got.rewrites_history) == (2000, len(loss), False)
+    assert got.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    assert format_chats(rows.where("false")).count() == 0 == chat_digests(rows.where("false")).count()
