@@ -10,7 +10,6 @@ what the hashes call equal is compared letter by letter.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +23,7 @@ DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 4, 3, 3, 3
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)
 _NEXT = {_START: ("user", _USER), _SYSTEM: ("user", _USER), _USER: ("assistant", _ASSISTANT), _ASSISTANT: ("user", _USER)}
 _SOUND_PAIRS = {"su", "ua", "au"}
-_LAST_CHARACTER = re.compile(r"([^\x20\x09-\x0D])[\x20\x09-\x0D]*\Z")
+_WHITE_SPACE = " \t\n\v\f\r"
 
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
 
@@ -113,13 +112,13 @@ def faults(turns: list[tuple[str, str]]) -> list[str | None]:
     """Each turn's first fault: `blank`, `duplicate` (of an earlier turn), `truncated`, or None."""
     found, seen = [], set()
     for turn in turns:
-        last = _LAST_CHARACTER.search(turn[1])
-        if not last:
+        text = turn[1].rstrip(_WHITE_SPACE)
+        if not text:
             found.append("blank")
         elif turn in seen:
             found.append("duplicate")
         else:
-            found.append(None if last[1] in ".!?" else "truncated")
+            found.append(None if text[-1] in ".!?" else "truncated")
         seen.add(turn)
     return found
 
