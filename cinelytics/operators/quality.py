@@ -117,6 +117,18 @@ FOREIGN_KEYS = (
     ("payments", "user_id", "users", "user_id"),
 )
 
+# The same for the tables that are loaded apart, and the keys that lead to them.
+LINKED_KEYS = (
+    ("seasons", "content_id", "content", "content_id"),
+    ("episodes", "season_id", "seasons", "season_id"),
+    ("content_links", "source_id", "content", "content_id"),
+    ("content_links", "target_id", "content", "content_id"),
+    ("reports", "reporter_id", "users", "user_id"),
+    ("reports", "moderator_id", "users", "user_id"),
+    ("reports", "content_id", "content", "content_id"),
+    ("plays", "episode_id", "episodes", "episode_id"),
+)
+
 
 def first_column(table: str) -> str:
     return TABLE_COLUMNS[table][0][0]

@@ -56,6 +56,14 @@ def cascade_delete_suspended(spark: SparkSession, root: str) -> DataFrame:
     return _outcomes(spark, "cascade_delete_suspended", cascade.cascade_delete_suspended(_t(spark, root)))
 
 
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Delete podcasts, fifth and later seasons and accounts that never paid, as far as nothing else points at them."""
+    t = _t(spark, root)
+    podcasts = t.content.join(t.categories.where("category_name = 'Podcast'"), "category_id", "left_semi")
+    keys = {"content": podcasts, "seasons": t.seasons.where("season_number >= 5"), "users": t.users.where("last_paid_at is null")}
+    return _outcomes(spark, "cascade_delete", cascade.delete_with_children(t, keys))
+
+
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     users = lifecycle.update_rows(t.users, lifecycle.user_fixes(t.users), "user_id")

@@ -43,6 +43,14 @@ TABLE_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
                          ("user_id", "bigint"), ("email", "string"), ("user_name", "string"), ("phone", "string"),
                          ("birth_date", "date"), ("city", "string"), ("plan_id", "bigint"),
                          ("referrer_id", "bigint")),
+    "seasons": (("season_id", "bigint"), ("content_id", "bigint"), ("season_number", "int"), ("season_title", "string"),
+                ("season_year", "int")),
+    "episodes": (("episode_id", "bigint"), ("season_id", "bigint"), ("episode_number", "int"), ("episode_title", "string"),
+                 ("duration_min", "int"), ("synopsis", "string")),
+    "content_links": (("source_id", "bigint"), ("target_id", "bigint"), ("link_type", "string"), ("description", "string")),
+    "reports": (("report_id", "bigint"), ("reporter_id", "bigint"), ("content_id", "bigint"), ("reason", "string"),
+                ("reported_at", "timestamp_ntz"), ("status", "string"), ("moderator_id", "bigint"),
+                ("resolved_at", "timestamp_ntz"), ("moderator_note", "string")),
 }
 
 _TYPES = {
@@ -56,7 +64,9 @@ _TYPES = {
     "decimal(5,2)": DecimalType(5, 2),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
+# Tables that refer to titles and accounts but are delivered and loaded apart from the others.
+LINKED_TABLES: tuple[str, ...] = ("seasons", "episodes", "content_links", "reports")
+TABLE_NAMES: tuple[str, ...] = tuple(n for n in TABLE_COLUMNS if n not in LINKED_TABLES)
 
 # Column whose value names one delivered row; rows equal in it are copies of one row.
 ROW_KEY: dict[str, str | None] = {
@@ -72,6 +82,10 @@ ROW_KEY: dict[str, str | None] = {
     "favorites": None,
     "payments": "payment_id",
     "account_requests": "seq",
+    "seasons": "season_id",
+    "episodes": "episode_id",
+    "content_links": None,
+    "reports": "report_id",
 }
 
 

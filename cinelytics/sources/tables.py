@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cinelytics.schema import ROW_KEY, TABLE_NAMES, schema_of
+from cinelytics.schema import ROW_KEY, TABLE_COLUMNS, TABLE_NAMES, schema_of
 
 
 def scan_table(
@@ -42,7 +42,7 @@ def once(df: DataFrame, name: str, *columns: str, where: Column | None = None) -
 
 
 class Tables:
-    """The twelve tables of one data set, read lazily from Parquet.
+    """The tables of one data set, read lazily from Parquet.
 
     `tables.plays` is the table as stored; `tables.once("plays")` has each delivered row once.
     A bundle of tables known to hold no repeated rows (`unique_rows=True`) returns them as
@@ -90,12 +90,10 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables replace these; it keeps this bundle's unique-rows
         promise, which the given tables must then keep too."""
-        merged = {n: self.table(n) for n in TABLE_NAMES if n in self._frames or self.root is not None}
-        merged.update(frames)
-        return Tables(self.spark, None, merged, unique_rows=self.unique_rows)
+        return Tables(self.spark, self.root, self._frames | frames, self.suffix, self.unique_rows)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
+        if name in TABLE_COLUMNS:
             return self.table(name)
         raise AttributeError(name)
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cinelytics.schema import TABLE_NAMES
+from cinelytics.schema import TABLE_COLUMNS
 from cinelytics.session import build_session
 
 
@@ -34,7 +34,7 @@ def odd():
 
 def duck(root: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in TABLE_COLUMNS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

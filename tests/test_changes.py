@@ -15,6 +15,7 @@ CASES = [
     ("update_popularity", lifecycle.UPDATE_POPULARITY_SQL),
     ("reactivate_accounts", lifecycle.REACTIVATE_ACCOUNTS_SQL),
     ("cascade_delete_suspended", cascade.CASCADE_DELETE_SUSPENDED_SQL),
+    ("cascade_delete", cascade.CASCADE_DELETE_SQL),
     ("update_rows", lifecycle.UPDATE_ROWS_SQL),
     ("assign_ids", lifecycle.ASSIGN_IDS_SQL),
     ("append_rows", lifecycle.APPEND_ROWS_SQL),
