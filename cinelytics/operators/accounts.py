@@ -13,7 +13,7 @@ from cinelytics.functions.exprs import as_ts, months_since, whole_days
 from cinelytics.functions.sqltext import AS_OF, months_between
 from cinelytics.functions.sqltext import whole_days as sql_whole_days
 from cinelytics.schema import OVERDUE_DAYS, PLAN_NAMES, TABLE_NAMES
-from cinelytics.sources.tables import Tables
+from cinelytics.sources.tables import Tables, only_ids
 
 AS_OF_DEFAULT = "2026-07-01 00:00:00"
 
@@ -207,12 +207,13 @@ SELECT user_id, status FROM users u WHERE EXISTS (
 """
 
 
-def next_charge(t: Tables, as_of: str = AS_OF_DEFAULT, user_ids: list[int] | None = None) -> DataFrame:
+def next_charge(t: Tables, as_of: str = AS_OF_DEFAULT, user_ids: list[int] | DataFrame | None = None) -> DataFrame:
     """Each account's next monthly charge: price less 15% (> 24 months), 10% (> 12), else 5% for a referrer
-    of an active account; discounts never stack. Unknown plan: amount -1 and no discount."""
+    of an active account; discounts never stack. Unknown plan: amount -1 and no discount.
+    `user_ids`, a list or a frame with that column, limits the report to some accounts."""
     plans = t.plans.select("plan_id", "monthly_price")
     referrers = active_referral_counts(t).select("user_id", F.lit(True).alias("_refers"))
-    users = t.users if user_ids is None else t.users.where(F.col("user_id").isin(user_ids))
+    users = only_ids(t.users, "user_id", user_ids)
     df = (
         users.select("user_id", "registered_at", "plan_id")
         .join(plans, "plan_id", "left")
@@ -357,7 +358,11 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*)
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """Rows, and per column nulls, exact distinct values, minimum and maximum shown as text."""
+    """Rows, and per column nulls, exact distinct values, minimum and maximum shown as text.
+
+    Distinct values are counted in two steps, first per column and value, then per column, so
+    copies of a value shrink to one before anything is shuffled.
+    """
     def text(c, dtype: str):
         if dtype.startswith("timestamp"):
             return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
@@ -367,20 +372,23 @@ def profile_table(df: DataFrame) -> DataFrame:
     for name, dtype in df.dtypes:
         aggs += [
             F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"),
-            F.countDistinct(name).alias(f"{name}__distinct"),
             text(F.min(name), dtype).alias(f"{name}__min"),
             text(F.max(name), dtype).alias(f"{name}__max"),
         ]
-    wide = df.agg(*aggs)
     rows = [
         F.struct(
-            F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"),
-            F.col(f"{name}__nulls").alias("null_count"), F.col(f"{name}__distinct").alias("distinct_count"),
+            F.lit(name).alias("column_name"), F.col("_rows").alias("row_count"), F.col(f"{name}__nulls").alias("null_count"),
             F.col(f"{name}__min").alias("min_value"), F.col(f"{name}__max").alias("max_value"),
         )
         for name, _ in df.dtypes
     ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    ranges = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in df.columns])
+    values = df.select(F.inline(cells)).where("value is not null").distinct()
+    distinct = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return ranges.join(distinct, "column_name", "left").select(
+        "column_name", "row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "min_value", "max_value"
+    )
 
 
 def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:

@@ -4,11 +4,13 @@ Parquet tables take no UPDATE or DELETE, and a whole batch must behave as if its
 one at a time in `seq` order. So each job first decides every request's outcome with joins
 and aggregations, then derives each new table from the accepted requests only: a request
 changes all of its rows or none. A job returns a `Change`: the new tables and one outcome row
-per request. `write_change` stores both in a fresh folder; inputs are never overwritten.
+per request. `write_change` stores both in a fresh folder, of large tables only what changed;
+inputs are never overwritten.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,23 +36,58 @@ from cinelytics.schema import (
 )
 from cinelytics.session import checkpoint_dir
 from cinelytics.sources.tables import Tables
+from cinelytics.sources.versions import TableStore
 
 AS_OF = "2026-07-01 00:00:00"
 
 
 @dataclass
 class Change:
-    """New versions of the changed tables, and one outcome row per request."""
+    """New versions of the changed tables, and one outcome row per request.
+
+    `added` and `removed` say how little of a table differs: it only gains these rows, or loses
+    those whose column (first) holds one of these values (second, a column of that name).
+    """
 
     tables: dict[str, DataFrame]
     outcomes: DataFrame
     extra: dict[str, DataFrame] = field(default_factory=dict)
-
-
-def write_change(change: Change, base: str) -> DataFrame:
-    """Store every changed table, the outcomes and any extra frames under `base`; return the outcomes read back."""
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, tuple[str, DataFrame]] = field(default_factory=dict)
+
+
+def _without(table: DataFrame, key: str, victims: DataFrame, folder: str) -> list[str]:
+    """Write the files of `table` that hold victims again without them; return all files of the new version."""
+    hit = table.select("_metadata.file_path", key).join(victims, key, "left_semi").select("file_path").distinct()
+    # Spark names local files with one slash here and three there.
+    files = {re.sub("^file:/+", "file:/", f) for f in table.inputFiles()}
+    touched = {re.sub("^file:/+", "file:/", r.file_path) for r in hit.collect()}
+    if not touched:
+        return sorted(files)
+    if not touched <= files:
+        touched = files
+    rest = table.sparkSession.read.schema(table.schema).parquet(*sorted(touched))
+    rest.join(victims, key, "left_anti").select(*table.columns).write.parquet(folder)
+    return [*sorted(files - touched), folder]
+
+
+def write_change(change: Change, base: str, before: Tables | None = None) -> DataFrame:
+    """Store every changed table, the outcomes and any extra frames under `base`; return the outcomes read back.
+
+    Where `before`, the tables that were changed, are stored themselves, their files become part
+    of the new version: only new rows are written, and files that held removed ones. The new
+    versions are found by name in the `TableStore` of `base`.
+    """
+    versions = {}
     for name, df in change.tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        folder, old = f"{base}/{name}", before.paths_of(name) if before else None
+        if old and name in change.removed:
+            versions[name] = _without(before.table(name), *change.removed[name], folder)
+            continue
+        versions[name] = [*old, folder] if old and name in change.added else [folder]
+        (change.added[name] if len(versions[name]) > 1 else df).write.mode("errorifexists").parquet(folder)
+    if versions:
+        TableStore(change.outcomes.sparkSession, base).switch(versions)
     for name, df in change.extra.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
     change.outcomes.write.mode("errorifexists").parquet(f"{base}/outcomes")
@@ -217,7 +254,10 @@ def register_users(t: Tables, as_of: str = AS_OF, requests: DataFrame | None = N
     outcomes = decided.join(accepted.select("seq", "new_user_id"), "seq", "left").select(
         "seq", "accepted", "error_code", F.col("new_user_id").alias("user_id")
     )
-    return Change({"users": users, "profiles": t.profiles.unionByName(new_profiles), "payments": payments}, outcomes)
+    return Change(
+        {"users": users, "profiles": t.profiles.unionByName(new_profiles), "payments": payments}, outcomes,
+        added={"profiles": new_profiles, "payments": new_payments},
+    )
 
 
 REGISTER_USERS_SQL = f"""
@@ -282,7 +322,7 @@ def change_plans(t: Tables, as_of: str = AS_OF, requests: DataFrame | None = Non
     payments = t.payments.unionByName(new_payments)
     users = apply_reactivations(users, payments, as_of)
     outcomes = decided.select("seq", "accepted", "error_code", "excess_profiles")
-    return Change({"users": users, "payments": payments}, outcomes)
+    return Change({"users": users, "payments": payments}, outcomes, added={"payments": new_payments})
 
 
 CHANGE_PLANS_SQL = f"""
@@ -340,7 +380,7 @@ def renew_subscriptions(t: Tables, as_of: str = AS_OF) -> Change:
         F.count_if(~F.col("accepted")).alias("failed"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
-    return Change({"users": users, "payments": payments}, outcomes, {"totals": totals})
+    return Change({"users": users, "payments": payments}, outcomes, {"totals": totals}, {"payments": new_payments})
 
 
 # Erasure --------------------------------------------------------------------------------------
@@ -353,30 +393,24 @@ def erasure_targets(t: Tables, emails: DataFrame) -> DataFrame:
     return single.where(F.col("_n") == 1).select("email", "user_id")
 
 
-def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, dict[str, tuple[str, DataFrame]]]:
     """Remove the given users (column `user_id`) with everything that belongs to them.
 
-    Returns the new tables and the removed-row counts per table, plus `referrer_links`: the
-    remaining users whose referrer was cleared.
+    Returns the new tables, the removed-row counts per table, plus `referrer_links`: the
+    remaining users whose referrer was cleared, and what was removed (see `Change`).
     """
     # Both frames are as small as the set of erased accounts; checkpointing them once keeps every
     # table's split from rescanning users and profiles and lets Spark broadcast them by their real size.
     checkpoint_dir(t.spark)
     doomed = doomed.select("user_id").distinct().checkpoint()
     gone_profiles = t.profiles.join(doomed, "user_id", "left_semi").select("profile_id").checkpoint()
+    victims = dict.fromkeys(("plays", "ratings", "favorites"), ("profile_id", gone_profiles))
+    victims |= dict.fromkeys(("profiles", "payments", "users"), ("user_id", doomed))
     kept, removed = {}, []
-
-    def split(name: str, df: DataFrame, key: str, victims: DataFrame) -> None:
-        flagged = df.join(victims.select(key, F.lit(True).alias("_gone")).distinct(), key, "left")
-        gone = F.coalesce(F.col("_gone"), F.lit(False))
-        kept[name] = flagged.where(~gone).select(*df.columns)
-        removed.append(flagged.agg(F.count_if(gone).alias("rows_removed")).select(F.lit(name).alias("table_name"), "rows_removed"))
-
-    for name in ("plays", "ratings", "favorites"):
-        split(name, t.table(name), "profile_id", gone_profiles)
-    split("profiles", t.profiles, "user_id", doomed)
-    split("payments", t.payments, "user_id", doomed)
-    split("users", t.users, "user_id", doomed)
+    for name, (key, gone) in victims.items():
+        kept[name] = t.table(name).join(gone, key, "left_anti").select(*t.table(name).columns)
+        lost = t.table(name).select(key).join(gone, key, "left_semi").agg(F.count(F.lit(1)).alias("rows_removed"))
+        removed.append(lost.select(F.lit(name).alias("table_name"), "rows_removed"))
     cleared = doomed.select(F.col("user_id").alias("referrer_id"), F.lit(True).alias("_clear"))
     users = kept["users"].join(cleared, "referrer_id", "left")
     clear = F.coalesce(F.col("_clear"), F.lit(False))
@@ -385,19 +419,20 @@ def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], Dat
         *[F.when(clear, F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c) if c == "referrer_id" else F.col(c)
           for c in columns_of("users")]
     )
-    return kept, reduce(DataFrame.unionByName, removed)
+    del victims["users"]  # other accounts lose their referrer
+    return kept, reduce(DataFrame.unionByName, removed), victims
 
 
 def erase_accounts(t: Tables, requests: DataFrame | None = None) -> Change:
     """Apply ERASE requests by exact email; an address held by no user or by several changes nothing."""
     reqs = requests if requests is not None else t.account_requests.where(F.col("kind") == "ERASE")
     targets = erasure_targets(t, reqs)
-    tables, removed = erase_users(t, targets)
+    tables, removed, victims = erase_users(t, targets)
     outcomes = reqs.select("seq", "email").join(targets, "email", "left").select(
         "seq", F.col("user_id").isNotNull().alias("accepted"),
         F.when(F.col("user_id").isNull(), F.lit(ERR_NO_DATA)).cast("int").alias("error_code"), "user_id",
     )
-    return Change(tables, outcomes, {"removed": removed})
+    return Change(tables, outcomes, {"removed": removed}, removed=victims)
 
 
 ERASE_ACCOUNTS_SQL = """

@@ -205,7 +205,7 @@ def apply_account_requests(t: Tables, as_of: str = AS_OF) -> Change:
     grown = t.with_tables(
         users=users, profiles=t.profiles.unionByName(new_profiles), payments=t.payments.unionByName(new_pay)
     )
-    tables, _ = erase_users(grown, deaths.select("user_id"))
+    tables, *_ = erase_users(grown, deaths.select("user_id"))
     tables["users"] = apply_reactivations(tables["users"], tables["payments"], as_of)
 
     reg_ids = regs.select("seq", F.col("new_user_id").alias("_new"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cascade, gates, lifecycle, queue
+from cinelytics.operators import cascade, gates, lifecycle, merging, queue
+from cinelytics.plans.storage import service_tables
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import Tables
 
@@ -18,42 +19,49 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables.load(spark, root)
 
 
-def _outcomes(spark: SparkSession, job: str, change: lifecycle.Change) -> DataFrame:
-    return lifecycle.write_change(change, new_run_dir(spark, job))
+def _outcomes(t: Tables, job: str, change: lifecycle.Change) -> DataFrame:
+    return lifecycle.write_change(change, new_run_dir(t.spark, job), t)
 
 
-def _extra(spark: SparkSession, job: str, change: lifecycle.Change, name: str) -> DataFrame:
-    base = new_run_dir(spark, job)
-    lifecycle.write_change(change, base)
-    return spark.read.parquet(f"{base}/{name}")
+def _extra(t: Tables, job: str, change: lifecycle.Change, name: str) -> DataFrame:
+    base = new_run_dir(t.spark, job)
+    lifecycle.write_change(change, base, t)
+    return t.spark.read.parquet(f"{base}/{name}")
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "register_users", lifecycle.register_users(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "register_users", lifecycle.register_users(t))
 
 
 def change_plans(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "change_plans", lifecycle.change_plans(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "change_plans", lifecycle.change_plans(t))
 
 
 def renew_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return _extra(spark, "renew_subscriptions", lifecycle.renew_subscriptions(_t(spark, root)), "totals")
+    t = _t(spark, root)
+    return _extra(t, "renew_subscriptions", lifecycle.renew_subscriptions(t), "totals")
 
 
 def erase_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _extra(spark, "erase_accounts", lifecycle.erase_accounts(_t(spark, root)), "removed")
+    t = _t(spark, root)
+    return _extra(t, "erase_accounts", lifecycle.erase_accounts(t), "removed")
 
 
 def update_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "update_popularity", lifecycle.update_popularity(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "update_popularity", lifecycle.update_popularity(t))
 
 
 def reactivate_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "reactivate_accounts", lifecycle.reactivate_accounts(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "reactivate_accounts", lifecycle.reactivate_accounts(t))
 
 
 def cascade_delete_suspended(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "cascade_delete_suspended", cascade.cascade_delete_suspended(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "cascade_delete_suspended", cascade.cascade_delete_suspended(t))
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +69,12 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     podcasts = t.content.join(t.categories.where("category_name = 'Podcast'"), "category_id", "left_semi")
     keys = {"content": podcasts, "seasons": t.seasons.where("season_number >= 5"), "users": t.users.where("last_paid_at is null")}
-    return _outcomes(spark, "cascade_delete", cascade.delete_with_children(t, keys))
+    return _outcomes(t, "cascade_delete", cascade.delete_with_children(t, keys))
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _outcomes(t, "merge_accounts", merging.merge_duplicate_accounts(t))
 
 
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -101,9 +114,20 @@ def _gate(spark: SparkSession, job: str, judged: DataFrame, key: str, keep: list
 
 
 def gate_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Judge arriving plays: accepted ones that the stored plays lack become part of them, rejected ones are kept apart."""
     t = _t(spark, root)
     judged = gates.gate_plays(t.once("plays"), t.profiles, t.users)
-    return _gate(spark, "gate_plays", judged, "play_id", [])
+    tables, base = service_tables(spark, root), new_run_dir(spark, "gate_plays")
+    known = tables.paths("plays")
+    if known:
+        stored = tables.read("plays").select("play_id", F.lit(True).alias("stored"))
+        judged = judged.join(stored, "play_id", "left")
+    judged = judged.withColumn("is_new", F.col("accepted") & (F.col("stored").isNull() if known else F.lit(True))).drop("stored")
+    judged.write.mode("errorifexists").partitionBy("accepted", "is_new").parquet(base)
+    rows = spark.read.schema(judged.schema).parquet(base)
+    if not rows.where("accepted and is_new").isEmpty():
+        tables.switch({"plays": [*(known or []), f"{base}/accepted=true/is_new=true"]})
+    return rows.select("play_id", "accepted", "error_code")
 
 
 def gate_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -119,4 +143,5 @@ def gate_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_account_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _outcomes(spark, "account_requests", queue.apply_account_requests(_t(spark, root)))
+    t = _t(spark, root)
+    return _outcomes(t, "account_requests", queue.apply_account_requests(t))

@@ -12,31 +12,17 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.exprs import as_ts
 from cinelytics.operators import catalog, gates, lifecycle, quality, queue, revenue
-from cinelytics.schema import ROW_KEY, TABLE_NAMES
+from cinelytics.schema import ROW_KEY
 from cinelytics.session import new_run_dir
 from cinelytics.sources import store
 from cinelytics.sources.tables import Tables
+from cinelytics.sources.versions import TableStore
 
 
-def _store_tables(t: Tables, changed: dict[str, DataFrame], folder: str) -> Tables:
-    """Write the changed tables and link the unchanged ones; return the bundle read back."""
-    frames = {}
-    for name in TABLE_NAMES:
-        if name in changed:
-            changed[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-            frames[name] = t.spark.read.schema(t.table(name).schema).parquet(f"{folder}/{name}")
-        else:
-            frames[name] = t.table(name)
-    return Tables(t.spark, None, frames, unique_rows=t.unique_rows)
-
-
-def _reread(t: Tables, written: dict[str, DataFrame], folder: str) -> Tables:
-    """The bundle with the tables a change job wrote under `folder` read back from storage."""
-    frames = {
-        n: t.spark.read.schema(t.table(n).schema).parquet(f"{folder}/{n}") if n in written else t.table(n)
-        for n in TABLE_NAMES
-    }
-    return Tables(t.spark, None, frames, unique_rows=t.unique_rows)
+def _changed(t: Tables, change: lifecycle.Change, folder: str) -> Tables:
+    """Store a change under `folder` and return the tables as they are after it."""
+    lifecycle.write_change(change, folder, t)
+    return t.with_paths(TableStore(t.spark, folder).all_paths())
 
 
 def _new_profiles(t: Tables, since: Column) -> DataFrame:
@@ -55,7 +41,9 @@ def _gated(t: Tables, name: str, judged: DataFrame, base: str, log: list) -> Tab
     log += [("gates", f"{name}.accepted", counts.yes), ("gates", f"{name}.rejected", counts.no)]
     if not counts.no:
         return t
-    return _store_tables(t, {name: t.table(name).join(verdicts.where(~F.col("accepted")).select(key), key, "left_anti")}, f"{base}/gated")
+    rejected = verdicts.where(~F.col("accepted")).select(key)
+    kept = {name: t.table(name).join(rejected, key, "left_anti")}
+    return _changed(t, lifecycle.Change(kept, rejected, removed={name: (key, rejected)}), f"{base}/gated/{name}")
 
 
 def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
@@ -75,10 +63,10 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
     log += [("audit", f"{r.check_name}.{r.table_name}.{r.rule}", r.violations) for r in summary.collect()]
 
     requests = queue.apply_account_requests(t, as_of)
-    outcomes = lifecycle.write_change(requests, f"{base}/requests")
+    t = _changed(t, requests, f"{base}/requests")
+    outcomes = spark.read.parquet(f"{base}/requests/outcomes")
     log += [("requests", f"{r.kind}.{'accepted' if r.accepted else 'rejected'}", r.n)
             for r in outcomes.groupBy("kind", "accepted").agg(F.count(F.lit(1)).alias("n")).collect()]
-    t = _reread(t, requests.tables, f"{base}/requests")
 
     since = as_ts(as_of) - F.expr("INTERVAL 1 DAY")
     t = _gated(t, "profiles", _new_profiles(t, since), base, log)
@@ -86,10 +74,9 @@ def nightly_batch(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00
     t = _gated(t, "ratings", gates.gate_ratings(t.ratings.where(F.col("rated_at") >= since), t.plays, t.content), base, log)
 
     renewal = lifecycle.renew_subscriptions(t, as_of)
-    lifecycle.write_change(renewal, f"{base}/renewal")
+    t = _changed(t, renewal, f"{base}/renewal")
     totals = spark.read.parquet(f"{base}/renewal/totals").first()
     log += [("renewal", "succeeded", totals.succeeded), ("renewal", "failed", totals.failed)]
-    t = _reread(t, renewal.tables, f"{base}/renewal")
 
     popularity = store.refresh_summary(catalog.content_popularity(t, as_of), f"{base}/summaries/content_popularity")
     monthly = store.refresh_summary(revenue.monthly_revenue(t, as_of), f"{base}/summaries/monthly_revenue")

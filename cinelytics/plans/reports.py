@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, coview, generate, graph, models, quality, recommend, revenue, sketches, viewing
+from cinelytics.operators import accounts, coview, generate, graph, models, quality, recommend, revenue, series, sketches, support, viewing
 from cinelytics.operators import catalog as titles
 from cinelytics.sources.tables import Tables
 
@@ -279,3 +279,29 @@ def generate_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def co_viewed_titles(spark: SparkSession, root: str) -> DataFrame:
     return coview.co_viewed_titles(_t(spark, root))
+
+
+def account_briefing(spark: SparkSession, root: str) -> DataFrame:
+    """Briefings on the accounts that the waiting requests name."""
+    t = _t(spark, root)
+    return support.account_briefing(t, t.account_requests)
+
+
+def screen_limit_check(spark: SparkSession, root: str) -> DataFrame:
+    return support.screen_limit_check(_t(spark, root))
+
+
+def viewing_retention(spark: SparkSession, root: str) -> DataFrame:
+    return support.viewing_retention(_t(spark, root))
+
+
+def moderation_report(spark: SparkSession, root: str) -> DataFrame:
+    return support.moderation_report(_t(spark, root))
+
+
+def continue_watching(spark: SparkSession, root: str) -> DataFrame:
+    return series.continue_watching(_t(spark, root))
+
+
+def episode_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    return series.episode_dropoff(_t(spark, root))

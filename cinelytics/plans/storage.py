@@ -1,7 +1,8 @@
-"""Storage jobs: `job(spark, root)` reads the raw tables under `root` and writes to a fresh run folder.
+"""Storage jobs: `job(spark, root)` keeps stored tables of the raw ones under `root`.
 
-The run folder lies under the session's store (see `cinelytics.session.store_root`); each
-job returns what it stored, read back from there.
+Loads and refreshes replace the current version of a table in one step. Jobs that only read a
+stored table find it by name and build it first if no one has. Other jobs write to a fresh run
+folder and return what they stored, read back from there.
 """
 
 from __future__ import annotations
@@ -10,32 +11,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import catalog, quality, revenue
-from cinelytics.session import new_run_dir
+from cinelytics.schema import TABLE_NAMES
+from cinelytics.session import new_run_dir, service_folder
 from cinelytics.sources import store
 from cinelytics.sources.tables import Tables, scan_table
+from cinelytics.sources.versions import TableStore
+
+
+PLAYS, POPULARITY, REVENUE = "plays_by_year", "content_popularity", "monthly_revenue"
+
+
+def service_tables(spark: SparkSession, root: str) -> TableStore:
+    """The stored tables that belong to the raw ones under `root`."""
+    return TableStore(spark, service_folder(spark, root))
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    return store.load_raw_tables(spark, root, new_run_dir(spark, "tables"))
+    tables, folder = service_tables(spark, root), new_run_dir(spark, "tables")
+    report = store.load_raw_tables(spark, root, folder)
+    tables.switch({name: [f"{folder}/{name}"] for name in TABLE_NAMES})
+    return report
 
 
-def _play_store(spark: SparkSession, root: str) -> str:
-    path = new_run_dir(spark, "plays_by_year")
+def _store_plays(spark: SparkSession, root: str) -> str:
+    tables = service_tables(spark, root)
+    path = tables.new_folder(PLAYS)
     store.write_plays_by_year(Tables.load(spark, root).once("plays"), path)
+    tables.switch({PLAYS: [path]})
     return path
 
 
+def _stored_plays(spark: SparkSession, root: str) -> str:
+    paths = service_tables(spark, root).paths(PLAYS)
+    return paths[0] if paths else _store_plays(spark, root)
+
+
 def partition_plays_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return store.partition_row_counts(spark, _play_store(spark, root))
+    return store.partition_row_counts(spark, _store_plays(spark, root))
 
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return store.partition_row_counts(spark, _play_store(spark, root))
+    return store.partition_row_counts(spark, _stored_plays(spark, root))
 
 
 def scan_time_range(spark: SparkSession, root: str) -> DataFrame:
-    path = _play_store(spark, root)
-    return store.scan_time_range(spark, path, "2025-03-01 00:00:00", "2025-09-01 00:00:00")
+    return store.scan_time_range(spark, _stored_plays(spark, root), "2025-03-01 00:00:00", "2025-09-01 00:00:00")
 
 
 def write_clustered_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -47,31 +67,31 @@ def write_clustered_plays(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/plays")
 
 
-def _refresh_popularity(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    path = new_run_dir(spark, "content_popularity")
-    return path, store.refresh_summary(catalog.content_popularity(Tables.load(spark, root)), path)
-
-
-def _refresh_revenue(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    path = new_run_dir(spark, "monthly_revenue")
-    return path, store.refresh_summary(revenue.monthly_revenue(Tables.load(spark, root)), path)
-
-
 def refresh_content_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_popularity(spark, root)[1]
+    tables = service_tables(spark, root)
+    tables.publish({POPULARITY: catalog.content_popularity(Tables.load(spark, root))})
+    return tables.read(POPULARITY)
 
 
 def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _refresh_revenue(spark, root)[1]
+    tables = service_tables(spark, root)
+    tables.publish({REVENUE: revenue.monthly_revenue(Tables.load(spark, root))})
+    return tables.read(REVENUE)
+
+
+def _summary(spark: SparkSession, root: str, name: str) -> DataFrame:
+    paths = service_tables(spark, root).paths(name)
+    if paths:
+        return spark.read.parquet(*paths)
+    return {POPULARITY: refresh_content_popularity, REVENUE: refresh_monthly_revenue}[name](spark, root)
 
 
 def summary_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.summary_revenue_rollup(_refresh_revenue(spark, root)[1])
+    return revenue.summary_revenue_rollup(_summary(spark, root, REVENUE))
 
 
 def summary_freshness(spark: SparkSession, root: str) -> DataFrame:
-    paths = {"content_popularity": _refresh_popularity(spark, root)[0], "monthly_revenue": _refresh_revenue(spark, root)[0]}
-    return store.summary_freshness(spark, paths)
+    return store.summary_freshness({name: _summary(spark, root, name) for name in (POPULARITY, REVENUE)})
 
 
 SUMMARY_FRESHNESS_SQL = f"""

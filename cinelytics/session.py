@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,12 @@ def store_root(spark: SparkSession) -> str:
     return os.path.join(base, "store")
 
 
+def service_folder(spark: SparkSession, root: str) -> str:
+    """The folder that keeps the stored tables of the service whose raw tables lie under `root`."""
+    root = root.rstrip("/")
+    return f"{store_root(spark)}/services/{os.path.basename(root)}-{zlib.crc32(root.encode()):08x}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, so a job never overwrites its own input."""
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex}"

@@ -188,11 +188,11 @@ def refresh_summary(summary: DataFrame, path: str) -> DataFrame:
     return summary.sparkSession.read.parquet(path)
 
 
-def summary_freshness(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def summary_freshness(summaries: dict[str, DataFrame]) -> DataFrame:
     """Row count and latest computation time of each stored summary."""
     out = None
-    for name, path in paths.items():
-        one = spark.read.parquet(path).agg(
+    for name, summary in summaries.items():
+        one = summary.agg(
             F.count(F.lit(1)).alias("rows"), F.max("computed_at").alias("computed_at")
         ).select(F.lit(name).alias("summary_name"), "rows", "computed_at")
         out = one if out is None else out.unionByName(one)

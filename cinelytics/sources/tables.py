@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelytics.schema import ROW_KEY, TABLE_COLUMNS, TABLE_NAMES, schema_of
 
@@ -41,6 +42,13 @@ def once(df: DataFrame, name: str, *columns: str, where: Column | None = None) -
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
+def only_ids(df: DataFrame, key: str, ids: list[int] | DataFrame | None) -> DataFrame:
+    """The rows whose `key` is in `ids`: a short list, which reaches the scan, or a frame with that column; None keeps all."""
+    if ids is None:
+        return df
+    return df.join(ids, key, "left_semi") if isinstance(ids, DataFrame) else df.where(F.col(key).isin(ids))
+
+
 class Tables:
     """The tables of one data set, read lazily from Parquet.
 
@@ -52,13 +60,15 @@ class Tables:
 
     def __init__(
         self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None,
-        suffix: str = ".parquet", unique_rows: bool = False,
+        suffix: str = ".parquet", unique_rows: bool = False, paths: dict[str, list[str]] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.suffix = suffix
         self.unique_rows = unique_rows
-        self._frames = dict(frames or {})
+        self._given = dict(frames or {})
+        self._frames = dict(self._given)
+        self._paths = dict(paths or {})
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
@@ -76,11 +86,18 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None:
+            paths = self.paths_of(name)
+            if paths is None:
                 raise KeyError(name)
-            self._frames[name] = scan_table(self.spark, self.root, name, suffix=self.suffix)
+            self._frames[name] = self.spark.read.schema(schema_of(name)).parquet(*paths)
         return self._frames[name]
 
+    def paths_of(self, name: str) -> list[str] | None:
+        """The stored folders and files that hold the whole table, or None if it is computed."""
+        if name in self._given:
+            return None
+        return self._paths.get(name) or (self.root and [f"{self.root.rstrip('/')}/{name}{self.suffix}"])
+
     def once(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
         """The table's rows that meet `where`, each delivered row once; as stored when the bundle promises unique rows."""
         if self.unique_rows:
@@ -90,7 +107,13 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables replace these; it keeps this bundle's unique-rows
         promise, which the given tables must then keep too."""
-        return Tables(self.spark, self.root, self._frames | frames, self.suffix, self.unique_rows)
+        paths = {n: p for n, p in self._paths.items() if n not in frames}
+        return Tables(self.spark, self.root, self._given | frames, self.suffix, self.unique_rows, paths)
+
+    def with_paths(self, paths: dict[str, list[str]]) -> "Tables":
+        """A bundle where these folders and files hold the given tables; the promise of unique rows stays."""
+        given = {n: df for n, df in self._given.items() if n not in paths}
+        return Tables(self.spark, self.root, given, self.suffix, self.unique_rows, self._paths | paths)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_COLUMNS:

@@ -9,9 +9,10 @@ or repeating rows:
   on replay, so a re-run batch replaces its own output instead of adding to it;
 - stateful gates keep their per-key state in the checkpointed state store.
 
-Redelivered copies are dropped with `dropDuplicatesWithinWatermark`, whose state is bounded
-by the watermark instead of growing with every id ever seen. Watermarks need a
-time-zone-aware timestamp, so the event columns are cast under the session's UTC zone.
+Most jobs drop redelivered copies by their ids, which stay in the state store on disk, so that
+copies count once however late they come. The daily counts forget ids and days beyond their
+watermark. Watermarks need a time-zone-aware timestamp, so the event columns are cast under the
+session's UTC zone.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def _admit_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
 
 def stream_gated_profiles(
     spark: SparkSession, source: str, users: DataFrame, plans: DataFrame, sink: str, checkpoint: str,
-    available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Admit arriving profiles in profile_id order until each account reaches its plan's limit.
 
@@ -145,7 +146,8 @@ def stream_gated_profiles(
     limits = users.select("user_id", "plan_id").join(plans.select("plan_id", "max_profiles"), "plan_id").select(
         "user_id", "max_profiles"
     )
-    arriving = read_stream(spark, source, "profiles").select("profile_id", "user_id").join(limits, "user_id", "left")
+    profiles = once_per_key(read_stream(spark, source, "profiles", files_per_batch), "profile_id")
+    arriving = profiles.select("profile_id", "user_id").join(limits, "user_id", "left")
     unknown = arriving.where(F.col("max_profiles").isNull()).select(
         "profile_id", "user_id", F.lit(False).alias("accepted"), F.lit(ERR_NO_DATA).cast("int").alias("error_code")
     )
@@ -160,16 +162,18 @@ def stream_gated_profiles(
 
 
 def stream_gated_ingest(
-    spark: SparkSession, table: str, source: str, tables: Tables, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, table: str, source: str, tables: Tables, sink: str, checkpoint: str,
+    files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Apply the admission gate of `table` (plays, ratings or profiles) to its rows arriving in
     `source`, against the stored `tables`; accepted and rejected rows are written apart."""
+    how = {"files_per_batch": files_per_batch, "available_now": available_now}
     if table == "plays":
-        return stream_gated_plays(spark, source, tables.profiles, tables.users, sink, checkpoint, available_now=available_now)
+        return stream_gated_plays(spark, source, tables.profiles, tables.users, sink, checkpoint, **how)
     if table == "ratings":
-        return stream_gated_ratings(spark, source, tables.plays, tables.content, sink, checkpoint, available_now=available_now)
+        return stream_gated_ratings(spark, source, tables.plays, tables.content, sink, checkpoint, **how)
     if table == "profiles":
-        return stream_gated_profiles(spark, source, tables.users, tables.plans, sink, checkpoint, available_now=available_now)
+        return stream_gated_profiles(spark, source, tables.users, tables.plans, sink, checkpoint, **how)
     raise ValueError(f"no admission gate for {table}")
 
 
@@ -177,7 +181,7 @@ REACTIVATION_OUT = "user_id bigint, day date, first_paid_at timestamp_ntz"
 
 
 def stream_reactivations(
-    spark: SparkSession, source: str, users: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, users: DataFrame, sink: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Reactivations of non-active accounts, by day, as successful payments arrive in any order.
 
@@ -191,7 +195,7 @@ def stream_reactivations(
         first = paid.groupBy("user_id", F.to_date("paid_at").alias("day")).agg(F.min("paid_at").alias("first_paid_at"))
         first.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
-    stream = read_stream(spark, source, "payments")
+    stream = read_stream(spark, source, "payments", files_per_batch)
     return _start(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
@@ -204,14 +208,15 @@ DAILY_OUT = "play_day date, device string, plays bigint, complete_plays bigint,
 
 
 def stream_daily_plays_by_device(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "21 days", available_now: bool = True
+    spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "21 days", files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Running plays per start day and device, counting rows up to `lateness` late.
 
     Day windows on the start time carry a watermark of `lateness`, which bounds the state.
     Each batch writes the windows it updated; the latest write of a window is its value.
     """
-    plays = read_stream(spark, source, "plays").withColumn("_start", F.col("started_at").cast("timestamp"))
+    plays = read_stream(spark, source, "plays", files_per_batch).withColumn("_start", F.col("started_at").cast("timestamp"))
     plays = plays.withWatermark("_start", lateness).dropDuplicatesWithinWatermark(["play_id"])
     counts = plays.groupBy(F.window("_start", "1 day").alias("w"), "device").agg(
         F.count(F.lit(1)).alias("plays"),

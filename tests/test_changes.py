@@ -4,7 +4,7 @@ import pytest
 from conftest import assert_same, duck
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cascade, gates, lifecycle, recommend
+from cinelytics.operators import cascade, gates, lifecycle, merging, recommend
 from cinelytics.plans import changes
 from cinelytics.sources.tables import Tables
 
@@ -15,6 +15,7 @@ CASES = [
     ("update_popularity", lifecycle.UPDATE_POPULARITY_SQL),
     ("reactivate_accounts", lifecycle.REACTIVATE_ACCOUNTS_SQL),
     ("cascade_delete_suspended", cascade.CASCADE_DELETE_SUSPENDED_SQL),
+    ("merge_duplicate_accounts", merging.MERGE_DUPLICATE_ACCOUNTS_SQL),
     ("cascade_delete", cascade.CASCADE_DELETE_SQL),
     ("update_rows", lifecycle.UPDATE_ROWS_SQL),
     ("assign_ids", lifecycle.ASSIGN_IDS_SQL),

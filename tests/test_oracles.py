@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same, duck
 
-from cinelytics.operators import accounts, catalog, generate, quality, revenue, viewing
+from cinelytics.operators import accounts, catalog, generate, quality, revenue, series, support, viewing
 from cinelytics.sources.tables import Tables
 
 CASES = [
@@ -64,6 +64,12 @@ CASES = [
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
     (quality.check_references, quality.CHECK_REFERENCES_SQL),
     (lambda t: quality.audit_summary(quality.violations(t)), quality.DATA_QUALITY_AUDIT_SQL),
+    (support.screen_limit_check, support.SCREEN_LIMIT_CHECK_SQL),
+    (support.viewing_retention, support.VIEWING_RETENTION_SQL),
+    (support.moderation_report, support.MODERATION_REPORT_SQL),
+    (lambda t: support.account_briefing(t, t.account_requests), support.ACCOUNT_BRIEFING_SQL),
+    (series.continue_watching, series.CONTINUE_WATCHING_SQL),
+    (series.episode_dropoff, series.EPISODE_DROPOFF_SQL),
     (generate.generate_payments, generate.GENERATE_PAYMENTS_SQL),
     (generate.generate_ratings, generate.GENERATE_RATINGS_SQL),
 ]
