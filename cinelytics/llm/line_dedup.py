@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelytics.llm.prefilter import may_match
 from cinelytics.llm.stored import stored
 from cinelytics.llm.words import mix, signed, slices, split_words, text_bytes
 
@@ -73,7 +74,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(passages, pa.binary())], ["hash", "passage"])
 
     wanted = firsts.groupBy("key").agg(F.collect_list(F.struct("hash", "start", "end")).alias("wanted"))
-    holders = texts.join(wanted, F.col("_line_key") == F.col("key")).dropDuplicates(["_line_key"]).drop("key")
+    holders = may_match(texts, "_line_key", firsts.select(F.col("key").alias("_line_key")))
+    holders = holders.join(wanted, F.col("_line_key") == F.col("key")).dropDuplicates(["_line_key"]).drop("key")
     passages = holders.mapInArrow(read, "hash bigint, passage binary")
     later = pairs.join(firsts.select("hash", F.struct("key", "end").alias("first")), "hash")
     later = later.where((F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end")))
