@@ -110,6 +110,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
                     rows.append((doc_id, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4))
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        encode.forget()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 

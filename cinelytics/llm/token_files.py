@@ -62,6 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
                 docs_file.write(index.tobytes())
                 documents, tokens = documents + len(encoded), tokens + int(sizes.sum())
                 nulls += part.column("doc_id").null_count
+        encode.forget()
         if ids_file is not None:
             ids_file.close()
             docs_file.close()

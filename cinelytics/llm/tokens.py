@@ -2,7 +2,7 @@
 
 A byte-level vocabulary never joins characters across a blank that precedes a word, so a text
 may be cut before such blanks and its ids are those of the parts, in order. Most parts recur,
-so each worker encodes a part once and looks it up from then on. Vocabularies that work
+so each task encodes a part once and looks it up from then on. Vocabularies that work
 differently are recognized by their settings and get whole texts.
 """
 
@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-KEPT_PARTS = 1 << 20  # parts that a worker keeps before it starts anew
+KEPT_PARTS, KEPT_TEXT = 1 << 20, 1 << 26  # parts and characters of text after which a task starts anew
 _WORD_BLANK = re.compile(r" (?=\S)")
 # Letters, marks, and perhaps the next line's first word: each group is encoded on its own by a byte-level vocabulary.
 _LETTERS, _MARKS = "([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)", "([.,;:!?]+)?"
@@ -27,6 +27,7 @@ _PLAIN = re.compile(f"{_LETTERS}{_MARKS}(?:(\n){_LETTERS}{_MARKS})?")
 # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, others as U+0100 onwards.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SYMBOLS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+_BLANK_SYMBOL = chr(_SYMBOLS[0x20])
 
 
 class Encoder:
@@ -37,24 +38,28 @@ class Encoder:
         with open(file, encoding="utf-8") as f:
             self.by_parts = _cuts_before_blanks(json.load(f))
         self.model = self.tokenizer.model
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.forget()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty text."""
         texts = [t or "" for t in texts]
         if not self.by_parts:
             return self._whole(texts)
-        if len(self.first) + len(self.later) > KEPT_PARTS:
-            self.first, self.later = {}, {}
+        self.read += sum(map(len, texts))
+        if len(self.first) + len(self.later) > KEPT_PARTS or self.read > KEPT_TEXT:
+            self.forget()
         parts = [self._parts(t) for t in texts]
-        self._learn(self.first, {p[0] for p in parts}, "")
-        seen: set[str] = set()
-        for p in parts:
-            seen.update(p[1:])
-        self._learn(self.later, seen, " ")
-        later = self.later
-        return [self.first[p[0]] + b"".join([later[x] for x in p[1:]]) for p in parts]
+        begins = [p.pop(0) for p in parts]
+        self._learn(self.first, set(begins), "")
+        self._learn(self.later, set().union(*parts), " ")
+        ids = self.later.__getitem__
+        return [self.first[begin] + b"".join(map(ids, rest)) for begin, rest in zip(begins, parts)]
+
+    def forget(self) -> None:
+        """Free the parts kept so far: workers outlive their tasks, and what runs next needs the memory."""
+        self.first: dict[str, bytes] = {}
+        self.later: dict[str, bytes] = {}
+        self.read = 0
 
     def _parts(self, text: str) -> list[str]:
         if "  " in text or text.endswith(" ") or not _only_word_blanks(text):
@@ -64,9 +69,7 @@ class Encoder:
     def _learn(self, known: dict[str, bytes], parts: set[str], before: str) -> None:
         """Add the ids of new parts; a plain word shares those of its letters with its other spellings."""
         first, odd = self.first, []
-        for part in parts:
-            if part in known:
-                continue
+        for part in parts.difference(known):
             plain = _PLAIN.fullmatch(part)
             if not plain:
                 odd.append(part)
@@ -81,7 +84,12 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         """The ids of characters that the vocabulary's own splitting keeps together."""
-        symbols = piece.encode().decode("latin-1").translate(_SYMBOLS)
+        # ASCII letters are their own symbols.
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isascii() and word.isalpha():
+            symbols = word if word is piece else _BLANK_SYMBOL + word
+        else:
+            symbols = piece.encode().decode("latin-1").translate(_SYMBOLS)
         return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
