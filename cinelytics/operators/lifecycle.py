@@ -25,6 +25,7 @@ from cinelytics.schema import (
     COMPLETE_PCT,
     ERR_BAD_AMOUNT,
     ERR_CHECK,
+    ERR_CHILD_FOUND,
     ERR_EMAIL_TAKEN,
     ERR_NO_DATA,
     ERR_PARENT_MISSING,
@@ -393,8 +394,8 @@ def erasure_targets(t: Tables, emails: DataFrame) -> DataFrame:
     return single.where(F.col("_n") == 1).select("email", "user_id")
 
 
-def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame, dict[str, tuple[str, DataFrame]]]:
-    """Remove the given users (column `user_id`) with everything that belongs to them.
+def erase_users(t: Tables, doomed: DataFrame, complaints: bool = False) -> tuple[dict[str, DataFrame], DataFrame, dict[str, tuple[str, DataFrame]]]:
+    """Remove the given users (column `user_id`) with everything that belongs to them, filed complaints if asked to.
 
     Returns the new tables, the removed-row counts per table, plus `referrer_links`: the
     remaining users whose referrer was cleared, and what was removed (see `Change`).
@@ -406,6 +407,8 @@ def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], Dat
     gone_profiles = t.profiles.join(doomed, "user_id", "left_semi").select("profile_id").checkpoint()
     victims = dict.fromkeys(("plays", "ratings", "favorites"), ("profile_id", gone_profiles))
     victims |= dict.fromkeys(("profiles", "payments", "users"), ("user_id", doomed))
+    if complaints:
+        victims["reports"] = ("reporter_id", doomed.withColumnRenamed("user_id", "reporter_id"))
     kept, removed = {}, []
     for name, (key, gone) in victims.items():
         kept[name] = t.table(name).join(gone, key, "left_anti").select(*t.table(name).columns)
@@ -423,14 +426,23 @@ def erase_users(t: Tables, doomed: DataFrame) -> tuple[dict[str, DataFrame], Dat
     return kept, reduce(DataFrame.unionByName, removed), victims
 
 
-def erase_accounts(t: Tables, requests: DataFrame | None = None) -> Change:
-    """Apply ERASE requests by exact email; an address held by no user or by several changes nothing."""
+def erase_accounts(t: Tables, requests: DataFrame | None = None, complaints: bool = False) -> Change:
+    """Apply ERASE requests by exact email; an address held by no user or by several changes nothing.
+
+    With `complaints`, the complaints that an account filed go with it, and an account that
+    handles a complaint of somebody else is refused: that complaint isn't its own to remove.
+    """
     reqs = requests if requests is not None else t.account_requests.where(F.col("kind") == "ERASE")
-    targets = erasure_targets(t, reqs)
-    tables, removed, victims = erase_users(t, targets)
-    outcomes = reqs.select("seq", "email").join(targets, "email", "left").select(
-        "seq", F.col("user_id").isNotNull().alias("accepted"),
-        F.when(F.col("user_id").isNull(), F.lit(ERR_NO_DATA)).cast("int").alias("error_code"), "user_id",
+    found = erasure_targets(t, reqs).withColumn("_held", F.lit(False))
+    if complaints:
+        others = t.reports.where("moderator_id is not null and reporter_id <> moderator_id")
+        held = others.select(F.col("moderator_id").alias("user_id"), F.lit(True).alias("_handles")).distinct()
+        found = found.join(held, "user_id", "left").withColumn("_held", F.coalesce("_handles", F.lit(False))).drop("_handles")
+    tables, removed, victims = erase_users(t, found.where("not _held"), complaints)
+    code = F.when(F.col("user_id").isNull(), ERR_NO_DATA).when(F.col("_held"), ERR_CHILD_FOUND).cast("int")
+    outcomes = reqs.select("seq", "email").join(found, "email", "left").withColumn("error_code", code).select(
+        "seq", F.col("error_code").isNull().alias("accepted"), "error_code",
+        F.when(F.col("error_code").isNull(), F.col("user_id")).alias("user_id"),
     )
     return Change(tables, outcomes, {"removed": removed}, removed=victims)
 

@@ -1,9 +1,8 @@
 """One-pass approximate reports: distinct viewers, progress quantiles and heavy titles per month.
 
 Each is a single aggregation with partial (map-side) sketches: HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary behind `percentile_approx` for quantiles. The heavy
-title report counts per (month, title) and keeps titles above a share threshold, which
-meets its error bounds with exact counts.
+counts, the Greenwald-Khanna summary behind `percentile_approx` for quantiles, frequent-items
+counters for heavy titles.
 """
 
 from __future__ import annotations
@@ -30,14 +29,14 @@ def approx_progress_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_top_titles_by_month(t: Tables, share: float = 0.015) -> DataFrame:
+def approx_top_titles_by_month(t: Tables, share: float = 0.015, tracked: int = 4096) -> DataFrame:
     """Per calendar month of start, the titles holding at least `share` of that month's plays.
 
-    With the default 1.5% every title at 2% or more is reported and none under 1%.
+    A frequent-items sketch of `tracked` counters per month is off by at most 3.5 / `tracked` of
+    the month's plays. With the defaults every title at 2% or more is reported and none under 1%.
     """
-    df = t.once("plays").select(F.trunc(F.to_date("started_at"), "month").alias("play_month"), "content_id")
-    per_title = df.groupBy("play_month", "content_id").agg(F.count(F.lit(1)).alias("plays_estimate"))
-    per_month = per_title.groupBy("play_month").agg(F.sum("plays_estimate").alias("_month"))
-    return per_title.join(per_month, "play_month").where(
-        F.col("plays_estimate") >= F.col("_month") * F.lit(share)
-    ).select("play_month", "content_id", "plays_estimate")
+    months = t.once("plays", "started_at", "content_id").groupBy(F.trunc(F.to_date("started_at"), "month").alias("play_month")).agg(
+        F.count(F.lit(1)).alias("_month"), F.expr(f"approx_top_k(content_id, {int(1 / share) + 1}, {tracked})").alias("_top")
+    )
+    found = months.select("play_month", "_month", F.inline("_top").alias("content_id", "plays_estimate"))
+    return found.where(F.col("plays_estimate") >= F.col("_month") * F.lit(share)).select("play_month", "content_id", "plays_estimate")

@@ -136,3 +136,4 @@ ERR_REQUIRED = -1400
 ERR_TOO_LONG = -12899
 ERR_CHECK = -2290
 ERR_PARENT_MISSING = -2291
+ERR_CHILD_FOUND = -2292

@@ -57,6 +57,21 @@ def test_erasure_leaves_no_orphans_and_reruns_clean(spark, odd):
     assert after.profiles.join(gone, "user_id", "left_semi").count() == 0
 
 
+def test_erasure_with_complaints(spark, small):
+    t = Tables.load(spark, small)
+    a, b, c = t.users.join(t.users.groupBy("email").count().where("count = 1"), "email").orderBy("user_id").select("user_id", "email").take(3)
+    # Made-up complaints: a filed one that b handles; c handles only its own.
+    cases = [(1, a.user_id, b.user_id), (2, a.user_id, None), (3, c.user_id, c.user_id), (4, b.user_id, None)]
+    reports = t.reports.limit(0).unionByName(spark.createDataFrame(cases, "report_id long, reporter_id long, moderator_id long"), allowMissingColumns=True)
+    t = t.with_tables(reports=reports)
+    requests = lambda *rows: spark.createDataFrame([(i, r.email) for i, r in enumerate(rows)], "seq long, email string")
+    change = lifecycle.erase_accounts(t, requests(b, c), complaints=True)
+    assert {r.seq: (r.accepted, r.error_code, r.user_id) for r in change.outcomes.collect()} == {0: (False, -2292, None), 1: (True, None, c.user_id)}
+    assert {r.report_id for r in change.tables["reports"].collect()} == {1, 2, 4}
+    after = lifecycle.erase_accounts(t, requests(a), complaints=True)
+    assert {r.report_id for r in after.tables["reports"].collect()} == {3, 4}
+
+
 def test_renewal_totals(spark, small):
     t = Tables.load(spark, small)
     change = lifecycle.renew_subscriptions(t)
