@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.darts import signatures
+from cinelytics.llm.prefilter import may_match
 from cinelytics.llm.stored import stored
 from cinelytics.llm.words import FOLDED, mix, signed, slices, split_words, window_hashes
 from cinelytics.operators.graph import connected
@@ -82,6 +83,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
                 [part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]
             )
 
+    texts = may_match(texts, "node", nodes)
     return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(cut, "node bigint, shingles binary")
 
 
