@@ -36,7 +36,7 @@ from cinelytics.schema import (
     TABLE_COLUMNS,
 )
 from cinelytics.session import checkpoint_dir
-from cinelytics.sources.tables import Tables
+from cinelytics.sources.tables import Tables, only_ids
 from cinelytics.sources.versions import TableStore
 
 AS_OF = "2026-07-01 00:00:00"
@@ -47,7 +47,8 @@ class Change:
     """New versions of the changed tables, and one outcome row per request.
 
     `added` and `removed` say how little of a table differs: it only gains these rows, or loses
-    those whose column (first) holds one of these values (second, a column of that name).
+    those whose column (first) holds one of these values (second, a column of that name), or
+    both; replaced rows are removed and added.
     """
 
     tables: dict[str, DataFrame]
@@ -84,6 +85,9 @@ def write_change(change: Change, base: str, before: Tables | None = None) -> Dat
         folder, old = f"{base}/{name}", before.paths_of(name) if before else None
         if old and name in change.removed:
             versions[name] = _without(before.table(name), *change.removed[name], folder)
+            if name in change.added:
+                versions[name].append(f"{folder}_added")
+                change.added[name].write.parquet(versions[name][-1])
             continue
         versions[name] = [*old, folder] if old and name in change.added else [folder]
         (change.added[name] if len(versions[name]) > 1 else df).write.mode("errorifexists").parquet(folder)
@@ -344,15 +348,22 @@ FROM r
 # Renewal --------------------------------------------------------------------------------------
 
 
-def renew_subscriptions(t: Tables, as_of: str = AS_OF) -> Change:
+def renew_subscriptions(
+    t: Tables, as_of: str = AS_OF, user_ids: list[int] | DataFrame | None = None, skip_paid: bool = False
+) -> Change:
     """Charge every active account with a known plan its next monthly amount as a successful payment.
 
-    An amount of 0 or less fails that account alone (-20020). No check for an earlier charge:
-    running twice charges twice. `extra["totals"]` holds processed, succeeded, failed and revenue.
+    `user_ids`, a list or a frame with that column, limits the run to some accounts. An amount of
+    0 or less fails that account alone (-20020). Running twice charges twice, unless `skip_paid`
+    leaves out accounts that have a successful payment for the month of `as_of`.
+    `extra["totals"]` holds processed, succeeded, failed and revenue.
     """
     plans = t.plans.select("plan_id")
-    active = t.users.where(F.col("status") == "ACTIVE").join(plans, "plan_id", "left_semi").select("user_id")
-    charged = active.join(next_charge(t, as_of), "user_id")
+    active = only_ids(t.users.where(F.col("status") == "ACTIVE"), "user_id", user_ids).join(plans, "plan_id", "left_semi").select("user_id")
+    if skip_paid:
+        this_month = (F.col("period_year") == F.year(as_ts(as_of))) & (F.col("period_month") == F.month(as_ts(as_of)))
+        active = active.join(t.payments.where(this_month & (F.col("status") == "SUCCESS")), "user_id", "left_anti")
+    charged = active.join(next_charge(t, as_of, user_ids), "user_id")
     # Users, payments, outcomes and totals all read the decision; checkpointing it once keeps
     # the tenure and referral computation from running four times.
     checkpoint_dir(t.spark)

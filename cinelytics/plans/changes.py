@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cascade, gates, lifecycle, merging, queue
+from cinelytics.operators import billing, cascade, exports, gates, lifecycle, merging, queue, spelling
 from cinelytics.plans.storage import service_tables
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import Tables
@@ -77,6 +77,26 @@ def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return _outcomes(t, "merge_accounts", merging.merge_duplicate_accounts(t))
 
 
+def settle_billing_periods(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _outcomes(t, "settle_billing_periods", billing.settle_billing_periods(t))
+
+
+def standardize_cities(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _outcomes(t, "standardize_cities", spelling.standardize_cities(t))
+
+
+def export_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write a document for each account whose erasure is asked for, and list the records in them."""
+    t = _t(spark, root)
+    base = new_run_dir(spark, "export_accounts")
+    exports.account_records(t, t.account_requests.where("kind = 'ERASE'")).write.parquet(f"{base}/records")
+    records = spark.read.parquet(f"{base}/records")
+    exports.write_documents(records, f"{base}/documents")
+    return records.drop("record")
+
+
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     users = lifecycle.update_rows(t.users, lifecycle.user_fixes(t.users), "user_id")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import accounts, coview, generate, graph, models, quality, recommend, revenue, series, sketches, support, viewing
+from cinelytics.operators import accounts, billing, coview, generate, graph, models, quality, recommend, revenue, series, sketches, stories, support, viewing
 from cinelytics.operators import catalog as titles
 from cinelytics.sources.tables import Tables
 
@@ -305,3 +305,11 @@ def continue_watching(spark: SparkSession, root: str) -> DataFrame:
 
 def episode_dropoff(spark: SparkSession, root: str) -> DataFrame:
     return series.episode_dropoff(_t(spark, root))
+
+
+def missed_parts(spark: SparkSession, root: str) -> DataFrame:
+    return stories.missed_parts(_t(spark, root))
+
+
+def revenue_by_title(spark: SparkSession, root: str) -> DataFrame:
+    return billing.revenue_by_title(_t(spark, root))

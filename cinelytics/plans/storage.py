@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import catalog, quality, revenue
 from cinelytics.schema import TABLE_NAMES
 from cinelytics.session import new_run_dir, service_folder
-from cinelytics.sources import store
+from cinelytics.sources import linked, store
 from cinelytics.sources.tables import Tables, scan_table
 from cinelytics.sources.versions import TableStore
 
@@ -33,6 +33,13 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def load_linked_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load seasons, episodes, title links, complaints and plays; return the rows set aside."""
+    folders, aside = linked.load_linked_tables(Tables.load(spark, root), new_run_dir(spark, "linked"))
+    service_tables(spark, root).switch(folders)
+    return aside
+
+
 def _store_plays(spark: SparkSession, root: str) -> str:
     tables = service_tables(spark, root)
     path = tables.new_folder(PLAYS)

@@ -4,7 +4,7 @@ import pytest
 from conftest import assert_same, duck
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cascade, gates, lifecycle, merging, recommend
+from cinelytics.operators import billing, cascade, exports, gates, lifecycle, merging, recommend, spelling
 from cinelytics.plans import changes
 from cinelytics.sources.tables import Tables
 
@@ -16,6 +16,9 @@ CASES = [
     ("reactivate_accounts", lifecycle.REACTIVATE_ACCOUNTS_SQL),
     ("cascade_delete_suspended", cascade.CASCADE_DELETE_SUSPENDED_SQL),
     ("merge_duplicate_accounts", merging.MERGE_DUPLICATE_ACCOUNTS_SQL),
+    ("settle_billing_periods", billing.SETTLE_BILLING_PERIODS_SQL),
+    ("standardize_cities", spelling.STANDARDIZE_CITIES_SQL),
+    ("export_accounts", exports.EXPORT_ACCOUNTS_SQL),
     ("cascade_delete", cascade.CASCADE_DELETE_SQL),
     ("update_rows", lifecycle.UPDATE_ROWS_SQL),
     ("assign_ids", lifecycle.ASSIGN_IDS_SQL),
@@ -80,6 +83,18 @@ def test_renewal_totals(spark, small):
     assert change.tables["payments"].count() == t.payments.count() + totals.succeeded
 
 
+def test_renewal_of_named_accounts(spark, small):
+    t = Tables.load(spark, small)
+    everyone = {r.user_id: r.amount for r in lifecycle.renew_subscriptions(t).outcomes.collect()}
+    some = sorted(everyone)[:3]
+    change = lifecycle.renew_subscriptions(t, user_ids=[*some, -1])
+    assert {r.user_id: r.amount for r in change.outcomes.collect()} == {u: everyone[u] for u in some}
+    assert change.added["payments"].count() == 3
+    after = t.with_tables(**change.tables)
+    again = lifecycle.renew_subscriptions(after, user_ids=spark.createDataFrame([(u,) for u in some], "user_id long"), skip_paid=True)
+    assert again.outcomes.isEmpty()
+
+
 @pytest.mark.parametrize("root_name", ["small", "odd"])
 @pytest.mark.parametrize("name", ["favorite_genre", "unseen_titles", "recommend_content"])
 def test_recommender_matches_sql(spark, request, root_name, name):

@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same, duck
 
-from cinelytics.operators import accounts, catalog, generate, quality, revenue, series, support, viewing
+from cinelytics.operators import accounts, catalog, generate, quality, revenue, series, stories, support, viewing
 from cinelytics.sources.tables import Tables
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     (lambda t: support.account_briefing(t, t.account_requests), support.ACCOUNT_BRIEFING_SQL),
     (series.continue_watching, series.CONTINUE_WATCHING_SQL),
     (series.episode_dropoff, series.EPISODE_DROPOFF_SQL),
+    (stories.missed_parts, stories.MISSED_PARTS_SQL),
     (generate.generate_payments, generate.GENERATE_PAYMENTS_SQL),
     (generate.generate_ratings, generate.GENERATE_RATINGS_SQL),
 ]
