@@ -88,7 +88,11 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts have at least this Jaccard similarity."""
+    """The pairs (a, b) whose texts have at least this Jaccard similarity.
+
+    Sets are much larger than pairs, so each side's join moves only those that its pairs name.
+    """
+    pairs = stored(pairs, "near_pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,8 +104,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             mask = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(mask) for c in ("a", "b")], ["a", "b"])
 
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    one = may_match(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a", pairs)
+    other = may_match(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b", pairs)
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -180,7 +184,8 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
         # A leader meets all others of its bucket now and leaves it.
         led = members.join(leaders.select("bucket", F.col("leader.node").alias("leader")), "bucket", "left")
         led = stored(led.where("leader is null or node <> leader"), "near_members")
-        pairs = led.where("leader is not null").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        # Leaders are few, so all on one side they need few sets there.
+        pairs = led.where("leader is not null").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         found = stored(_similar(pairs.distinct(), sets, least), "near_links")
         links = found if links is None else links.unionByName(found)
         placed = found.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("placed", F.lit(True))
