@@ -84,7 +84,8 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
             )
 
     texts = may_match(texts, "node", nodes)
-    return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(cut, "node bigint, shingles binary")
+    # Spark would move a semi join ahead of that filter and shuffle all texts; nodes are distinct anyway.
+    return texts.join(nodes, "node").dropDuplicates(["node"]).mapInArrow(cut, "node bigint, shingles binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
