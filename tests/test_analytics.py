@@ -136,6 +136,30 @@ def test_co_viewed_titles_match_pair_count(spark, request, root_name):
     assert_same(got, duck(root), coview.CO_VIEWED_TITLES_SQL)
 
 
+@pytest.mark.parametrize("most_listed", [0, 3])
+def test_co_viewed_titles_of_profiles_with_many_titles(spark, small, most_listed):
+    from conftest import assert_same
+
+    from cinelytics.operators import coview
+
+    got = coview.co_viewed_titles(Tables.load(spark, small), block=16, pairs_per_group=30, most_listed=most_listed)
+    assert_same(got, duck(small), coview.CO_VIEWED_TITLES_SQL)
+
+
+def test_co_viewed_titles_copy_no_watched_pair_to_title_blocks(spark):
+    from cinelytics.operators import coview
+
+    # Made-up plays: 200 profiles that each finish two neighbouring titles of 200.
+    rows = [(p, (p + i) % 200) for p in range(200) for i in (0, 1)] * 2
+    plays = spark.createDataFrame(rows, "profile_id bigint, content_id bigint").selectExpr("*", "100 AS progress_pct")
+    t = Tables(spark, frames={"plays": plays, "profiles": spark.range(200).withColumnRenamed("id", "profile_id")})
+    got = coview.co_viewed_titles(t, min_shared=1, block=1)
+    assert "FlatMapGroupsInPandas" not in got._jdf.queryExecution().toString()
+    assert {(r.content_id, r.neighbor_id, r.shared) for r in got.collect()} == {
+        (a, b % 200, 1) for a in range(200) for b in (a + 1, a + 199)
+    }
+
+
 def test_ranks_within_equals_row_number(spark, small):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
