@@ -103,6 +103,12 @@ def test_recommender_matches_sql(spark, request, root_name, name):
     assert_same(df, duck(root), getattr(recommend, name.upper() + "_SQL"))
 
 
+def test_unseen_titles_are_not_shuffled(spark, small):
+    plan = recommend.unseen_titles(Tables.load(spark, small))._jdf.queryExecution().executedPlan().toString()
+    made = plan.index("Generate explode(titles")
+    assert plan.index("Exchange") > made, "the rows made from the title lists are shuffled"
+
+
 def test_profile_gate_respects_quota(spark, odd):
     t = Tables.load(spark, odd)
     judged = gates.gate_profiles(t.profiles, t.users, t.plans)
