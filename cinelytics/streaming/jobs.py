@@ -107,27 +107,33 @@ def _batch_path(sink: str, batch_id: int) -> str:
 
 
 PROFILE_OUT = "profile_id bigint, user_id bigint, accepted boolean, error_code int"
-PROFILE_STATE = "ids array<bigint>"
+PROFILE_STATE = "accounts binary, admitted binary"
+# Accounts share the state of their group, since calling Python once per account costs far more
+# than judging its profiles. A checkpoint keeps the number it was started with.
+ACCOUNT_GROUPS = 256
 
 
 def _admit_in_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One account's arrivals in a micro-batch: admit them in profile_id order while the account
-    is below its limit. The state keeps the ids admitted so far, so a profile delivered again
-    is not emitted twice and uses no more quota."""
+    """Arrivals of one group of accounts in a micro-batch: admit each account's profiles in
+    profile_id order while it is below its limit. The state keeps the number of profiles
+    admitted so far per account, as two packed arrays."""
     rows = pd.concat(list(chunks), ignore_index=True).drop_duplicates("profile_id").sort_values("profile_id")
-    admitted = list(state.get[0]) if state.exists else []
-    rows = rows[~rows["profile_id"].isin(admitted)]
-    if rows.empty:
-        return
-    free = max(int(rows["max_profiles"].iloc[0]) - len(admitted), 0)
-    accepted = np.arange(len(rows)) < free
-    ids = rows["profile_id"].to_numpy()
-    state.update((admitted + [int(i) for i in ids[accepted]],))
+    known = rows["max_profiles"].notna().to_numpy()
+    accepted = np.zeros(len(rows), dtype=bool)
+    if known.any():
+        judged = rows[known]
+        accounts, admitted = (np.frombuffer(x, dtype=np.int64) for x in state.get) if state.exists else (np.empty(0, np.int64),) * 2
+        before = pd.Series(admitted, index=accounts)
+        place = judged.groupby("user_id").cumcount().to_numpy() + before.reindex(judged["user_id"], fill_value=0).to_numpy()
+        accepted[known] = place < judged["max_profiles"].to_numpy()
+        after = before.add(rows["user_id"][accepted].astype("int64").value_counts(), fill_value=0).astype("int64")
+        state.update((after.index.to_numpy(dtype=np.int64).tobytes(), after.to_numpy().tobytes()))
+    error = np.where(known, ERR_PROFILE_QUOTA, ERR_NO_DATA)
     yield pd.DataFrame({
-        "profile_id": ids,
-        "user_id": rows["user_id"].to_numpy(),
+        "profile_id": rows["profile_id"].to_numpy(),
+        "user_id": rows["user_id"].astype("Int64").array,
         "accepted": accepted,
-        "error_code": pd.array(np.where(accepted, None, ERR_PROFILE_QUOTA), dtype="Int32"),
+        "error_code": pd.arrays.IntegerArray(error.astype("int32"), accepted.copy()),
     })
 
 
@@ -137,26 +143,24 @@ def stream_gated_profiles(
 ) -> StreamingQuery:
     """Admit arriving profiles in profile_id order until each account reaches its plan's limit.
 
-    Profiles of unknown accounts or plans are rejected by a stream-static join alone. The
-    others are grouped by account; the account's admitted ids live in the query's state store,
-    so the quota holds across micro-batches and restarts while the state stays bounded by the
-    plan limit per account. Accepted and rejected rows land in separate folders of one
-    exactly-once file sink.
+    Profiles of unknown accounts or plans are rejected. The number of admitted profiles per
+    account lives in the query's state store, so the quota holds across micro-batches and
+    restarts. Accepted and rejected rows land in separate folders of one exactly-once file sink.
     """
     limits = users.select("user_id", "plan_id").join(plans.select("plan_id", "max_profiles"), "plan_id").select(
         "user_id", "max_profiles"
     )
     profiles = once_per_key(read_stream(spark, source, "profiles", files_per_batch), "profile_id")
     arriving = profiles.select("profile_id", "user_id").join(limits, "user_id", "left")
-    unknown = arriving.where(F.col("max_profiles").isNull()).select(
-        "profile_id", "user_id", F.lit(False).alias("accepted"), F.lit(ERR_NO_DATA).cast("int").alias("error_code")
-    )
-    judged = arriving.where(F.col("max_profiles").isNotNull()).groupBy("user_id").applyInPandasWithState(
+    # Profiles without a limit need no common state, so many of one unknown account are spread.
+    together = F.when(F.col("max_profiles").isNull(), F.col("profile_id")).otherwise(F.col("user_id"))
+    grouped = arriving.withColumn("accounts", F.pmod(F.xxhash64(together), F.lit(ACCOUNT_GROUPS)))
+    judged = grouped.groupBy("accounts").applyInPandasWithState(
         _admit_in_order, PROFILE_OUT, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     # A computed column makes Spark copy the Python operator's Arrow rows into its own row
     # format, which the partitioned file sink sorts.
-    out = judged.unionByName(unknown).withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    out = judged.withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     writer = out.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
     return _start(writer, checkpoint, available_now)
 
