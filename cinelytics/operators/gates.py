@@ -14,12 +14,19 @@ from cinelytics.operators.lifecycle import first_error
 from cinelytics.schema import ERR_ACCOUNT_NOT_ACTIVE, ERR_NO_DATA, ERR_NOT_WATCHED, ERR_PROFILE_QUOTA, RATING_GATE_PCT
 
 
-def gate_plays(batch: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
-    """Plays with accepted/error_code: the profile and its account must exist and the account be ACTIVE."""
-    owners = profiles.select("profile_id", "user_id").join(
+def profile_owners(profiles: DataFrame, users: DataFrame) -> DataFrame:
+    """The account of each profile and its status."""
+    return profiles.select("profile_id", "user_id").join(
         users.select("user_id", F.col("status").alias("_status")), "user_id"
     )
-    df = batch.join(owners, "profile_id", "left")
+
+
+def gate_plays(batch: DataFrame, profiles: DataFrame, users: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """Plays with accepted/error_code: the profile and its account must exist and the account be ACTIVE.
+
+    `owners` may carry what `profile_owners` returns, for example when plays arrive as a stream.
+    """
+    df = batch.join(profile_owners(profiles, users) if owners is None else owners, "profile_id", "left")
     code = first_error(
         [
             (F.col("user_id").isNull(), ERR_NO_DATA),

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelytics.operators import gates
@@ -38,6 +38,16 @@ from cinelytics.sources.tables import Tables
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Ids that are kept for good outgrow the memory of executors, so RocksDB keeps them on disk.
+_STORE = "spark.sql.streaming.stateStore"
+IDS_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
+
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Files arriving in `source`, read with the declared schema of `table`, a few files per micro-batch."""
     return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -46,15 +56,33 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
 def once_per_key(stream: DataFrame, key: str) -> DataFrame:
     """Drop redelivered copies of a row (same `key`), however late they or the first delivery arrive.
 
-    The state holds one id per row for good; with the RocksDB state store it lives on disk.
+    The state holds one id per row for good; start such a query with `IDS_ON_DISK`.
     """
     return stream.dropDuplicates([key])
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, settings: dict[str, str] | None = None
+) -> StreamingQuery:
+    """Start a query with `settings` and as many shuffle partitions as the cluster has cores: each
+    partition saves state files of its own in every micro-batch, and a checkpoint keeps their number.
+
+    A query copies the session's settings when it starts, so the session gets its own back afterwards.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(settings or {})}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stream_play_dedup(
@@ -62,7 +90,7 @@ def stream_play_dedup(
 ) -> StreamingQuery:
     """Store each arriving play once (append-only file sink)."""
     plays = once_per_key(read_stream(spark, source, "plays", files_per_batch), "play_id")
-    return _start(plays.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now)
+    return _start(spark, plays.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, available_now, IDS_ON_DISK)
 
 
 def stream_gated_plays(
@@ -70,11 +98,16 @@ def stream_gated_plays(
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Gate arriving plays against static profiles and users; accepted and rejected rows land in
-    separate folders (`accepted=true` / `accepted=false`) of one exactly-once file sink."""
+    separate folders (`accepted=true` / `accepted=false`) of one exactly-once file sink.
+
+    The owners of profiles are looked up once, when the query starts, and checkpointed. Accounts
+    that change later count once the query is restarted."""
+    checkpoint_dir(spark)
+    owners = gates.profile_owners(profiles, users).checkpoint()
     plays = once_per_key(read_stream(spark, source, "plays", files_per_batch), "play_id")
-    judged = gates.gate_plays(plays, profiles, users)
+    judged = gates.gate_plays(plays, profiles, users, owners=owners)
     writer = judged.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, IDS_ON_DISK)
 
 
 def stream_gated_ratings(
@@ -93,7 +126,7 @@ def stream_gated_ratings(
     ratings = once_per_key(read_stream(spark, source, "ratings", files_per_batch), "rating_id")
     judged = gates.gate_ratings(ratings, plays, content, best=best)
     writer = judged.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, IDS_ON_DISK)
 
 
 def gate_outcomes(spark: SparkSession, sink: str, key: str) -> DataFrame:
@@ -162,7 +195,7 @@ def stream_gated_profiles(
     # format, which the partitioned file sink sorts.
     out = judged.withColumn("accepted", F.coalesce("accepted", F.lit(False)))
     writer = out.writeStream.format("parquet").option("path", sink).partitionBy("accepted").outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(spark, writer, checkpoint, available_now, IDS_ON_DISK)
 
 
 def stream_gated_ingest(
@@ -200,7 +233,7 @@ def stream_reactivations(
         first.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
     stream = read_stream(spark, source, "payments", files_per_batch)
-    return _start(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
+    return _start(spark, stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def reactivations(spark: SparkSession, sink: str) -> DataFrame:
@@ -235,7 +268,7 @@ def stream_daily_plays_by_device(
             (F.col("_sum").cast("double") / F.col("_n")).alias("avg_progress"),
         ).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 
 
 def latest_per_key(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
@@ -269,7 +302,7 @@ def stream_title_play_counts(
         merged = previous.join(batch.select("content_id"), "content_id", "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now, IDS_ON_DISK)
 
 
 def _earlier_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
