@@ -241,7 +241,9 @@ def reactivations(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(REACTIVATION_OUT).parquet(sink).groupBy("user_id", "day").agg(F.min("first_paid_at").alias("first_paid_at"))
 
 
-DAILY_OUT = "play_day date, device string, plays bigint, complete_plays bigint, avg_progress double"
+DAILY_OUT = (
+    "play_day date, device string, plays bigint, complete_plays bigint, progress_sum decimal(15,2), progress_count bigint"
+)
 
 
 def stream_daily_plays_by_device(
@@ -250,32 +252,36 @@ def stream_daily_plays_by_device(
 ) -> StreamingQuery:
     """Running plays per start day and device, counting rows up to `lateness` late.
 
-    Day windows on the start time carry a watermark of `lateness`, which bounds the state.
-    Each batch writes the windows it updated; the latest write of a window is its value.
+    A watermark of `lateness` on the start time bounds the state, which holds the ids of plays
+    that may still be delivered again. Each micro-batch writes what it adds to the day windows,
+    without reading what others wrote; `daily_plays_by_device` adds these up.
     """
     plays = read_stream(spark, source, "plays", files_per_batch).withColumn("_start", F.col("started_at").cast("timestamp"))
+    plays = plays.select("play_id", "_start", "device", "progress_pct")
     plays = plays.withWatermark("_start", lateness).dropDuplicatesWithinWatermark(["play_id"])
-    counts = plays.groupBy(F.window("_start", "1 day").alias("w"), "device").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.col("progress_pct") >= COMPLETE_PCT).alias("complete_plays"),
-        F.sum("progress_pct").alias("_sum"),
-        F.count("progress_pct").alias("_n"),
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.to_date(F.col("w.start")).alias("play_day"), "device", "plays", "complete_plays",
-            (F.col("_sum").cast("double") / F.col("_n")).alias("avg_progress"),
-        ).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
-
-    return _start(spark, counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
-
-
-def latest_per_key(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
-    """The row of each key from the latest batch that wrote it."""
-    stored = spark.read.schema(f"{schema}, batch bigint").parquet(sink)
-    best = stored.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in stored.columns if c not in keys]), "batch").alias("r"))
-    return best.select(*keys, "r.*").drop("batch")
+        counts = batch.groupBy(F.window("_start", "1 day").alias("w"), "device").agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_if(F.col("progress_pct") >= COMPLETE_PCT).alias("complete_plays"),
+            F.sum("progress_pct").alias("progress_sum"),
+            F.count("progress_pct").alias("progress_count"),
+        )
+        added = counts.withColumn("play_day", F.to_date("w.start")).drop("w")
+        added.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+
+    return _start(spark, plays.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
+def daily_plays_by_device(spark: SparkSession, sink: str) -> DataFrame:
+    """Plays, complete plays and mean progress per day and device that `stream_daily_plays_by_device` has seen so far."""
+    totals = spark.read.schema(DAILY_OUT).parquet(sink).groupBy("play_day", "device").agg(
+        F.sum("plays").alias("plays"),
+        F.sum("complete_plays").alias("complete_plays"),
+        F.sum("progress_sum").alias("_sum"),
+        F.sum("progress_count").alias("_n"),
+    )
+    return totals.withColumn("avg_progress", F.col("_sum").cast("double") / F.col("_n")).drop("_sum", "_n")
 
 
 TITLE_OUT = "content_id bigint, plays bigint, complete_plays bigint, last_started_at timestamp_ntz"

@@ -31,6 +31,16 @@ def _started(spark, start):
         spark.conf.set(SHUFFLE, before)
 
 
+def test_daily_counts_keep_only_ids_as_state(spark, tmp_path):
+    source, sink, ckpt = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
+    for play_id, day, progress in ((1, 1, 95), (2, 1, None), (1, 1, 95), (3, 2, 40)):
+        _play(spark, play_id, day, progress).coalesce(1).write.mode("append").parquet(source)
+    progress, _ = _started(spark, lambda: jobs.stream_daily_plays_by_device(spark, source, sink, ckpt))
+    assert {len(p.stateOperators) for p in progress} == {1}
+    got = {(r.play_day.day, r.plays, r.complete_plays, r.avg_progress) for r in jobs.daily_plays_by_device(spark, sink).collect()}
+    assert got == {(1, 2, 1, 95.0), (2, 1, 0, 40.0)}
+
+
 def test_state_has_one_partition_per_core(spark, tmp_path):
     source, sink, ckpt = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
     _play(spark, 1, 1, 95).write.parquet(source)
